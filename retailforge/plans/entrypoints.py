@@ -361,3 +361,40 @@ def width_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     return audits.width_audit({
         name: (m.silver(name), table.widths) for name, table in SILVER_TABLES.items()
     })
+
+
+# Zones -------------------------------------------------------------------
+
+def zone_setup(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Create the raw, silver and gold zones with their 31 empty tables.
+
+    Returns one row per declared column as read back from the created
+    table: its zone, table, position, name, type, whether it is the key,
+    the parent table it references, and its declared text width. Raw
+    columns also carry ``source_type``, the type of that column in the raw
+    table found in ``raw_dir`` (NULL when the export lacks it), so a setup
+    run also checks that the exports match the declarations.
+    """
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    from retailforge.sources.ingest import create_zone_tables
+    from retailforge.sources.schemas import ZONES
+
+    lake = _lake(spark, root)
+    rows = []
+    for zone, name, location in create_zone_tables(spark, lake):
+        table = ZONES[zone][name]
+        source = {}
+        if zone == "raw":
+            source = {f.name: f.dataType.simpleString() for f in read_raw(spark, raw_dir, name).schema.fields}
+        for position, f in enumerate(spark.read.parquet(location).schema.fields, start=1):
+            rows.append((zone, name, position, f.name, f.dataType.simpleString(), f.name == table.key,
+                         table.references.get(f.name), table.widths.get(f.name), source.get(f.name)))
+    schema = StructType([
+        StructField("zone", StringType()), StructField("table_name", StringType()),
+        StructField("position", IntegerType()), StructField("column_name", StringType()),
+        StructField("data_type", StringType()), StructField("is_key", StringType()),
+        StructField("references", StringType()), StructField("declared_width", IntegerType()),
+        StructField("source_type", StringType()),
+    ])
+    return spark.createDataFrame([(*r[:5], str(r[5]).lower(), *r[6:]) for r in rows], schema)
