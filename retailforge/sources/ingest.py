@@ -58,7 +58,8 @@ def ingest_exports(spark: SparkSession, manifest: Mapping[str, str], lake: Lake,
             lake.append_raw(rows.observe(counted, F.count(F.lit(1)).alias("n")), table)
             report.append((table, "loaded", int(counted.get["n"])))
         except Exception as error:  # a bad file is reported and the batch goes on
-            print(f"could not load {path} into {table}: {type(error).__name__}: {error}")
+            reason = str(error).strip().splitlines()[0] if str(error).strip() else ""
+            print(f"could not load {path} into {table}: {type(error).__name__}: {reason}")
             report.append((table, "failed", 0))
     return spark.createDataFrame(report, STATUS_SCHEMA)
 
