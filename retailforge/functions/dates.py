@@ -32,15 +32,23 @@ def parse_date(c: Column | str) -> Column:
 
 
 def parse_datetime(c: Column | str) -> Column:
-    """``dd/MM/yyyy H:mm`` naming a real time, as a zone-free timestamp, else NULL."""
+    """``dd/MM/yyyy H:mm`` naming a real time, as a zone-free timestamp, else NULL.
+
+    One pattern match checks the shape; the parts then sit at known places,
+    so they are cut out with plain substrings rather than more regexes.
+    """
     c = _col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, DATETIME_PATTERN, i).cast("int")
+    def number(part: Column) -> Column:
+        return part.try_cast("int")
 
     return F.when(
         c.rlike(DATETIME_PATTERN),
-        F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), F.lit(0)),
+        F.try_make_timestamp_ntz(
+            number(F.substring(c, 7, 4)), number(F.substring(c, 4, 2)), number(F.substring(c, 1, 2)),
+            number(F.substring_index(F.substring(c, 12, 5), ":", 1)), number(F.substring_index(c, ":", -1)),
+            F.lit(0),
+        ),
     )
 
 

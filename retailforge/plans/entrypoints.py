@@ -310,6 +310,16 @@ def revenue_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
         m.gold("fct_sales"), m.gold("dim_stores"), m.gold("dim_employees"), m.gold("dim_promotions"))
 
 
+def monthly_sales_by_store(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = Model(spark, raw_dir)
+    return reports.monthly_sales_by_store(m.gold("fct_sales"), m.gold("dim_stores"), m.gold("dim_time"))
+
+
+def late_sales_by_store(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = Model(spark, raw_dir)
+    return reports.late_sales_by_store(m.gold("fct_sales"), m.gold("dim_stores"))
+
+
 def delivery_days_by_carrier(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.delivery_days_by_carrier(Model(spark, raw_dir).gold("fct_shipments"))
 

@@ -6,6 +6,10 @@ complete new table version (see :class:`retailforge.sources.lake.Lake`), so
 a rerun replaces rows instead of appending them, and gold reads the silver
 versions written by the same refresh, which also cuts the plan lineage.
 
+Within a phase the tables are independent, so they are published by
+concurrent Spark jobs (``parallelism`` at a time) that share the cluster;
+the phases themselves run in the documented order.
+
 A refresh is resumable. After each step it records, under
 ``<root>/_refresh/<refresh_id>/``, which version it wrote. Started again
 with the same ``refresh_id`` after a stop -- between steps or in the middle
@@ -19,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +49,9 @@ class FullRefresh:
     """One resumable rebuild of silver and gold from a folder of raw tables."""
 
     def __init__(self, spark: SparkSession, raw_dir: str, lake: Lake,
-                 as_of: dt.date | str = REPORTING_DATE, refresh_id: str | None = None):
+                 as_of: dt.date | str = REPORTING_DATE, refresh_id: str | None = None, parallelism: int = 4):
         self.spark = spark
+        self.parallelism = max(1, parallelism)
         self.raw_dir = raw_dir
         self.lake = lake
         self.as_of = as_of
@@ -100,10 +106,22 @@ class FullRefresh:
         write_text(self.spark, self._marker(zone, table, action), path)
         return path
 
+    def _run_phase(self, steps: list[tuple[str, str, str]]) -> None:
+        with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
+            for done in [pool.submit(self.run_step, *step) for step in steps]:
+                done.result()
+
     def run(self) -> DataFrame:
-        """Run (or finish) every step and return ``zone, table_name, n_rows``."""
-        for zone, table, action in refresh_steps():
-            self.run_step(zone, table, action)
+        """Run (or finish) every step and return ``zone, table_name, n_rows``.
+
+        Phases: the silver tables, then the default promotion, then the gold
+        tables.
+        """
+        steps = refresh_steps()
+        seed_at = steps.index(SEED_STEP)
+        self._run_phase(steps[:seed_at])
+        self.run_step(*SEED_STEP)
+        self._run_phase(steps[seed_at + 1:])
         return self.row_counts()
 
     def row_counts(self) -> DataFrame:
@@ -118,6 +136,6 @@ class FullRefresh:
 
 
 def full_refresh(spark: SparkSession, raw_dir: str, lake: Lake, as_of: dt.date | str = REPORTING_DATE,
-                 refresh_id: str | None = None) -> DataFrame:
+                 refresh_id: str | None = None, parallelism: int = 4) -> DataFrame:
     """Rebuild silver and gold; pass the ``refresh_id`` of a stopped run to finish it."""
-    return FullRefresh(spark, raw_dir, lake, as_of, refresh_id).run()
+    return FullRefresh(spark, raw_dir, lake, as_of, refresh_id, parallelism).run()

@@ -168,23 +168,39 @@ def revenue_reconciliation(fct_sales: DataFrame, dim_stores: DataFrame, dim_empl
     """One row comparing total revenue in the fact with the store, employee and promotion reports.
 
     They disagree when joins drop or multiply sale rows: unknown or
-    repeated store, employee or promotion keys.
+    repeated store, employee or promotion keys. Summing a report's groups
+    equals summing its joined rows, and a fact row joined to a key listed n
+    times contributes n times. So the fact is read once, summed per
+    (store, employee, promotion), and each per-key amount is weighted by how
+    many rows its keys have in each dimension; a key with no row drops out.
+    All four totals come from one aggregation of that single pass.
     """
-    amounts = (
-        fct_sales.select(F.lit("fact_total").alias("part"), F.col("total_price").alias("amount"))
-        .unionByName(sales_by_store(fct_sales, dim_stores)
-                     .select(F.lit("by_store").alias("part"), F.col("total_sales").alias("amount")))
-        .unionByName(employee_sales_by_store(fct_sales, dim_stores, dim_employees)
-                     .select(F.lit("by_employee").alias("part"), F.col("total_sales").alias("amount")))
-        .unionByName(promotion_sales_by_store(fct_sales, dim_stores, dim_promotions)
-                     .select(F.lit("by_promotion").alias("part"), F.col("total_sales").alias("amount")))
-    )
-    names = ("fact_total", "by_store", "by_employee", "by_promotion")
-    out = amounts.agg(*[_money(F.sum(F.when(F.col("part") == n, F.col("amount")))).alias(n) for n in names])
-    parts = [F.col(c) for c in names]
+    def multiplicity(dim: DataFrame, key: str, alias: str) -> DataFrame:
+        return dim.groupBy(key).agg(F.count(F.lit(1)).alias(alias))
+
+    base = (
+        fct_sales.groupBy("store_id", "employee_id", "promotion_id").agg(F.sum("total_price").alias("amount"))
+        .join(multiplicity(dim_stores, "store_id", "n_store"), "store_id", "left")
+        .join(multiplicity(dim_employees, "employee_id", "n_employee"), "employee_id", "left")
+        .join(multiplicity(dim_promotions, "promotion_id", "n_promotion"), "promotion_id", "left")
+    )
+
+    def weighted(*counts: str) -> Column:
+        n = F.lit(1)
+        for c in counts:
+            n = n * F.coalesce(F.col(c), F.lit(0))
+        return F.when(n > 0, F.col("amount") * n)
+
+    out = base.agg(
+        _money(F.sum("amount")).alias("fact_total"),
+        _money(F.sum(weighted("n_store"))).alias("by_store"),
+        _money(F.sum(weighted("n_store", "n_employee"))).alias("by_employee"),
+        _money(F.sum(weighted("n_store", "n_promotion"))).alias("by_promotion"),
+    )
+    names = ["fact_total", "by_store", "by_employee", "by_promotion"]
     consistent = F.lit(True)
-    for p in parts[1:]:
-        consistent = consistent & parts[0].eqNullSafe(p)
+    for n in names[1:]:
+        consistent = consistent & F.col(names[0]).eqNullSafe(F.col(n))
     return out.select("*", consistent.alias("consistent"))
 
 
@@ -237,3 +253,43 @@ def cost_vs_punctuality(fct_shipments: DataFrame, status: str = "On Time") -> Da
              (F.count_if(F.col("delivery_status") == F.lit(status)) * F.lit(100.0) / F.count(F.lit(1)))
              .alias("on_time_delivery_percentage"))
     )
+
+
+# Calendar and load delays ------------------------------------------------------
+
+def monthly_sales_by_store(fct_sales: DataFrame, dim_stores: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Units and sales amount per store name and calendar month of the sale.
+
+    Sales are first summed per store and sale day, then the day is looked up
+    in the calendar dimension; a sale with no readable time has no day and
+    drops out, as an inner join to the calendar implies.
+    """
+    per_day = (fct_sales.groupBy("store_id", F.to_date("sale_date").alias("date"))
+               .agg(F.sum("quantity").alias("units"), F.sum("total_price").alias("amount")))
+    return (
+        per_day.join(dim_time.select("date", "year", "month", "month_name"), "date")
+        .join(_names(dim_stores, "store_id", "store_name"), "store_id")
+        .groupBy("store_name", "year", "month", "month_name")
+        .agg(F.sum("units").cast("bigint").alias("quantity_sold"), _money(F.sum("amount")).alias("total_sales"))
+        .orderBy(F.asc_nulls_last("store_name"), "year", "month")
+    )
+
+
+def late_sales_by_store(fct_sales: DataFrame, dim_stores: DataFrame, grace_days: int = 1) -> DataFrame:
+    """Sale rows per store name loaded more than ``grace_days`` after the sale day.
+
+    Sales are normally loaded the night after; a load on a later day is late.
+    Rows whose sale time could not be read are counted in ``total_rows`` but
+    are never late. Most late rows first.
+    """
+    late = F.datediff(F.to_date("load_timestamp"), F.to_date("sale_date")) > F.lit(grace_days)
+    per_store = fct_sales.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(late).alias("n_late"))
+    return (
+        per_store.join(_names(dim_stores, "store_id", "store_name"), "store_id")
+        .groupBy("store_name")
+        .agg(F.sum("n").cast("bigint").alias("total_rows"), F.sum("n_late").cast("bigint").alias("late_rows"))
+        .select("store_name", "total_rows", "late_rows",
+                (F.col("late_rows") * F.lit(100.0) / F.col("total_rows")).alias("late_percentage"))
+        .orderBy(F.desc("late_rows"), F.asc_nulls_last("store_name"))
+    )

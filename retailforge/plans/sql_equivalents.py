@@ -366,6 +366,25 @@ SELECT shipping_company, CAST(sum(shipping_cost) AS DOUBLE) / count(shipping_cos
          AS on_time_delivery_percentage
 FROM fct_shipments GROUP BY shipping_company""", "fct_shipments")
 
+MONTHLY_SALES_BY_STORE = with_model("""
+SELECT s.store_name, CAST(year(f.sale_date) AS INTEGER) AS year, CAST(month(f.sale_date) AS INTEGER) AS month,
+       strftime(f.sale_date, '%B') AS month_name, CAST(sum(f.quantity) AS BIGINT) AS quantity_sold,
+       CAST(sum(f.total_price) AS DECIMAL(20,2)) AS total_sales
+FROM fct_sales f JOIN dim_stores s ON f.store_id = s.store_id
+WHERE f.sale_date >= TIMESTAMP '1953-01-01' AND f.sale_date < TIMESTAMP '2031-01-01'
+GROUP BY s.store_name, year, month, month_name
+ORDER BY s.store_name ASC NULLS LAST, year, month""", "fct_sales", "dim_stores")
+
+LATE_SALES_BY_STORE = with_model("""
+SELECT s.store_name, count(*) AS total_rows,
+       count(*) FILTER (WHERE date_diff('day', CAST(f.sale_date AS DATE), CAST(f.load_timestamp AS DATE)) > 1)
+         AS late_rows,
+       CAST(count(*) FILTER (WHERE date_diff('day', CAST(f.sale_date AS DATE), CAST(f.load_timestamp AS DATE)) > 1)
+            AS DOUBLE) * 100.0 / count(*) AS late_percentage
+FROM fct_sales f JOIN dim_stores s ON f.store_id = s.store_id
+GROUP BY s.store_name
+ORDER BY late_rows DESC, s.store_name ASC NULLS LAST""", "fct_sales", "dim_stores")
+
 
 # Audits -----------------------------------------------------------------------------
 
@@ -479,6 +498,8 @@ SQL_EQUIVALENTS.update({
     "shipments_by_destination": SHIPMENTS_BY_DESTINATION,
     "shipping_cost_by_region": SHIPPING_COST_BY_REGION,
     "cost_vs_punctuality": COST_VS_PUNCTUALITY,
+    "monthly_sales_by_store": MONTHLY_SALES_BY_STORE,
+    "late_sales_by_store": LATE_SALES_BY_STORE,
     "primary_key_audit": PRIMARY_KEY_AUDIT,
     "foreign_key_audit": FOREIGN_KEY_AUDIT,
     "width_audit": WIDTH_AUDIT,

@@ -72,10 +72,14 @@ def default_root(spark: SparkSession, name: str = "retailforge-lake") -> str:
     """A folder under the session's shared checkpoint folder.
 
     The cluster names that folder in ``spark.checkpoint.dir``. If the session
-    has none (a laptop or a test), a new local temporary folder is used.
+    has none, a local session (a laptop or a test) gets a new temporary
+    folder; any other session is refused, since a machine-local folder is
+    not shared by executors.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder, or pass a lake root")
         import tempfile
 
         base = tempfile.mkdtemp(prefix="retailforge-")

@@ -14,7 +14,8 @@ from retailforge.plans.sql_equivalents import SQL_EQUIVALENTS
 
 # Reports whose row order is part of the result; their sort keys are unique.
 ORDERED = ["low_stock_by_store", "low_stock_by_genre", "product_sales_by_region", "payment_method_usage",
-           "employee_sales_by_store", "promotion_sales_by_store", "shipments_by_destination"]
+           "employee_sales_by_store", "promotion_sales_by_store", "shipments_by_destination",
+           "monthly_sales_by_store", "late_sales_by_store"]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
