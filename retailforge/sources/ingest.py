@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,29 +39,35 @@ def read_export(spark: SparkSession, path: str, table: str, multi_line: bool = F
             .csv(path))
 
 
+def _load(spark: SparkSession, path: str, table: str, lake: Lake, stamp, multi_line: bool) -> tuple[str, str, int]:
+    try:
+        if table not in RAW_TABLES:
+            raise KeyError(f"{table} is not a raw table")
+        counted = Observation(f"rows_{table}")
+        rows = read_export(spark, path, table, multi_line).withColumn("load_timestamp", stamp)
+        lake.append_raw(rows.observe(counted, F.count(F.lit(1)).alias("n")), table)
+        return table, "loaded", int(counted.get["n"])
+    except Exception as error:  # a bad file is reported and the batch goes on
+        reason = str(error).strip().splitlines()[0] if str(error).strip() else ""
+        print(f"could not load {path} into {table}: {type(error).__name__}: {reason}")
+        return table, "failed", 0
+
+
 def ingest_exports(spark: SparkSession, manifest: Mapping[str, str], lake: Lake,
-                   loaded_at: dt.datetime | None = None, multi_line: bool = False) -> DataFrame:
+                   loaded_at: dt.datetime | None = None, multi_line: bool = False,
+                   parallelism: int = 4) -> DataFrame:
     """Append each ``path -> raw table`` export to the raw zone.
 
     Every file of the batch gets the same ``load_timestamp`` (now, unless
-    ``loaded_at`` pins it). Returns one row per manifest entry:
-    ``table_name``, ``status`` (``loaded`` or ``failed``) and ``n_rows``
-    appended, counted while the rows are written.
+    ``loaded_at`` pins it). Files are independent, so up to ``parallelism``
+    of them load as concurrent Spark jobs. Returns one row per manifest
+    entry: ``table_name``, ``status`` (``loaded`` or ``failed``) and
+    ``n_rows`` appended, counted while the rows are written.
     """
-    stamp = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at else F.localtimestamp()
-    report = []
-    for path, table in manifest.items():
-        try:
-            if table not in RAW_TABLES:
-                raise KeyError(f"{table} is not a raw table")
-            counted = Observation(f"rows_{table}")
-            rows = read_export(spark, path, table, multi_line).withColumn("load_timestamp", stamp)
-            lake.append_raw(rows.observe(counted, F.count(F.lit(1)).alias("n")), table)
-            report.append((table, "loaded", int(counted.get["n"])))
-        except Exception as error:  # a bad file is reported and the batch goes on
-            reason = str(error).strip().splitlines()[0] if str(error).strip() else ""
-            print(f"could not load {path} into {table}: {type(error).__name__}: {reason}")
-            report.append((table, "failed", 0))
+    stamp = F.lit(loaded_at or dt.datetime.now()).cast("timestamp_ntz")
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        loads = [pool.submit(_load, spark, path, table, lake, stamp, multi_line) for path, table in manifest.items()]
+        report = [done.result() for done in loads]
     return spark.createDataFrame(report, STATUS_SCHEMA)
 
 

@@ -61,3 +61,24 @@ def test_refresh_resumes_after_a_stop(spark, odd, scratch):
     assert finished == fresh
     # Steps finished before the stop were not redone.
     assert all(FullRefresh(spark, odd, lake, refresh_id="r").recorded(*s) == p for s, p in written.items())
+
+
+def test_zone_setup_creates_declared_tables(spark, sf0001, scratch):
+    from retailforge.plans.entrypoints import zone_setup
+    from retailforge.sources.schemas import ZONES
+
+    rows = zone_setup(spark, sf0001, scratch).collect()
+    tables = {(r["zone"], r["table_name"]) for r in rows}
+    assert len(tables) == 31
+    for zone, defs in ZONES.items():
+        for name, table in defs.items():
+            got = sorted((r["position"], r["column_name"], r["data_type"], r["is_key"]) for r in rows
+                         if r["zone"] == zone and r["table_name"] == name)
+            want = [(i, f.name, f.dataType.simpleString(), str(f.name == table.key).lower())
+                    for i, f in enumerate(table.schema.fields, start=1)]
+            assert got == want
+    raw_types = {(r["table_name"], r["column_name"]): (r["data_type"], r["source_type"])
+                 for r in rows if r["zone"] == "raw"}
+    assert all(declared == found for declared, found in raw_types.values())
+    lake = Lake(spark, scratch)
+    assert lake.read("gold", "fct_sales").count() == 0
