@@ -44,38 +44,38 @@ def foreign_key_audit(
     parent column has the child column's name. Each child table is read
     once for all its foreign keys: its key columns are unpivoted and counted
     per value, so a child's hot key becomes one row before the anti join.
-    Parents contribute their distinct key values.
+    Each child is anti-joined only to the distinct keys of the parents it
+    references.
     """
     by_child: dict[str, list[tuple[str, str]]] = {}
     for child, column, parent in relations:
         by_child.setdefault(child, []).append((column, parent))
 
-    child_keys = []
+    def parent_keys(cols: list[tuple[str, str]]) -> DataFrame:
+        return _union(
+            tables[parent].select(F.lit(parent).alias("parent_table"),
+                                  F.col(column).cast("string").alias("key_value"))
+            .where(F.col("key_value").isNotNull())
+            for parent, column in sorted({(p, c) for c, p in cols})
+        ).distinct()
+
+    found = []
     for child, cols in by_child.items():
         pairs = F.explode(F.array(*[
             F.struct(F.lit(c).alias("child_column"), F.lit(p).alias("parent_table"),
                      F.col(c).cast("string").alias("key_value"))
             for c, p in cols
         ])).alias("k")
-        child_keys.append(
+        counts = (
             tables[child].select(pairs).select("k.*")
             .where(F.col("key_value").isNotNull())
             .groupBy("child_column", "parent_table", "key_value").agg(F.count(F.lit(1)).alias("n_rows"))
-            .select(F.lit(child).alias("child_table"), "child_column", "parent_table", "key_value", "n_rows")
         )
-
-    parent_cols = sorted({(parent, column) for _, column, parent in relations})
-    parent_keys = _union(
-        tables[parent].select(F.lit(parent).alias("parent_table"), F.col(column).cast("string").alias("key_value"))
-        .where(F.col("key_value").isNotNull())
-        for parent, column in parent_cols
-    ).distinct()
-
-    return (
-        _union(child_keys)
-        .join(parent_keys, ["parent_table", "key_value"], "left_anti")
-        .select("child_table", "child_column", "key_value", "n_rows")
-    )
+        found.append(
+            counts.join(parent_keys(cols), ["parent_table", "key_value"], "left_anti")
+            .select(F.lit(child).alias("child_table"), "child_column", "key_value", "n_rows")
+        )
+    return _union(found)
 
 
 def width_audit(tables: Mapping[str, tuple[DataFrame, Mapping[str, int]]]) -> DataFrame:
