@@ -102,3 +102,39 @@ def width_audit(tables: Mapping[str, tuple[DataFrame, Mapping[str, int]]]) -> Da
             .select(F.lit(name).alias("table_name"), "column_name", "n_rows")
         )
     return _union(found)
+
+
+def repeat_audit(tables: Mapping[str, tuple[DataFrame, str]], stamp: str = "load_timestamp") -> DataFrame:
+    """How each table's rows repeat its key: copies, reloads and changed re-sends.
+
+    Per table: ``n_rows``; ``n_keys`` (a NULL key is one key);
+    ``exact_copies``, rows identical to another, load stamp included;
+    ``reloaded_unchanged``, extra load stamps of a row whose other values did
+    not change; ``changed_resends``, extra versions of a key with other
+    values. The four parts add up: ``n_rows = n_keys + exact_copies +
+    reloaded_unchanged + changed_resends``.
+
+    Three grouping levels, each combined map side: whole rows, rows without
+    the stamp, keys. Every level spreads a hot key over its distinct values,
+    so a key carrying a third of the rows is shuffled as a handful of
+    partial counts.
+    """
+    found = []
+    for name, (df, key) in tables.items():
+        content = [c for c in df.columns if c != stamp]
+        whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        versions = whole.groupBy(*content).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("stamps"))
+        keys = versions.groupBy(key).agg(
+            F.sum("n").alias("n"), F.sum("stamps").alias("stamps"), F.count(F.lit(1)).alias("contents"))
+        found.append(keys.agg(
+            F.sum("n").cast("bigint").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_keys"),
+            F.sum("stamps").cast("bigint").alias("stamps"),
+            F.sum("contents").cast("bigint").alias("contents"),
+        ).select(
+            F.lit(name).alias("table_name"), "n_rows", "n_keys",
+            (F.col("n_rows") - F.col("stamps")).alias("exact_copies"),
+            (F.col("stamps") - F.col("contents")).alias("reloaded_unchanged"),
+            (F.col("contents") - F.col("n_keys")).alias("changed_resends"),
+        ))
+    return _union(found)

@@ -350,6 +350,13 @@ def primary_key_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     })
 
 
+def repeat_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How the declared key of each raw table repeats: exact copies, unchanged reloads, changed re-sends."""
+    return audits.repeat_audit({
+        name: (read_raw(spark, raw_dir, name), table.key) for name, table in RAW_TABLES.items()
+    })
+
+
 # The twelve declared foreign keys of the gold model.
 GOLD_RELATIONS = [
     (child, column, parent)

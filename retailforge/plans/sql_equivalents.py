@@ -400,6 +400,27 @@ PRIMARY_KEY_AUDIT = "\nUNION ALL\n".join(
     for t, k in _RAW_KEYS.items()
 )
 
+def _repeat_audit() -> str:
+    from retailforge.sources.schemas import RAW_TABLES
+
+    parts = []
+    for t, table in RAW_TABLES.items():
+        content = ", ".join(c for c in table.columns if c != "load_timestamp")
+        parts.append(f"""
+SELECT '{t}' AS table_name, count(*) AS n_rows,
+       (SELECT count(*) FROM (SELECT {table.key} FROM {t} GROUP BY {table.key})) AS n_keys,
+       count(*) - (SELECT count(*) FROM (SELECT * FROM {t} GROUP BY ALL)) AS exact_copies,
+       (SELECT count(*) FROM (SELECT * FROM {t} GROUP BY ALL))
+         - (SELECT count(*) FROM (SELECT {content} FROM {t} GROUP BY ALL)) AS reloaded_unchanged,
+       (SELECT count(*) FROM (SELECT {content} FROM {t} GROUP BY ALL))
+         - (SELECT count(*) FROM (SELECT {table.key} FROM {t} GROUP BY {table.key})) AS changed_resends
+FROM {t}""")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Per raw table: rows, keys, and how the repeats split into copies, reloads and re-sends.
+REPEAT_AUDIT = _repeat_audit()
+
 _RELATIONS = [
     ("dim_employees", "store_id", "dim_stores"), ("fct_inventory", "store_id", "dim_stores"),
     ("fct_sales", "store_id", "dim_stores"), ("dim_products", "provider_id", "dim_providers"),
@@ -501,6 +522,7 @@ SQL_EQUIVALENTS.update({
     "monthly_sales_by_store": MONTHLY_SALES_BY_STORE,
     "late_sales_by_store": LATE_SALES_BY_STORE,
     "primary_key_audit": PRIMARY_KEY_AUDIT,
+    "repeat_audit": REPEAT_AUDIT,
     "foreign_key_audit": FOREIGN_KEY_AUDIT,
     "width_audit": WIDTH_AUDIT,
 })
