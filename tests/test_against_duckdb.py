@@ -42,7 +42,7 @@ def test_same_order_as_duckdb(spark, tables, name):
     assert got == normalise(con.execute(SQL_EQUIVALENTS[name]).fetchall())
 
 
-def test_contract_types(spark, sf0001):
+def test_declared_output_types(spark, sf0001):
     assert E.sales_by_store(spark, sf0001).schema.simpleString() == "struct<store_name:string,total_sales:decimal(20,2)>"
     assert E.stock_by_product(spark, sf0001).schema.simpleString() == "struct<product_name:string,total_stock:bigint>"
     assert E.parse_timestamp(spark, sf0001).schema["sale_time"].dataType.simpleString() == "timestamp_ntz"
