@@ -46,3 +46,15 @@ def test_declared_output_types(spark, sf0001):
     assert E.sales_by_store(spark, sf0001).schema.simpleString() == "struct<store_name:string,total_sales:decimal(20,2)>"
     assert E.stock_by_product(spark, sf0001).schema.simpleString() == "struct<product_name:string,total_stock:bigint>"
     assert E.parse_timestamp(spark, sf0001).schema["sale_time"].dataType.simpleString() == "timestamp_ntz"
+
+
+@pytest.mark.parametrize("name", sorted(SQL_EQUIVALENTS))
+def test_same_rows_without_ansi(spark, odd, name):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        got = [tuple(r) for r in getattr(E, name)(spark, odd).collect()]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    ok, message = same_rows(got, duckdb_with_raw(odd).execute(SQL_EQUIVALENTS[name]).fetchall())
+    assert ok, message
