@@ -12,7 +12,8 @@ def build_session(app_name: str = "retailforge", master: str | None = None,
     ``master`` and ``shuffle_partitions`` are left to the cluster when not
     given. Adaptive execution re-plans joins with measured sizes (broadcast
     below ``spark.sql.autoBroadcastJoinThreshold``, sort-merge above), splits
-    skewed join partitions and coalesces small shuffle partitions.
+    skewed join partitions and coalesces small shuffle partitions toward
+    128 MB each.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -22,6 +23,7 @@ def build_session(app_name: str = "retailforge", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.session.timeZone": "UTC",
     }
     if shuffle_partitions:
