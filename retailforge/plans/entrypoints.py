@@ -240,10 +240,11 @@ fct_shipments = _gold_job("fct_shipments")
 
 def seed_default_promotion(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Silver promotions with the seeding step applied twice: the default promotion's rows."""
+    from retailforge.plans.silver import DEFAULT_PROMOTION
     from retailforge.plans.silver import seed_default_promotion as seed
 
     twice = seed(seed(Model(spark, raw_dir).silver("trf_promotions", seed=False)))
-    return twice.where(F.col("promotion_id") == "PROMO401")
+    return twice.where(F.col("promotion_id") == DEFAULT_PROMOTION["promotion_id"])
 
 
 def full_refresh(spark: SparkSession, raw_dir: str, root: str | None = None,
@@ -255,89 +256,107 @@ def full_refresh(spark: SparkSession, raw_dir: str, root: str | None = None,
 # Reports -----------------------------------------------------------------
 
 def low_stock_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every inventory record with a low-stock alert, with its store and product names."""
     m = Model(spark, raw_dir)
     return reports.low_stock_items(m.gold("fct_inventory"), m.gold("dim_stores"), m.gold("dim_products"))
 
 
 def stock_by_product(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Total available stock per product name across all stores."""
     m = Model(spark, raw_dir)
     return reports.stock_by_product(m.gold("fct_inventory"), m.gold("dim_products"))
 
 
 def low_stock_by_store(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Low-stock inventory records per store name, most first."""
     m = Model(spark, raw_dir)
     return reports.low_stock_by_store(m.gold("fct_inventory"), m.gold("dim_stores"))
 
 
 def product_stock_by_store(spark: SparkSession, raw_dir: str, name: str = FEATURED_PRODUCT) -> DataFrame:
+    """Stock of the product called exactly ``name`` in each store, one row per record."""
     m = Model(spark, raw_dir)
     return reports.product_stock_by_store(m.gold("fct_inventory"), m.gold("dim_stores"), m.gold("dim_products"), name)
 
 
 def low_stock_by_genre(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Low-stock inventory records per whole genre text, most first."""
     m = Model(spark, raw_dir)
     return reports.low_stock_by_genre(m.gold("fct_inventory"), m.gold("dim_products"))
 
 
 def sales_by_store(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Total sales amount per store name."""
     m = Model(spark, raw_dir)
     return reports.sales_by_store(m.gold("fct_sales"), m.gold("dim_stores"))
 
 
 def product_sales_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Units sold per store region and product name, by region then most sold."""
     m = Model(spark, raw_dir)
     return reports.product_sales_by_region(m.gold("fct_sales"), m.gold("dim_stores"), m.gold("dim_products"))
 
 
 def payment_method_usage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sale rows per payment method name, most used first."""
     m = Model(spark, raw_dir)
     return reports.payment_method_usage(m.gold("fct_sales"), m.gold("dim_payment_methods"))
 
 
 def employee_sales_by_store(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sales amount per store and employee name, using the store recorded on the sale."""
     m = Model(spark, raw_dir)
     return reports.employee_sales_by_store(m.gold("fct_sales"), m.gold("dim_stores"), m.gold("dim_employees"))
 
 
 def promotion_sales_by_store(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Units and sales amount per store and promotion, the default promotion included."""
     m = Model(spark, raw_dir)
     return reports.promotion_sales_by_store(m.gold("fct_sales"), m.gold("dim_stores"), m.gold("dim_promotions"))
 
 
 def revenue_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Whether total revenue agrees across the fact and the store, employee and promotion reports."""
     m = Model(spark, raw_dir)
     return reports.revenue_reconciliation(
         m.gold("fct_sales"), m.gold("dim_stores"), m.gold("dim_employees"), m.gold("dim_promotions"))
 
 
 def monthly_sales_by_store(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Units and sales amount per store name and calendar month."""
     m = Model(spark, raw_dir)
     return reports.monthly_sales_by_store(m.gold("fct_sales"), m.gold("dim_stores"), m.gold("dim_time"))
 
 
 def late_sales_by_store(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sale rows per store name loaded more than a day after the sale."""
     m = Model(spark, raw_dir)
     return reports.late_sales_by_store(m.gold("fct_sales"), m.gold("dim_stores"))
 
 
 def delivery_days_by_carrier(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean calendar days from shipping to estimated delivery per shipping company."""
     return reports.delivery_days_by_carrier(Model(spark, raw_dir).gold("fct_shipments"))
 
 
 def on_time_rate_by_carrier(spark: SparkSession, raw_dir: str, status: str = "Entregado") -> DataFrame:
+    """Count and share of shipments with status ``status`` per shipping company."""
     return reports.on_time_rate_by_carrier(Model(spark, raw_dir).gold("fct_shipments"), status)
 
 
 def shipments_by_destination(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Shipments per exact shipping address, most first."""
     return reports.shipments_by_destination(Model(spark, raw_dir).gold("fct_shipments"))
 
 
 def shipping_cost_by_region(spark: SparkSession, raw_dir: str, as_of: dt.date | str = REPORTING_DATE) -> DataFrame:
+    """Mean shipping cost per customer region (the customer's city)."""
     m = Model(spark, raw_dir, as_of)
     return reports.shipping_cost_by_region(m.gold("fct_shipments"), m.gold("dim_customers"))
 
 
 def cost_vs_punctuality(spark: SparkSession, raw_dir: str, status: str = "On Time") -> DataFrame:
+    """Mean shipping cost beside the share of shipments with status ``status``, per company."""
     return reports.cost_vs_punctuality(Model(spark, raw_dir).gold("fct_shipments"), status)
 
 
