@@ -8,7 +8,9 @@ They are what a scheduler or a notebook calls:
 * silver and gold jobs publish their table into a lake and return the
   published rows read back from storage;
 * reports and audits compose raw -> silver -> gold -> report as one lazy
-  plan, so Spark reads only the columns each needs.
+  plan, so Spark reads only the columns each needs; given the ``root`` of a
+  lake that a full refresh has filled, they read its published tables
+  instead.
 
 Jobs that write use a fresh lake folder under the session's shared
 ``spark.checkpoint.dir`` unless a ``root`` is passed.
@@ -37,6 +39,11 @@ def _lake(spark: SparkSession, root: str | None) -> Lake:
     return Lake(spark, root or new_run_root(spark))
 
 
+def _model(spark: SparkSession, raw_dir: str, root: str | None, as_of: dt.date | str = REPORTING_DATE) -> Model:
+    """The model over ``raw_dir``, or over the tables published under ``root`` when given."""
+    return Model(spark, raw_dir, as_of, lake=Lake(spark, root) if root else None)
+
+
 # Column rules ------------------------------------------------------------
 
 def parse_date(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -255,109 +262,109 @@ def full_refresh(spark: SparkSession, raw_dir: str, root: str | None = None,
 
 # Reports -----------------------------------------------------------------
 
-def low_stock_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+def low_stock_items(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Every inventory record with a low-stock alert, with its store and product names."""
-    m = Model(spark, raw_dir)
+    m = _model(spark, raw_dir, root)
     return reports.low_stock_items(m.gold("fct_inventory"), m.gold("dim_stores"), m.gold("dim_products"))
 
 
-def stock_by_product(spark: SparkSession, raw_dir: str) -> DataFrame:
+def stock_by_product(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Total available stock per product name across all stores."""
-    m = Model(spark, raw_dir)
+    m = _model(spark, raw_dir, root)
     return reports.stock_by_product(m.gold("fct_inventory"), m.gold("dim_products"))
 
 
-def low_stock_by_store(spark: SparkSession, raw_dir: str) -> DataFrame:
+def low_stock_by_store(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Low-stock inventory records per store name, most first."""
-    m = Model(spark, raw_dir)
+    m = _model(spark, raw_dir, root)
     return reports.low_stock_by_store(m.gold("fct_inventory"), m.gold("dim_stores"))
 
 
-def product_stock_by_store(spark: SparkSession, raw_dir: str, name: str = FEATURED_PRODUCT) -> DataFrame:
+def product_stock_by_store(spark: SparkSession, raw_dir: str, name: str = FEATURED_PRODUCT, root: str | None = None) -> DataFrame:
     """Stock of the product called exactly ``name`` in each store, one row per record."""
-    m = Model(spark, raw_dir)
+    m = _model(spark, raw_dir, root)
     return reports.product_stock_by_store(m.gold("fct_inventory"), m.gold("dim_stores"), m.gold("dim_products"), name)
 
 
-def low_stock_by_genre(spark: SparkSession, raw_dir: str) -> DataFrame:
+def low_stock_by_genre(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Low-stock inventory records per whole genre text, most first."""
-    m = Model(spark, raw_dir)
+    m = _model(spark, raw_dir, root)
     return reports.low_stock_by_genre(m.gold("fct_inventory"), m.gold("dim_products"))
 
 
-def sales_by_store(spark: SparkSession, raw_dir: str) -> DataFrame:
+def sales_by_store(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Total sales amount per store name."""
-    m = Model(spark, raw_dir)
+    m = _model(spark, raw_dir, root)
     return reports.sales_by_store(m.gold("fct_sales"), m.gold("dim_stores"))
 
 
-def product_sales_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:
+def product_sales_by_region(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Units sold per store region and product name, by region then most sold."""
-    m = Model(spark, raw_dir)
+    m = _model(spark, raw_dir, root)
     return reports.product_sales_by_region(m.gold("fct_sales"), m.gold("dim_stores"), m.gold("dim_products"))
 
 
-def payment_method_usage(spark: SparkSession, raw_dir: str) -> DataFrame:
+def payment_method_usage(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Sale rows per payment method name, most used first."""
-    m = Model(spark, raw_dir)
+    m = _model(spark, raw_dir, root)
     return reports.payment_method_usage(m.gold("fct_sales"), m.gold("dim_payment_methods"))
 
 
-def employee_sales_by_store(spark: SparkSession, raw_dir: str) -> DataFrame:
+def employee_sales_by_store(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Sales amount per store and employee name, using the store recorded on the sale."""
-    m = Model(spark, raw_dir)
+    m = _model(spark, raw_dir, root)
     return reports.employee_sales_by_store(m.gold("fct_sales"), m.gold("dim_stores"), m.gold("dim_employees"))
 
 
-def promotion_sales_by_store(spark: SparkSession, raw_dir: str) -> DataFrame:
+def promotion_sales_by_store(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Units and sales amount per store and promotion, the default promotion included."""
-    m = Model(spark, raw_dir)
+    m = _model(spark, raw_dir, root)
     return reports.promotion_sales_by_store(m.gold("fct_sales"), m.gold("dim_stores"), m.gold("dim_promotions"))
 
 
-def revenue_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+def revenue_reconciliation(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Whether total revenue agrees across the fact and the store, employee and promotion reports."""
-    m = Model(spark, raw_dir)
+    m = _model(spark, raw_dir, root)
     return reports.revenue_reconciliation(
         m.gold("fct_sales"), m.gold("dim_stores"), m.gold("dim_employees"), m.gold("dim_promotions"))
 
 
-def monthly_sales_by_store(spark: SparkSession, raw_dir: str) -> DataFrame:
+def monthly_sales_by_store(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Units and sales amount per store name and calendar month."""
-    m = Model(spark, raw_dir)
+    m = _model(spark, raw_dir, root)
     return reports.monthly_sales_by_store(m.gold("fct_sales"), m.gold("dim_stores"), m.gold("dim_time"))
 
 
-def late_sales_by_store(spark: SparkSession, raw_dir: str) -> DataFrame:
+def late_sales_by_store(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Sale rows per store name loaded more than a day after the sale."""
-    m = Model(spark, raw_dir)
+    m = _model(spark, raw_dir, root)
     return reports.late_sales_by_store(m.gold("fct_sales"), m.gold("dim_stores"))
 
 
-def delivery_days_by_carrier(spark: SparkSession, raw_dir: str) -> DataFrame:
+def delivery_days_by_carrier(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Mean calendar days from shipping to estimated delivery per shipping company."""
-    return reports.delivery_days_by_carrier(Model(spark, raw_dir).gold("fct_shipments"))
+    return reports.delivery_days_by_carrier(_model(spark, raw_dir, root).gold("fct_shipments"))
 
 
-def on_time_rate_by_carrier(spark: SparkSession, raw_dir: str, status: str = "Entregado") -> DataFrame:
+def on_time_rate_by_carrier(spark: SparkSession, raw_dir: str, status: str = "Entregado", root: str | None = None) -> DataFrame:
     """Count and share of shipments with status ``status`` per shipping company."""
-    return reports.on_time_rate_by_carrier(Model(spark, raw_dir).gold("fct_shipments"), status)
+    return reports.on_time_rate_by_carrier(_model(spark, raw_dir, root).gold("fct_shipments"), status)
 
 
-def shipments_by_destination(spark: SparkSession, raw_dir: str) -> DataFrame:
+def shipments_by_destination(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Shipments per exact shipping address, most first."""
-    return reports.shipments_by_destination(Model(spark, raw_dir).gold("fct_shipments"))
+    return reports.shipments_by_destination(_model(spark, raw_dir, root).gold("fct_shipments"))
 
 
-def shipping_cost_by_region(spark: SparkSession, raw_dir: str, as_of: dt.date | str = REPORTING_DATE) -> DataFrame:
+def shipping_cost_by_region(spark: SparkSession, raw_dir: str, as_of: dt.date | str = REPORTING_DATE, root: str | None = None) -> DataFrame:
     """Mean shipping cost per customer region (the customer's city)."""
-    m = Model(spark, raw_dir, as_of)
+    m = _model(spark, raw_dir, root, as_of)
     return reports.shipping_cost_by_region(m.gold("fct_shipments"), m.gold("dim_customers"))
 
 
-def cost_vs_punctuality(spark: SparkSession, raw_dir: str, status: str = "On Time") -> DataFrame:
+def cost_vs_punctuality(spark: SparkSession, raw_dir: str, status: str = "On Time", root: str | None = None) -> DataFrame:
     """Mean shipping cost beside the share of shipments with status ``status``, per company."""
-    return reports.cost_vs_punctuality(Model(spark, raw_dir).gold("fct_shipments"), status)
+    return reports.cost_vs_punctuality(_model(spark, raw_dir, root).gold("fct_shipments"), status)
 
 
 # Audits ------------------------------------------------------------------
@@ -384,16 +391,16 @@ GOLD_RELATIONS = [
 ]
 
 
-def foreign_key_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+def foreign_key_audit(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Gold child key values with no parent row."""
-    m = Model(spark, raw_dir)
+    m = _model(spark, raw_dir, root)
     names = {t for rel in GOLD_RELATIONS for t in (rel[0], rel[2])}
     return audits.foreign_key_audit({n: m.gold(n) for n in names}, GOLD_RELATIONS)
 
 
-def width_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+def width_audit(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Silver text values longer than their declared width."""
-    m = Model(spark, raw_dir)
+    m = _model(spark, raw_dir, root)
     return audits.width_audit({
         name: (m.silver(name), table.widths) for name, table in SILVER_TABLES.items()
     })

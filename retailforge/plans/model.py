@@ -5,6 +5,10 @@ gold table on demand, memoised per instance. Because everything stays lazy,
 a report composes raw scan, cleaning, model and report into one plan, and
 Catalyst prunes it down to the columns and rows the report needs: the sales
 report reads only ``store_id`` and ``total_price`` from the raw sales files.
+
+Given a :class:`~retailforge.sources.lake.Lake`, the model instead reads the
+silver and gold tables a refresh has published there, so daily reports do
+not clean the raw data again.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from retailforge.plans import gold, silver
+from retailforge.sources.lake import Lake
 
 # Reporting date used for customer ages when none is given, pinned so a
 # rerun reproduces the same tables.
@@ -26,12 +31,14 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
 
 
 class Model:
-    """Silver and gold tables derived lazily from one folder of raw tables."""
+    """Silver and gold tables derived lazily from one folder of raw tables, or read from a lake."""
 
-    def __init__(self, spark: SparkSession, raw_dir: str, as_of: dt.date | str = REPORTING_DATE):
+    def __init__(self, spark: SparkSession, raw_dir: str | None, as_of: dt.date | str = REPORTING_DATE,
+                 lake: Lake | None = None):
         self.spark = spark
         self.raw_dir = raw_dir
         self.as_of = as_of
+        self.lake = lake
         self._cache: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
@@ -39,6 +46,8 @@ class Model:
 
     def silver(self, name: str, seed: bool = True) -> DataFrame:
         key = f"silver.{name}.{seed}"
+        if key not in self._cache and self.lake is not None and seed:
+            self._cache[key] = self.lake.read("silver", name)
         if key not in self._cache:
             raw_name, job = silver.SILVER_JOBS[name]
             raw = self.raw(raw_name)
@@ -53,6 +62,8 @@ class Model:
 
     def gold(self, name: str) -> DataFrame:
         key = f"gold.{name}"
+        if key not in self._cache and self.lake is not None:
+            self._cache[key] = self.lake.read("gold", name)
         if key not in self._cache:
             if name == "dim_time":
                 df = gold.dim_time(self.spark)

@@ -61,3 +61,13 @@ def test_full_refresh_is_repeatable(spark, odd, scratch):
     assert len(lake.versions("gold", "fct_sales")) == 2
     assert lake.read("silver", "trf_promotions").where("promotion_id = 'PROMO401'").count() == 1
     assert ("gold", "dim_time", 28489) in first
+
+
+def test_reports_from_published_tables_match_raw(spark, odd, scratch):
+    E.full_refresh(spark, odd, scratch).collect()
+    for name in ("sales_by_store", "promotion_sales_by_store", "low_stock_items", "shipping_cost_by_region",
+                 "monthly_sales_by_store", "foreign_key_audit", "width_audit", "revenue_reconciliation"):
+        from_raw = [tuple(r) for r in getattr(E, name)(spark, odd).collect()]
+        from_lake = [tuple(r) for r in getattr(E, name)(spark, odd, root=scratch).collect()]
+        ok, message = same_rows(from_raw, from_lake)
+        assert ok, f"{name}: {message}"
