@@ -3,7 +3,8 @@
 * ``refresh RAW_DIR ROOT`` rebuilds every silver and gold table under ROOT
   and prints the row count of each; ``--refresh-id`` finishes a stopped run.
 * ``run NAME RAW_DIR OUT`` runs one job or report of
-  :mod:`retailforge.plans.entrypoints` and writes its rows to OUT as Parquet.
+  :mod:`retailforge.plans.entrypoints` and writes its rows to OUT as Parquet;
+  with ``--root`` reports read the tables a refresh published there.
 * ``list`` prints the names ``run`` accepts.
 """
 
@@ -36,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("name")
     run.add_argument("raw_dir")
     run.add_argument("out")
+    run.add_argument("--root", default=None, help="read tables a refresh published under this lake root")
     sub.add_parser("list", help="names accepted by run")
     args = parser.parse_args(argv)
 
@@ -56,7 +58,9 @@ def main(argv: list[str] | None = None) -> None:
         print(f"refresh {job.refresh_id}")
         job.run().show(30, truncate=False)
     else:
-        runnable()[args.name](spark, args.raw_dir).write.mode("errorifexists").parquet(args.out)
+        job = runnable()[args.name]
+        options = {"root": args.root} if args.root and "root" in inspect.signature(job).parameters else {}
+        job(spark, args.raw_dir, **options).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":
