@@ -5,6 +5,8 @@
 * ``run NAME RAW_DIR OUT`` runs one job or report of
   :mod:`retailforge.plans.entrypoints` and writes its rows to OUT as Parquet;
   with ``--root`` reports read the tables a refresh published there.
+* ``ingest ROOT PATH=TABLE ...`` appends CSV exports to the raw zone under
+  ROOT with one load stamp and prints a status per file.
 * ``list`` prints the names ``run`` accepts.
 """
 
@@ -38,6 +40,10 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("raw_dir")
     run.add_argument("out")
     run.add_argument("--root", default=None, help="read tables a refresh published under this lake root")
+    ingest = sub.add_parser("ingest", help="append CSV exports to the raw zone")
+    ingest.add_argument("root")
+    ingest.add_argument("exports", nargs="+", help="PATH=TABLE, for example sales.csv=raw_sales")
+    ingest.add_argument("--parallelism", type=int, default=4)
     sub.add_parser("list", help="names accepted by run")
     args = parser.parse_args(argv)
 
@@ -57,6 +63,12 @@ def main(argv: list[str] | None = None) -> None:
                           args.refresh_id, args.parallelism)
         print(f"refresh {job.refresh_id}")
         job.run().show(30, truncate=False)
+    elif args.command == "ingest":
+        from retailforge.sources.ingest import ingest_exports
+        from retailforge.sources.lake import Lake
+
+        manifest = dict(item.rsplit("=", 1) for item in args.exports)
+        ingest_exports(spark, manifest, Lake(spark, args.root), parallelism=args.parallelism).show(truncate=False)
     else:
         job = runnable()[args.name]
         options = {"root": args.root} if args.root and "root" in inspect.signature(job).parameters else {}
