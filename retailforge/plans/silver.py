@@ -3,7 +3,9 @@
 Each function takes the raw DataFrame and returns the silver one as a single
 projection (plus a keyed deduplication for employees, inventory and
 promotions), in the declared column order of :mod:`retailforge.sources.schemas`.
-No job filters rows; only the keyed deduplications remove any.
+No job filters rows; only the keyed deduplications remove any. They run on
+the cleaned rows, so among rows of one key loaded at the same time the tie
+is broken on the cleaned columns, in declared order.
 """
 
 from __future__ import annotations

@@ -50,3 +50,35 @@ def test_dedup_limits_before_the_shuffle(spark, sf0001):
 def test_name_filter_reaches_the_product_side(spark, sf0001):
     plan = E.product_stock_by_store(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Leyendas de Vellmar" in plan
+
+
+def _ancestors(plan: str, line_index: int) -> list[str]:
+    """Operator lines above ``line_index`` in the tree, nearest first."""
+    lines = plan.splitlines()
+
+    def depth(line: str) -> int:
+        return len(line) - len(line.lstrip(" :|+-"))
+
+    out, current = [], depth(lines[line_index])
+    for line in reversed(lines[:line_index]):
+        if depth(line) < current:
+            out.append(line.strip(" :|+-"))
+            current = depth(line)
+    return out
+
+
+SALES_REPORTS = ["sales_by_store", "product_sales_by_region", "payment_method_usage", "employee_sales_by_store",
+                 "promotion_sales_by_store", "revenue_reconciliation", "monthly_sales_by_store",
+                 "late_sales_by_store"]
+
+
+@pytest.mark.parametrize("name", SALES_REPORTS)
+def test_sales_rows_are_combined_before_any_shuffle(spark, sf0001, name):
+    plan = physical(getattr(E, name)(spark, sf0001))
+    lines = plan.splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "raw_sales" in line]
+    assert scans
+    for i in scans:
+        above = _ancestors(plan, i)
+        first_exchange = next(k for k, op in enumerate(above) if op.startswith("Exchange"))
+        assert any(op.startswith("HashAggregate") and "partial_" in op for op in above[:first_exchange]), above
