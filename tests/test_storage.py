@@ -82,3 +82,32 @@ def test_zone_setup_creates_declared_tables(spark, sf0001, scratch):
     assert all(declared == found for declared, found in raw_types.values())
     lake = Lake(spark, scratch)
     assert lake.read("gold", "fct_sales").count() == 0
+
+
+def test_csv_exports_to_reports(spark, odd, scratch):
+    """CSV exports -> raw zone -> refresh -> reports, against reports over the original tables.
+
+    Ingestion stamps every row with one new load time, so only reports that
+    do not depend on load times are compared.
+    """
+    from compare import same_rows
+    from retailforge.plans import entrypoints as E
+    from retailforge.sources.schemas import RAW_TABLES
+
+    manifest = {}
+    for name in RAW_TABLES:
+        path = f"{scratch}/exports/{name}.csv"
+        (spark.read.parquet(f"{odd}/{name}.parquet").drop("load_timestamp").write
+         .option("header", True).option("sep", ";").option("nullValue", "")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+        manifest[path] = name
+    lake = Lake(spark, f"{scratch}/lake")
+    report = ingest_exports(spark, manifest, lake, dt.datetime(2024, 1, 4))
+    assert {r["status"] for r in report.collect()} == {"loaded"}
+    E.full_refresh(spark, lake.raw_dir, lake.root).collect()
+    for name in ("sales_by_store", "promotion_sales_by_store",
+                 "delivery_days_by_carrier", "cost_vs_punctuality", "shipments_by_destination"):
+        want = [tuple(r) for r in getattr(E, name)(spark, odd).collect()]
+        got = [tuple(r) for r in getattr(E, name)(spark, lake.raw_dir, root=lake.root).collect()]
+        ok, message = same_rows(got, want)
+        assert ok, f"{name}: {message}"
