@@ -10,6 +10,7 @@ raw table. A file that cannot be read is reported and the others go on.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -43,7 +44,7 @@ def _load(spark: SparkSession, path: str, table: str, lake: Lake, stamp, multi_l
     try:
         if table not in RAW_TABLES:
             raise KeyError(f"{table} is not a raw table")
-        counted = Observation(f"rows_{table}")
+        counted = Observation(f"rows_{table}_{uuid.uuid4().hex[:8]}")
         rows = read_export(spark, path, table, multi_line).withColumn("load_timestamp", stamp)
         lake.append_raw(rows.observe(counted, F.count(F.lit(1)).alias("n")), table)
         return table, "loaded", int(counted.get["n"])
@@ -59,15 +60,24 @@ def ingest_exports(spark: SparkSession, manifest: Mapping[str, str], lake: Lake,
     """Append each ``path -> raw table`` export to the raw zone.
 
     Every file of the batch gets the same ``load_timestamp`` (now, unless
-    ``loaded_at`` pins it). Files are independent, so up to ``parallelism``
-    of them load as concurrent Spark jobs. Returns one row per manifest
+    ``loaded_at`` pins it). Up to ``parallelism`` tables load as concurrent
+    Spark jobs; files of the same table load one after another. Returns one row per manifest
     entry: ``table_name``, ``status`` (``loaded`` or ``failed``) and
     ``n_rows`` appended, counted while the rows are written.
     """
     stamp = F.lit(loaded_at or dt.datetime.now()).cast("timestamp_ntz")
+    entries = list(manifest.items())
+    by_table: dict[str, list[int]] = {}
+    for i, (_, table) in enumerate(entries):
+        by_table.setdefault(table, []).append(i)
+
+    def load_table(indexes: list[int]) -> list[tuple[int, tuple[str, str, int]]]:
+        # Appends to one folder share its commit area, so one table's files load in turn.
+        return [(i, _load(spark, entries[i][0], entries[i][1], lake, stamp, multi_line)) for i in indexes]
+
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        loads = [pool.submit(_load, spark, path, table, lake, stamp, multi_line) for path, table in manifest.items()]
-        report = [done.result() for done in loads]
+        done = [row for part in pool.map(load_table, by_table.values()) for row in part]
+    report = [row for _, row in sorted(done)]
     return spark.createDataFrame(report, STATUS_SCHEMA)
 
 

@@ -111,3 +111,18 @@ def test_csv_exports_to_reports(spark, odd, scratch):
         got = [tuple(r) for r in getattr(E, name)(spark, lake.raw_dir, root=lake.root).collect()]
         ok, message = same_rows(got, want)
         assert ok, f"{name}: {message}"
+
+
+def test_two_files_for_one_table_load_together(spark, scratch, tmp_path):
+    # Two made-up exports of the same table in one batch, loaded concurrently.
+    header = ("payment_method_id;method_name;description;processing_fee;processing_time;available\n")
+    first = tmp_path / "pm1.csv"
+    first.write_text(header + "PM01;Efectivo;Caja;0%;Inmediato;Sí\n", encoding="utf-8")
+    second = tmp_path / "pm2.csv"
+    second.write_text(header + "PM02;Tarjeta;Chip;1.8%;1-2 días;Sí\nPM03;Bizum;Móvil;0,5%;Inmediato;No\n",
+                      encoding="utf-8")
+    lake = Lake(spark, scratch)
+    report = sorted(tuple(r) for r in ingest_exports(
+        spark, {str(first): "raw_payment_methods", str(second): "raw_payment_methods"}, lake).collect())
+    assert report == [("raw_payment_methods", "loaded", 1), ("raw_payment_methods", "loaded", 2)]
+    assert spark.read.parquet(lake.raw_path("raw_payment_methods")).select("load_timestamp").distinct().count() == 1
