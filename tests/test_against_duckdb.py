@@ -58,3 +58,27 @@ def test_same_rows_without_ansi(spark, odd, name):
         spark.conf.set("spark.sql.ansi.enabled", before)
     ok, message = same_rows(got, duckdb_with_raw(odd).execute(SQL_EQUIVALENTS[name]).fetchall())
     assert ok, message
+
+
+@pytest.mark.parametrize("name", ["low_stock_items", "product_stock_by_store", "sales_by_store",
+                                  "employee_sales_by_store", "promotion_sales_by_store", "shipping_cost_by_region",
+                                  "revenue_reconciliation", "foreign_key_audit", "monthly_sales_by_store"])
+def test_same_rows_without_broadcast(spark, odd, name):
+    """With broadcasting off, joins fall back to sort-merge and give the same rows."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        df = getattr(E, name)(spark, odd)
+        got = [tuple(r) for r in df.collect()]
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+    ok, message = same_rows(got, duckdb_with_raw(odd).execute(SQL_EQUIVALENTS[name]).fetchall())
+    assert ok, message
