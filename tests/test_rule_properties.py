@@ -127,3 +127,29 @@ DATETIMES = st.builds(
 @given(st.lists(st.one_of(st.none(), DATETIMES, TEXT), min_size=1, max_size=60))
 def test_parse_datetime(spark, values):
     assert spark_values(spark, R.parse_datetime, values) == [py_datetime(v) for v in values]
+
+
+def py_latest(rows):
+    """Latest stamp per key (NULL key is one key), ties by the other columns ascending, NULLs last."""
+    best = {}
+    for key, stamp, a, b in rows:
+        rank = ((stamp is None, -(stamp or 0)), (a is None, a or ""), (b is None, b or 0))
+        if key not in best or rank < best[key][0]:
+            best[key] = (rank, (key, stamp, a, b))
+    return sorted((row for _, row in best.values()), key=repr)
+
+
+ROWS = st.lists(st.tuples(st.one_of(st.none(), st.sampled_from("abc")), st.one_of(st.none(), st.integers(0, 3)),
+                          st.one_of(st.none(), st.sampled_from(["x", "y", ""])),
+                          st.one_of(st.none(), st.integers(-2, 2))), min_size=1, max_size=40)
+
+
+@settings(max_examples=25, deadline=None)
+@given(ROWS)
+def test_keep_latest_per_key(spark, rows):
+    from retailforge.operators.frames import keep_latest_per_key
+
+    df = spark.createDataFrame(rows, "k string, load_timestamp long, a string, b int").repartition(3)
+    got = sorted((tuple(r) for r in keep_latest_per_key(df, "k").select("k", "load_timestamp", "a", "b").collect()),
+                 key=repr)
+    assert got == py_latest(rows)
