@@ -153,3 +153,20 @@ def test_keep_latest_per_key(spark, rows):
     got = sorted((tuple(r) for r in keep_latest_per_key(df, "k").select("k", "load_timestamp", "a", "b").collect()),
                  key=repr)
     assert got == py_latest(rows)
+
+
+@settings(max_examples=15, deadline=None)
+@given(ROWS, st.lists(st.integers(0, 3), min_size=40, max_size=40), st.booleans())
+def test_merging_batches_equals_one_pass(spark, rows, batch_of, reverse):
+    from retailforge.operators.frames import keep_latest_per_key
+    from retailforge.streaming.sales import merge_latest
+
+    schema = "k string, load_timestamp long, a string, b int"
+    batches = [[r for r, g in zip(rows, batch_of) if g == i] for i in range(4)]
+    order = reversed(batches) if reverse else batches
+    current = None
+    for batch in order:
+        if batch:
+            current = merge_latest(current, spark.createDataFrame(batch, schema), "k").checkpoint()
+    once = keep_latest_per_key(spark.createDataFrame(rows, schema), "k")
+    assert sorted(map(tuple, current.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
