@@ -170,3 +170,37 @@ def test_merging_batches_equals_one_pass(spark, rows, batch_of, reverse):
             current = merge_latest(current, spark.createDataFrame(batch, schema), "k").checkpoint()
     once = keep_latest_per_key(spark.createDataFrame(rows, schema), "k")
     assert sorted(map(tuple, current.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
+
+
+def py_phone_employee(s):
+    if s is None:
+        return "+34 000 000 000"
+    k = re.sub(r"[^+0-9]", "", s if s.startswith("+34") else "+34" + s)
+    return f"{k[0:3]} {k[3:6]} {k[6:9]} {k[9:12]}"
+
+
+def py_phone_provider(s):
+    if s is None:
+        return None
+    d = re.sub("[^0-9]", "", s)
+    out, i = [], 0
+    while i + 11 <= len(d):
+        run = d[i:i + 11]
+        out.append(f"+34 {run[2:5]} {run[5:8]} {run[8:11]}")
+        i += 11
+    return "".join(out) + d[i:]
+
+
+PHONES = st.lists(st.one_of(st.none(), st.text(alphabet="0123456789+ -()/", max_size=26)), min_size=1, max_size=60)
+
+
+@settings(max_examples=25, deadline=None)
+@given(PHONES)
+def test_phone_employee(spark, values):
+    assert spark_values(spark, R.phone_employee, values) == [py_phone_employee(v) for v in values]
+
+
+@settings(max_examples=25, deadline=None)
+@given(PHONES)
+def test_phone_provider(spark, values):
+    assert spark_values(spark, R.phone_provider, values) == [py_phone_provider(v) for v in values]
