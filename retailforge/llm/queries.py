@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailforge.llm import substring_dedup
+from retailforge.llm import decontamination, line_dedup, mixing, sharding, substring_dedup
+from retailforge.llm.graphs import checkpoint
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,3 +17,53 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many words repeat a passage of an earlier one, and a digest of the rest."""
     kept = substring_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_passages_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many words lie in benchmark passages, of how many items, and the verdict."""
+    found = decontamination.find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"),
+                        decontamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+def repeated_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many lines an earlier one already holds, and a digest of the rest."""
+    kept = line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def text_bytes() -> Column:
+    """Bytes that a document takes in a shard: its text and a separator."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1
+
+
+def documents_in_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard and place in it; shards have near equal bytes and equal texts share one."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = checkpoint(_table(spark, folder, "documents").select(
+        "doc_id", text_bytes().alias("size"), F.crc32(text).alias("text_crc32"), F.sha2(text, 256).alias("digest")))
+    placed = sharding.balance_shards(docs, size=F.col("size"), group=F.col("digest"), order=F.col("doc_id"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+#: Weights of the training mix. The largest crawl, src0, is a domain of its own.
+MIX_WEIGHTS = {("crawl",): 1, ("curated",): 3,
+               **{(domain, lang): weight for domain in ("crawl", "curated")
+                  for lang, weight in {"en": 4, "fr": 2, "de": 2, "es": 2}.items()}}
+
+
+def mix_documents(docs: DataFrame, max_epochs: int) -> DataFrame:
+    """Half of all tokens, mixed from domains, languages and sources by ``MIX_WEIGHTS``."""
+    domain = F.when(F.col("source") == "src0", "crawl").otherwise("curated")
+    levels = {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
+    return mixing.mix_sources(docs, levels, MIX_WEIGHTS, share=0.5, tokens=mixing.count_words(F.col("text")),
+                              order=F.col("doc_id"), max_epochs=max_epochs)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents chosen for the training mix and the epoch that each copy belongs to."""
+    mixed = mix_documents(_table(spark, folder, "documents"), max_epochs=2)
+    return mixed.select("doc_id", "lang", "source", mixing.count_words(F.col("text")).alias("n_tokens"), "epoch")
