@@ -8,7 +8,7 @@ without a shuffle; matches are then mapped back to places in the original.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from uuid import uuid4
 
 import ahocorasick
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
 #: Words are runs of digits, ASCII letters and anything beyond ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -72,7 +73,7 @@ def _scan(windows: _Key, item_type: pa.DataType) -> Callable:
         automaton = _automaton(windows) if windows.value["windows"] else None
         for batch in batches:
             totals, hits, items, spans = [], [], [], []
-            for value in batch.column(1):
+            for value in batch.column(0):
                 text = value.as_py()
                 words = normalise(text)
                 plain = f" {b' '.join(words).decode()} " if words else ""
@@ -93,25 +94,25 @@ def _scan(windows: _Key, item_type: pa.DataType) -> Callable:
                 places = [m.span() for m in WORD.finditer(text)]
                 spans.append([{"start": places[a][0], "end": places[b - 1][1]}
                               for a, b in zip(turns[::2], turns[1::2], strict=True)])
-            yield pa.record_batch({"id": batch.column(0), "n_words": pa.array(totals, pa.int64()),
-                                   "n_hit": pa.array(hits, pa.int64()), "items": pa.array(items, pa.list_(item_type)),
-                                   "spans": pa.array(spans, pa.list_(span))})
+            found = {"n_words": pa.array(totals, pa.int64()), "n_hit": pa.array(hits, pa.int64()),
+                     "items": pa.array(items, pa.list_(item_type)), "spans": pa.array(spans, pa.list_(span))}
+            yield pa.record_batch([*batch.columns[1:], *found.values()], names=[*batch.schema.names[1:], *found])
 
     return scan
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
-                            text_column: str = "text", item_column: str = "item_id",
-                            item_text_column: str = "text", window: int = 13) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
+                            item_column: str = "item_id", item_text_column: str = "text", window: int = 13,
+                            keep: Sequence[str] | None = None) -> DataFrame:
     """Words of each document that lie in a run of ``window`` words of a benchmark item.
 
     Both sides are compared as words of letters and digits, A-Z in lower
     case. An item of fewer words is one window; an item without words has
-    none. Returns one row per row of ``docs``: (id_column, n_words, n_hit,
-    items, spans), where ``items`` lists the items found, without repeats,
-    and ``spans`` the hit passages as character positions in the original
-    text. A NULL or empty text has no words. An item whose id is NULL marks
-    words but is not listed. Other columns are not read.
+    none. Returns, for each row of ``docs``, the ``keep`` columns (all by
+    default), n_words, n_hit, ``items``, which lists the items found without
+    repeats, and ``spans``, the hit passages as character positions in the
+    original text; columns already called so are replaced. A NULL or empty
+    text has no words. An item whose id is NULL marks words but is not listed.
 
     The benchmark goes to every executor, so its texts may hold at most
     ``MAX_BENCHMARK_BYTES``; scan for a larger one in parts.
@@ -124,11 +125,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
     windows = benchmark_windows([tuple(r) for r in items.collect()], window)
     sent = spark.sparkContext.broadcast({"windows": windows})
     kind = items.schema["item"].dataType
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    schema = (f"id {texts.schema['id'].dataType.simpleString()}, n_words bigint, n_hit bigint, "
-              f"items array<{kind.simpleString()}>, spans array<struct<start: int, end: int>>")
-    found = texts.mapInArrow(_scan(_Key(sent, uuid4().hex), to_arrow_type(kind)), schema)
-    return found.withColumnRenamed("id", id_column)
+    columns = [f"`{c}`" for c in (docs.columns if keep is None else keep) if c not in ("n_words", "n_hit", "items", "spans")]
+    results = StructType().add("n_words", "long").add("n_hit", "long").add("items", ArrayType(kind)).add(
+        "spans", ArrayType(StructType().add("start", "integer").add("end", "integer")))
+    schema = StructType([*docs.select(*columns).schema.fields, *results.fields])
+    return docs.select(F.col(text_column).alias("_text"), *columns).mapInArrow(
+        _scan(_Key(sent, uuid4().hex), to_arrow_type(kind)), schema)
 
 
 def is_contaminated(n_hit: Column, n_words: Column) -> Column:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailforge.llm import decontamination, line_dedup, mixing, sharding, substring_dedup
+from retailforge.llm import decontamination, embedding_dedup, html_text, line_dedup, minhash_dedup, mixing, quality, sharding, substring_dedup, url_filter
 from retailforge.llm.graphs import checkpoint
+from retailforge.llm.url_filter import Rule
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,7 +22,8 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_passages_found(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many words lie in benchmark passages, of how many items, and the verdict."""
-    found = decontamination.find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    found = decontamination.find_benchmark_passages(_table(spark, folder, "documents"),
+                                                    _table(spark, folder, "benchmark"), keep=["doc_id"])
     names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(names, 256).alias("items_sha256"),
@@ -67,3 +69,50 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The documents chosen for the training mix and the epoch that each copy belongs to."""
     mixed = mix_documents(_table(spark, folder, "documents"), max_epochs=2)
     return mixed.select("doc_id", "lang", "source", mixing.count_words(F.col("text")).alias("n_tokens"), "epoch")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = html_text.extract_main_text(_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+URL_RULES = (Rule("allow", "org"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
+             Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and the rule that says so."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+#: Documents below this quality score are rejected.
+LEAST_QUALITY = 0.3
+
+
+def is_held_out() -> Column:
+    """One document in five is never learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def quality_model(docs: DataFrame, folder: str) -> quality.AttentionModel | None:
+    labels = _table(docs.sparkSession, folder, "labels")
+    return quality.fit_quality(docs, labels.where(~is_held_out()))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, from a model fitted to four fifths of the labels."""
+    docs = _table(spark, folder, "documents")
+    scores = quality.score_quality(docs, quality_model(docs, folder), keep=["doc_id"])
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score",
+                         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and whether it is the one to keep."""
+    return minhash_dedup.group_near_copies(_table(spark, folder, "documents"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many others each embedding nearly equals, and the group that these links form."""
+    return embedding_dedup.link_near_vectors(_table(spark, folder, "embeddings"))

@@ -70,11 +70,13 @@ class Words:
     """The words of the texts of one slice, in order.
 
     ``first`` has, per text, the index of its first word, and one more entry
-    at the end; ``hashes`` has one 64-bit value per word.
+    at the end; ``hashes`` has one 64-bit value per word, and ``places`` the
+    byte at which it starts.
     """
 
     first: np.ndarray
     hashes: np.ndarray
+    places: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -110,7 +112,8 @@ def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False)
     heads, tails = offsets[:-1][full], offsets[1:][full] - 1
     begins[heads], closes[tails] = solid[heads], solid[tails]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
-    return Words(np.searchsorted(starts, offsets), mix(_spans(_BYTE_VALUES[data], _BYTE_POWERS, starts, ends)))
+    hashes = mix(_spans(_BYTE_VALUES[data], _BYTE_POWERS, starts, ends))
+    return Words(np.searchsorted(starts, offsets), hashes, starts)
 
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
