@@ -12,8 +12,11 @@ function dealt over all registers, leaves no register of a short text empty.)
 3. A pair stays if its Jaccard similarity, estimated from the registers and
    corrected for registers that agree by chance, could reach the threshold.
    Then the full sets decide.
-4. Members of one bucket that are not yet connected are compared with each
-   other in the same way, so no link found by the bands is lost.
+4. Members of one bucket that are not yet connected are compared as well, so
+   no link found by the bands is lost. Small buckets give pairs. Large ones
+   are cut into blocks that return only which text could belong to which
+   group, and those texts are held against the group's full sets, block by
+   block.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ REGISTERS = BANDS * BAND_ROWS
 MANTISSA_BITS = 10
 #: Standard errors by which an estimate may fall short of the threshold.
 SLACK = 4.0
+#: Members of a bucket that is compared pair by pair, and of a block of a larger one.
+SMALL, BLOCK = 16, 1_000
 
 _FACTORS = np.random.default_rng(7_919).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -67,7 +72,8 @@ def estimate(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.n
     m values are exponential, which gives the chance below.
     """
     chance = 0.72 / (1 << MANTISSA_BITS) * n * m / np.maximum(n + m, 1.0) ** 2
-    return ((a == b).mean(axis=1) - chance) / (1 - chance)
+    agreed = np.count_nonzero(a == b, axis=1) / REGISTERS
+    return (agreed - chance) / (1 - chance)
 
 
 def _sketch(size: int) -> Callable:
@@ -110,16 +116,23 @@ def _sets(size: int) -> Callable:
     return sets
 
 
-def _likely(similarity: float) -> Callable:
+def _could_link(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether the sizes and registers of two sets allow the similarity."""
     least = similarity - SLACK * (similarity * (1 - similarity) / REGISTERS) ** 0.5
+    return (estimate(a, b, n, m) >= least) & (np.minimum(n, m) >= similarity * np.maximum(n, m))
+
+
+def _registers(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(-1, REGISTERS)
 
+
+def _likely(similarity: float) -> Callable:
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=np.uint16).reshape(-1, REGISTERS) for i in (2, 3))
                 n, m = (np.asarray(batch.column(i)).astype(np.float64) for i in (4, 5))
-                chosen = pa.array((estimate(a, b, n, m) >= least) & (np.minimum(n, m) >= similarity * np.maximum(n, m)))
-                yield batch.select([0, 1]).filter(chosen)
+                chosen = _could_link(_registers(batch.column(2)), _registers(batch.column(3)), n, m, similarity)
+                yield batch.select([0, 1]).filter(pa.array(chosen))
 
     return likely
 
@@ -140,6 +153,65 @@ def _confirmed(similarity: float) -> Callable:
     return confirmed
 
 
+def _guests(similarity: float) -> Callable:
+    def guests(table: pa.Table) -> pa.Table:
+        """Texts of one bucket that could link with a larger group than their own, and that group."""
+        ids, labels, sizes, n, block, low, high = (
+            np.asarray(table[c]) for c in ("id", "label", "members", "n", "block", "low", "high"))
+        registers, n = _registers(table["registers"]), n.astype(np.float64)
+        right = np.flatnonzero(block == high[0])
+        found = [np.zeros((0, 2), dtype=np.int64)]
+        for at in np.flatnonzero(block == low[0]):
+            other = right[np.searchsorted(right, at, "right"):] if low[0] == high[0] else right
+            near = (np.minimum(n[other], n[at]) >= similarity * np.maximum(n[other], n[at])) & (labels[other] != labels[at])
+            other = other[near]
+            other = other[_could_link(registers[at], registers[other], n[at], n[other], similarity)]
+            if len(other):
+                larger = (sizes[other] > sizes[at]) | (sizes[other] == sizes[at]) & (labels[other] < labels[at])
+                guest, host = np.where(larger, ids[at], ids[other]), np.where(larger, labels[other], labels[at])
+                found.append(np.unique(np.stack([guest, host], 1), axis=0))
+        found = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"id": found[:, 0], "host": found[:, 1]})
+
+    return guests
+
+
+def _joined_groups(similarity: float) -> Callable:
+    percent = round(100 * similarity)
+
+    def joined(table: pa.Table) -> pa.Table:
+        """Guests that link with a member of this block of a group, with the group's label."""
+        guest = np.asarray(table["guest"]).astype(bool)
+        sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table["shingles"]]
+        members = [sets[i] for i in np.flatnonzero(~guest)]
+        found = []
+        if members:
+            sizes = np.array([len(x) for x in members])
+            starts, shingles = np.concatenate([[0], np.cumsum(sizes)[:-1]]), np.concatenate(members)
+            for at in np.flatnonzero(guest):
+                own = sets[at]
+                place = np.minimum(np.searchsorted(own, shingles), len(own) - 1)
+                common = np.add.reduceat((own[place] == shingles).astype(np.int64), starts)
+                if (100 * common >= percent * (len(own) + sizes - common)).any():
+                    found.append(table["id"][int(at)].as_py())
+        return pa.table({"a": pa.array(found, pa.int64()), "b": pa.array([table["host"][0].as_py()] * len(found), pa.int64())})
+
+    return joined
+
+
+def _parts(size: int):
+    """Blocks that a group of rows is cut into."""
+    return F.ceil(F.count("*") / size).cast("int").alias("parts")
+
+
+def _every_part():
+    return F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+
+
+def _block():
+    return F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+
+
 def _beside(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
     """Pairs (a, b) with the given columns of both ids."""
     for side in ("a", "b"):
@@ -185,14 +257,29 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     to_center = shared.join(centers, "band").where("id != center")
     first = links(to_center.select(F.least("id", "center").alias("a"), F.greatest("id", "center").alias("b")).distinct())
     labels = components(first)
-    members = (shared.select("band", "id").join(labels, "id", "left")
-               .select("band", "id", F.coalesce("component_id", "id").alias("label")))
-    split = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    groups = labels.groupBy("component_id").agg(F.count("*").alias("members"))
+    members = (shared.select("band", "id", "size").join(labels.join(groups, "component_id"), "id", "left")
+               .select("band", "id", "size", F.coalesce("component_id", "id").alias("label"), F.coalesce("members", F.lit(1)).alias("members")))
+    split = members.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
     members = checkpoint(members.join(split.select("band"), "band"))
-    other = members.select("band", F.col("id").alias("other"), F.col("label").alias("other_label"))
-    apart = (members.join(other, "band").where("label < other_label")
+
+    small, large = members.where(F.col("size") <= SMALL), members.where(F.col("size") > SMALL)
+    other = small.select("band", F.col("id").alias("other"), F.col("label").alias("other_label"))
+    apart = (small.join(other, "band").where("label < other_label")
              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-    labels = components(first.union(links(apart)))
+
+    blocks = (large.join(large.groupBy("band").agg(_parts(BLOCK)), "band").join(registers, "id")
+              .withColumn("block", _block()).withColumn("other", _every_part())
+              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    guests = checkpoint(blocks.groupBy("band", "low", "high").applyInArrow(_guests(similarity), "id bigint, host bigint").distinct())
+    hosts = guests.select("host").distinct()
+    hosted = (hosts.join(labels.withColumnRenamed("component_id", "host"), "host", "left")
+              .select("host", F.coalesce("id", "host").alias("id")))
+    parts = hosted.groupBy("host").agg(_parts(BLOCK))
+    met = (hosted.join(parts, "host").select("host", "id", _block().alias("block"), F.lit(False).alias("guest"))
+           .union(guests.join(parts, "host").select("host", "id", _every_part().alias("block"), F.lit(True).alias("guest"))))
+    joined = met.join(sets, "id").groupBy("host", "block").applyInArrow(_joined_groups(similarity), "a bigint, b bigint")
+    labels = components(first.union(links(apart)).union(joined))
 
     found = (sketches.select("id", *same).join(classes, same, "left")
              .join(labels.withColumnRenamed("id", "head"), "head", "left"))
