@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     refresh = sub.add_parser("refresh", help="rebuild silver and gold")
     refresh.add_argument("raw_dir")
     refresh.add_argument("root")
-    refresh.add_argument("--as-of", default=None, help="reporting date for customer ages, yyyy-mm-dd")
+    refresh.add_argument("--as-of", default=None, help="date for customer ages, yyyy-mm-dd; today by default")
     refresh.add_argument("--refresh-id", default=None, help="finish the stopped refresh with this id")
     refresh.add_argument("--parallelism", type=int, default=4)
     run = sub.add_parser("run", help="run one job or report and write its rows as Parquet")
@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("raw_dir")
     run.add_argument("out")
     run.add_argument("--root", default=None, help="read tables a refresh published under this lake root")
+    run.add_argument("--as-of", default=None, help="date for customer ages, yyyy-mm-dd; today by default")
     ingest = sub.add_parser("ingest", help="append CSV exports to the raw zone")
     ingest.add_argument("root")
     ingest.add_argument("exports", nargs="+", help="PATH=TABLE, for example sales.csv=raw_sales")
@@ -55,11 +56,10 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session()
     if args.command == "refresh":
-        from retailforge.plans.model import REPORTING_DATE
         from retailforge.plans.refresh import FullRefresh
         from retailforge.sources.lake import Lake
 
-        job = FullRefresh(spark, args.raw_dir, Lake(spark, args.root), args.as_of or REPORTING_DATE,
+        job = FullRefresh(spark, args.raw_dir, Lake(spark, args.root), args.as_of,
                           args.refresh_id, args.parallelism)
         print(f"refresh {job.refresh_id}")
         job.run().show(30, truncate=False)
@@ -71,7 +71,8 @@ def main(argv: list[str] | None = None) -> None:
         ingest_exports(spark, manifest, Lake(spark, args.root), parallelism=args.parallelism).show(truncate=False)
     else:
         job = runnable()[args.name]
-        options = {"root": args.root} if args.root and "root" in inspect.signature(job).parameters else {}
+        given = {"root": args.root, "as_of": args.as_of}
+        options = {k: v for k, v in given.items() if v and k in inspect.signature(job).parameters}
         job(spark, args.raw_dir, **options).write.mode("errorifexists").parquet(args.out)
 
 

@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
-DATETIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+DATE_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+DATETIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
 
 # Age bands: below 30 is young, below 60 adult, anything else (NULL too) senior.
 AGE_BOUNDS = (30, 60)

@@ -96,7 +96,7 @@ def impute_email(
     NULL name gives NULL. Given emails are not repaired.
     """
     store = _col(store_id)
-    store_number = F.when(store.rlike(r"^[+-]?[0-9]+$"), store.try_cast("int"))
+    store_number = F.when(store.rlike(r"^[+-]?[0-9]+\z"), store.try_cast("int"))
     store_text = F.coalesce(F.format_string("%03d", store_number), F.lit("null"))
     built = F.concat(
         F.regexp_replace(F.lower(_col(name)), r"\s+", "."),

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from retailforge import functions as R
 from retailforge.operators import audits, frames
 from retailforge.plans import reports
-from retailforge.plans.model import REPORTING_DATE, Model, read_raw
+from retailforge.plans.model import Model, read_raw
 from retailforge.plans.refresh import full_refresh as _full_refresh
 from retailforge.sources.lake import Lake, new_run_root
 from retailforge.sources.schemas import GOLD, GOLD_TABLES, RAW_TABLES, SILVER, SILVER_TABLES
@@ -39,7 +39,7 @@ def _lake(spark: SparkSession, root: str | None) -> Lake:
     return Lake(spark, root or new_run_root(spark))
 
 
-def _model(spark: SparkSession, raw_dir: str, root: str | None, as_of: dt.date | str = REPORTING_DATE) -> Model:
+def _model(spark: SparkSession, raw_dir: str, root: str | None, as_of: dt.date | str | None = None) -> Model:
     """The model over ``raw_dir``, or over the tables published under ``root`` when given."""
     return Model(spark, raw_dir, as_of, lake=Lake(spark, root) if root else None)
 
@@ -66,13 +66,13 @@ def parse_timestamp(spark: SparkSession, raw_dir: str) -> DataFrame:
         "sale_id", "sale_date", R.parse_datetime("sale_date").alias("sale_time"))
 
 
-def age_years(spark: SparkSession, raw_dir: str, as_of: dt.date | str = REPORTING_DATE) -> DataFrame:
+def age_years(spark: SparkSession, raw_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Customer age by calendar year only."""
     return read_raw(spark, raw_dir, "raw_customers").select(
         "customer_id", R.age_years(R.parse_date("birth_date"), as_of).alias("age"))
 
 
-def age_band(spark: SparkSession, raw_dir: str, as_of: dt.date | str = REPORTING_DATE) -> DataFrame:
+def age_band(spark: SparkSession, raw_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Customer age with its Young, Adult or Senior label."""
     age = R.age_years(R.parse_date("birth_date"), as_of)
     return read_raw(spark, raw_dir, "raw_customers").select(
@@ -204,7 +204,7 @@ def _publish(spark: SparkSession, df: DataFrame, zone: str, name: str, root: str
 
 def _silver_job(name: str):
     def job(spark: SparkSession, raw_dir: str, root: str | None = None,
-            as_of: dt.date | str = REPORTING_DATE) -> DataFrame:
+            as_of: dt.date | str | None = None) -> DataFrame:
         return _publish(spark, Model(spark, raw_dir, as_of).silver(name), SILVER, name, root)
 
     job.__name__ = f"silver_{name.removeprefix('trf_')}"
@@ -214,7 +214,7 @@ def _silver_job(name: str):
 
 def _gold_job(name: str):
     def job(spark: SparkSession, raw_dir: str, root: str | None = None,
-            as_of: dt.date | str = REPORTING_DATE) -> DataFrame:
+            as_of: dt.date | str | None = None) -> DataFrame:
         return _publish(spark, Model(spark, raw_dir, as_of).gold(name), GOLD, name, root)
 
     job.__name__ = name
@@ -255,7 +255,7 @@ def seed_default_promotion(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, raw_dir: str, root: str | None = None,
-                 as_of: dt.date | str = REPORTING_DATE, refresh_id: str | None = None) -> DataFrame:
+                 as_of: dt.date | str | None = None, refresh_id: str | None = None) -> DataFrame:
     """Rebuild every silver and gold table in order; one row count per table."""
     return _full_refresh(spark, raw_dir, _lake(spark, root), as_of, refresh_id)
 
@@ -332,7 +332,7 @@ def revenue_reconciliation(spark: SparkSession, raw_dir: str, root: str | None =
 def monthly_sales_by_store(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Units and sales amount per store name and calendar month."""
     m = _model(spark, raw_dir, root)
-    return reports.monthly_sales_by_store(m.gold("fct_sales"), m.gold("dim_stores"), m.gold("dim_time"))
+    return reports.monthly_sales_by_store(m.gold("fct_sales"), m.gold("dim_stores"))
 
 
 def late_sales_by_store(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
@@ -356,7 +356,7 @@ def shipments_by_destination(spark: SparkSession, raw_dir: str, root: str | None
     return reports.shipments_by_destination(_model(spark, raw_dir, root).gold("fct_shipments"))
 
 
-def shipping_cost_by_region(spark: SparkSession, raw_dir: str, as_of: dt.date | str = REPORTING_DATE, root: str | None = None) -> DataFrame:
+def shipping_cost_by_region(spark: SparkSession, raw_dir: str, as_of: dt.date | str | None = None, root: str | None = None) -> DataFrame:
     """Mean shipping cost per customer region (the customer's city)."""
     m = _model(spark, raw_dir, root, as_of)
     return reports.shipping_cost_by_region(m.gold("fct_shipments"), m.gold("dim_customers"))

@@ -39,7 +39,7 @@ def dim_employees(trf_employees: DataFrame, country: str = HOME_COUNTRY) -> Data
     """Adds the country; leaves out the social security number and region; salary as money."""
     return _gold(trf_employees.select(
         "*", F.lit(country).alias("country"),
-    ).withColumn("salary", F.col("salary").cast("decimal(10,2)")), "dim_employees")
+    ), "dim_employees")
 
 
 def dim_payment_methods(trf_payment_methods: DataFrame) -> DataFrame:

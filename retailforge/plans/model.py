@@ -20,9 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from retailforge.plans import gold, silver
 from retailforge.sources.lake import Lake
 
-# Reporting date used for customer ages when none is given, pinned so a
-# rerun reproduces the same tables.
-REPORTING_DATE = dt.date(2024, 6, 30)
 
 
 def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
@@ -33,7 +30,7 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
 class Model:
     """Silver and gold tables derived lazily from one folder of raw tables, or read from a lake."""
 
-    def __init__(self, spark: SparkSession, raw_dir: str | None, as_of: dt.date | str = REPORTING_DATE,
+    def __init__(self, spark: SparkSession, raw_dir: str | None, as_of: dt.date | str | None = None,
                  lake: Lake | None = None):
         self.spark = spark
         self.raw_dir = raw_dir

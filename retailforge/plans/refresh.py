@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailforge.plans import gold, silver
-from retailforge.plans.model import REPORTING_DATE, read_raw
+from retailforge.plans.model import read_raw
 from retailforge.sources.lake import Lake, path_exists, read_text, write_text
 from retailforge.sources.schemas import GOLD, GOLD_TABLES, SILVER, SILVER_TABLES
 
@@ -49,7 +49,7 @@ class FullRefresh:
     """One resumable rebuild of silver and gold from a folder of raw tables."""
 
     def __init__(self, spark: SparkSession, raw_dir: str, lake: Lake,
-                 as_of: dt.date | str = REPORTING_DATE, refresh_id: str | None = None, parallelism: int = 4):
+                 as_of: dt.date | str | None = None, refresh_id: str | None = None, parallelism: int = 4):
         self.spark = spark
         self.parallelism = max(1, parallelism)
         self.raw_dir = raw_dir
@@ -135,7 +135,7 @@ class FullRefresh:
         return reduce(DataFrame.unionByName, counts)
 
 
-def full_refresh(spark: SparkSession, raw_dir: str, lake: Lake, as_of: dt.date | str = REPORTING_DATE,
+def full_refresh(spark: SparkSession, raw_dir: str, lake: Lake, as_of: dt.date | str | None = None,
                  refresh_id: str | None = None, parallelism: int = 4) -> DataFrame:
     """Rebuild silver and gold; pass the ``refresh_id`` of a stopped run to finish it."""
     return FullRefresh(spark, raw_dir, lake, as_of, refresh_id, parallelism).run()

@@ -257,21 +257,21 @@ def cost_vs_punctuality(fct_shipments: DataFrame, status: str = "On Time") -> Da
 
 # Calendar and load delays ------------------------------------------------------
 
-def monthly_sales_by_store(fct_sales: DataFrame, dim_stores: DataFrame, dim_time: DataFrame) -> DataFrame:
+def monthly_sales_by_store(fct_sales: DataFrame, dim_stores: DataFrame) -> DataFrame:
     """Units and sales amount per store name and calendar month of the sale.
 
-    Sales are first summed per store and sale day, then the day is looked up
-    in the calendar dimension; a sale with no readable time has no day and
-    drops out, as an inner join to the calendar implies.
+    Sales are first summed per store and month. Those with no readable time
+    stand under a NULL month.
     """
-    per_day = (fct_sales.groupBy("store_id", F.to_date("sale_date").alias("date"))
-               .agg(F.sum("quantity").alias("units"), F.sum("total_price").alias("amount")))
+    per_month = (fct_sales.groupBy("store_id", F.trunc("sale_date", "month").alias("first_day"))
+                 .agg(F.sum("quantity").alias("units"), F.sum("total_price").alias("amount")))
     return (
-        per_day.join(dim_time.select("date", "year", "month", "month_name"), "date")
+        per_month.select("*", F.year("first_day").alias("year"), F.month("first_day").alias("month"),
+                         F.date_format("first_day", "MMMM").alias("month_name"))
         .join(_names(dim_stores, "store_id", "store_name"), "store_id")
         .groupBy("store_name", "year", "month", "month_name")
         .agg(F.sum("units").cast("bigint").alias("quantity_sold"), _money(F.sum("amount")).alias("total_sales"))
-        .orderBy(F.asc_nulls_last("store_name"), "year", "month")
+        .orderBy(F.asc_nulls_last("store_name"), F.asc_nulls_last("year"), F.asc_nulls_last("month"))
     )
 
 

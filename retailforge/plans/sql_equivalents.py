@@ -371,9 +371,8 @@ SELECT s.store_name, CAST(year(f.sale_date) AS INTEGER) AS year, CAST(month(f.sa
        strftime(f.sale_date, '%B') AS month_name, CAST(sum(f.quantity) AS BIGINT) AS quantity_sold,
        CAST(sum(f.total_price) AS DECIMAL(20,2)) AS total_sales
 FROM fct_sales f JOIN dim_stores s ON f.store_id = s.store_id
-WHERE f.sale_date >= TIMESTAMP '1953-01-01' AND f.sale_date < TIMESTAMP '2031-01-01'
 GROUP BY s.store_name, year, month, month_name
-ORDER BY s.store_name ASC NULLS LAST, year, month""", "fct_sales", "dim_stores")
+ORDER BY s.store_name ASC NULLS LAST, year NULLS LAST, month NULLS LAST""", "fct_sales", "dim_stores")
 
 LATE_SALES_BY_STORE = with_model("""
 SELECT s.store_name, count(*) AS total_rows,

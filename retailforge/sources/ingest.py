@@ -31,12 +31,16 @@ STATUS_SCHEMA = StructType([
 def read_export(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
     """One CSV export as text columns; empty fields are NULL.
 
+    Quotes inside a quoted value are doubled. The header must name the
+    table's columns in their order; reading fails if it does not.
+
     ``multi_line`` allows quoted values spanning lines, at the cost of
     reading each file in one task.
     """
     return (spark.read.schema(raw_csv_schema(table))
             .option("header", True).option("sep", ";").option("encoding", "UTF-8")
             .option("mode", "FAILFAST").option("multiLine", multi_line)
+            .option("escape", '"').option("enforceSchema", False)
             .csv(path))
 
 
@@ -65,7 +69,8 @@ def ingest_exports(spark: SparkSession, manifest: Mapping[str, str], lake: Lake,
     entry: ``table_name``, ``status`` (``loaded`` or ``failed``) and
     ``n_rows`` appended, counted while the rows are written.
     """
-    stamp = F.lit(loaded_at or dt.datetime.now()).cast("timestamp_ntz")
+    # As text, so that neither the process's time zone nor the session's moves it.
+    stamp = F.lit((loaded_at or dt.datetime.now()).isoformat(sep=" ")).cast("timestamp_ntz")
     entries = list(manifest.items())
     by_table: dict[str, list[int]] = {}
     for i, (_, table) in enumerate(entries):
@@ -82,11 +87,11 @@ def ingest_exports(spark: SparkSession, manifest: Mapping[str, str], lake: Lake,
 
 
 def create_zone_tables(spark: SparkSession, lake: Lake) -> list[tuple[str, str, str]]:
-    """Create every declared table empty, with its columns and types.
+    """Create every declared table that does not exist yet, with its columns and types.
 
     Raw tables become empty Parquet folders that ingestion appends to;
-    silver and gold tables get an empty committed version. Returns
-    ``(zone, table, location)`` per table.
+    silver and gold tables get an empty committed version, unless they have
+    a version already. Returns ``(zone, table, location)`` per table.
     """
     created = []
     for zone, tables in ZONES.items():
@@ -96,5 +101,5 @@ def create_zone_tables(spark: SparkSession, lake: Lake) -> list[tuple[str, str,
                 lake.append_raw(empty, name)
                 created.append((zone, name, lake.raw_path(name)))
             else:
-                created.append((zone, name, lake.publish(empty, table)))
+                created.append((zone, name, lake.current(zone, name) or lake.publish(empty, table)))
     return created

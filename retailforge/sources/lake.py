@@ -116,22 +116,20 @@ class Lake:
     def table_dir(self, zone: str, name: str) -> str:
         return f"{self.root}/{zone}/{name}"
 
-    def versions(self, zone: str, name: str) -> list[str]:
-        """Committed versions of a table, oldest first."""
-        base = self.table_dir(zone, name)
-        return [
-            f"{base}/{v}" for v in list_dirs(self.spark, base)
-            if v.startswith(VERSION_PREFIX) and path_exists(self.spark, f"{base}/{v}/{SUCCESS}")
-        ]
-
     def current(self, zone: str, name: str) -> str | None:
-        found = self.versions(zone, name)
-        return found[-1] if found else None
+        """The newest committed version of a table."""
+        base = self.table_dir(zone, name)
+        found = sorted((v for v in list_dirs(self.spark, base) if v.startswith(VERSION_PREFIX)), reverse=True)
+        return next((f"{base}/{v}" for v in found if path_exists(self.spark, f"{base}/{v}/{SUCCESS}")), None)
 
     def publish(self, df: DataFrame, table: TableDef) -> str:
-        """Write ``df`` as a new complete version of ``table`` and return its folder."""
-        stamp = f"{time.time_ns() // 1000:020d}"
-        path = f"{self.table_dir(table.zone, table.name)}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+        """Write ``df`` as a new complete version of ``table`` and return its folder.
+
+        Versions are numbered from the last committed one, so no clock decides which is newest.
+        """
+        last = self.current(table.zone, table.name)
+        number = int(last.rsplit("/", 1)[1].removeprefix(VERSION_PREFIX).split("-")[0]) + 1 if last else 1
+        path = f"{self.table_dir(table.zone, table.name)}/{VERSION_PREFIX}{number:020d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         return path
 

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import inspect
 import math
+from functools import partial
 
 import duckdb
 
+from retailforge.plans import entrypoints
+
 RAW_TABLES = [
     "raw_stores", "raw_payment_methods", "raw_promotions", "raw_providers", "raw_customers",
     "raw_employees", "raw_products", "raw_inventory", "raw_sales", "raw_shipments",
@@ -49,3 +53,9 @@ def same_rows(spark_rows, duck_rows) -> tuple[bool, str]:
     only_a = [r for r in a if r not in b][:5]
     only_b = [r for r in b if r not in a][:5]
     return False, f"{len(a)} vs {len(b)} rows; spark only {only_a}; duckdb only {only_b}"
+
+
+def run_job(name: str):
+    """The job of that name; ages are taken as of the day that the SQL versions use."""
+    job = getattr(entrypoints, name)
+    return partial(job, as_of="2024-06-30") if "as_of" in inspect.signature(job).parameters else job

@@ -10,6 +10,7 @@ import pytest
 
 from compare import duckdb_with_raw, normalise, same_rows
 from retailforge.plans import entrypoints as E
+from compare import run_job
 from retailforge.plans.sql_equivalents import SQL_EQUIVALENTS
 
 # Reports whose row order is part of the result; their sort keys are unique.
@@ -27,7 +28,7 @@ def tables(request, data_root):
 @pytest.mark.parametrize("name", sorted(SQL_EQUIVALENTS))
 def test_same_rows_as_duckdb(spark, tables, name):
     raw, con = tables
-    df = getattr(E, name)(spark, raw)
+    df = run_job(name)(spark, raw)
     got = [tuple(r) for r in df.collect()]
     want = con.execute(SQL_EQUIVALENTS[name]).fetchall()
     assert [d[0] for d in con.description] == df.columns
@@ -38,7 +39,7 @@ def test_same_rows_as_duckdb(spark, tables, name):
 @pytest.mark.parametrize("name", ORDERED)
 def test_same_order_as_duckdb(spark, tables, name):
     raw, con = tables
-    got = normalise([tuple(r) for r in getattr(E, name)(spark, raw).collect()])
+    got = normalise([tuple(r) for r in run_job(name)(spark, raw).collect()])
     assert got == normalise(con.execute(SQL_EQUIVALENTS[name]).fetchall())
 
 
@@ -53,7 +54,7 @@ def test_same_rows_without_ansi(spark, odd, name):
     before = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", "false")
     try:
-        got = [tuple(r) for r in getattr(E, name)(spark, odd).collect()]
+        got = [tuple(r) for r in run_job(name)(spark, odd).collect()]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     ok, message = same_rows(got, duckdb_with_raw(odd).execute(SQL_EQUIVALENTS[name]).fetchall())
@@ -70,7 +71,7 @@ def test_same_rows_without_broadcast(spark, odd, name):
     for k in keys:
         spark.conf.set(k, "-1")
     try:
-        df = getattr(E, name)(spark, odd)
+        df = run_job(name)(spark, odd)
         got = [tuple(r) for r in df.collect()]
         plan = df._jdf.queryExecution().executedPlan().toString()
     finally:

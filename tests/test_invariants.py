@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from compare import same_rows
 from retailforge.operators.frames import keep_latest_per_key
 from retailforge.plans import entrypoints as E
+from compare import run_job
 from retailforge.plans import silver
 from retailforge.plans.model import Model, read_raw
-from retailforge.sources.lake import Lake
+from retailforge.sources.lake import list_dirs, Lake
 
 
 def test_keys_unique_after_dedup(spark, odd):
@@ -58,7 +59,7 @@ def test_full_refresh_is_repeatable(spark, odd, scratch):
     again = {tuple(r) for r in E.full_refresh(spark, odd, scratch, refresh_id="b").collect()}
     assert first == again and len(first) == 21
     lake = Lake(spark, scratch)
-    assert len(lake.versions("gold", "fct_sales")) == 2
+    assert len(list_dirs(spark, lake.table_dir("gold", "fct_sales"))) == 2
     assert lake.read("silver", "trf_promotions").where("promotion_id = 'PROMO401'").count() == 1
     assert ("gold", "dim_time", 28489) in first
 
@@ -67,7 +68,7 @@ def test_reports_from_published_tables_match_raw(spark, odd, scratch):
     E.full_refresh(spark, odd, scratch).collect()
     for name in ("sales_by_store", "promotion_sales_by_store", "low_stock_items", "shipping_cost_by_region",
                  "monthly_sales_by_store", "foreign_key_audit", "width_audit", "revenue_reconciliation"):
-        from_raw = [tuple(r) for r in getattr(E, name)(spark, odd).collect()]
-        from_lake = [tuple(r) for r in getattr(E, name)(spark, odd, root=scratch).collect()]
+        from_raw = [tuple(r) for r in run_job(name)(spark, odd).collect()]
+        from_lake = [tuple(r) for r in run_job(name)(spark, odd, root=scratch).collect()]
         ok, message = same_rows(from_raw, from_lake)
         assert ok, f"{name}: {message}"

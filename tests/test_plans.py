@@ -7,6 +7,7 @@ import re
 import pytest
 
 from retailforge.plans import entrypoints as E
+from compare import run_job
 
 REPORTS = ["low_stock_items", "stock_by_product", "low_stock_by_store", "product_stock_by_store",
            "low_stock_by_genre", "sales_by_store", "product_sales_by_region", "payment_method_usage",
@@ -22,7 +23,7 @@ def physical(df) -> str:
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_python_or_cartesian(spark, sf0001, name):
-    plan = physical(getattr(E, name)(spark, sf0001))
+    plan = physical(run_job(name)(spark, sf0001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, node
 
@@ -74,7 +75,7 @@ SALES_REPORTS = ["sales_by_store", "product_sales_by_region", "payment_method_us
 
 @pytest.mark.parametrize("name", SALES_REPORTS)
 def test_sales_rows_are_combined_before_any_shuffle(spark, sf0001, name):
-    plan = physical(getattr(E, name)(spark, sf0001))
+    plan = physical(run_job(name)(spark, sf0001))
     lines = plan.splitlines()
     scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "raw_sales" in line]
     assert scans

@@ -99,7 +99,7 @@ def test_csv_exports_to_reports(spark, odd, scratch):
         path = f"{scratch}/exports/{name}.csv"
         (spark.read.parquet(f"{odd}/{name}.parquet").drop("load_timestamp").write
          .option("header", True).option("sep", ";").option("nullValue", "")
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("escape", '"').csv(path))
         manifest[path] = name
     lake = Lake(spark, f"{scratch}/lake")
     report = ingest_exports(spark, manifest, lake, dt.datetime(2024, 1, 4))
