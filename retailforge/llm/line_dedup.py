@@ -61,7 +61,7 @@ class LineRuns:
 
     def owners(self) -> DataFrame:
         """Every line hash with the smallest document that holds it."""
-        return self.spark.read.parquet(*(f"{self.root}/{name}" for name in self.runs))
+        return self.spark.read.schema("h1 bigint, h2 bigint, owner bigint").parquet(*(f"{self.root}/{name}" for name in self.runs))
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
