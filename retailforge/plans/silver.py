@@ -58,9 +58,9 @@ def clean_customers(raw: DataFrame, as_of: dt.date | str | None = None) -> DataF
     ), "trf_customers")
 
 
-def clean_employees(raw: DataFrame) -> DataFrame:
-    """Email, phone, pay, dates and SSN repaired, then the latest row per employee."""
-    return keep_latest_per_key(_silver(raw.select(
+def type_employees(raw: DataFrame) -> DataFrame:
+    """Email, phone, pay, dates and SSN repaired, for every raw row."""
+    return _silver(raw.select(
         "employee_id", "store_id", "employee_name", "role",
         R.impute_email("email", "employee_name", "store_id").alias("email"),
         R.phone_employee("phone").alias("phone"),
@@ -71,7 +71,12 @@ def clean_employees(raw: DataFrame) -> DataFrame:
         R.parse_datetime_as_date("birth_date").alias("birth_date"),
         R.parse_datetime_as_date("hire_date").alias("hire_date"),
         "load_timestamp",
-    ), "trf_employees"), "employee_id")
+    ), "trf_employees")
+
+
+def clean_employees(raw: DataFrame) -> DataFrame:
+    """Repaired rows, the latest per employee."""
+    return keep_latest_per_key(type_employees(raw), "employee_id")
 
 
 def clean_inventory(raw: DataFrame) -> DataFrame:
