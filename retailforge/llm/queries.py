@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailforge.llm import decontamination, embedding_dedup, html_text, line_dedup, minhash_dedup, mixing, quality, sharding, substring_dedup, url_filter
+from retailforge.llm import (
+    decontamination,
+    embedding_dedup,
+    html_text,
+    line_dedup,
+    minhash_dedup,
+    mixing,
+    quality,
+    sharding,
+    substring_dedup,
+    url_filter,
+)
 from retailforge.llm.graphs import checkpoint
 from retailforge.llm.url_filter import Rule
 
