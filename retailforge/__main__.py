@@ -2,6 +2,10 @@
 
 * ``refresh RAW_DIR ROOT`` rebuilds every silver and gold table under ROOT
   and prints the row count of each; ``--refresh-id`` finishes a stopped run.
+* ``update ROOT`` takes only raw files added since the last update into the
+  silver and gold tables under ROOT.
+* ``deliver ROOT PATH=TABLE ...`` appends CSV exports as ``ingest`` does and,
+  if every file loaded, rebuilds silver and gold.
 * ``run NAME RAW_DIR OUT`` runs one job or report of
   :mod:`retailforge.plans.entrypoints` and writes its rows to OUT as Parquet;
   with ``--root`` reports read the tables a refresh published there.
@@ -41,10 +45,17 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("out")
     run.add_argument("--root", default=None, help="read tables a refresh published under this lake root")
     run.add_argument("--as-of", default=None, help="date for customer ages, yyyy-mm-dd; today by default")
+    update = sub.add_parser("update", help="take new raw files into silver and gold")
+    update.add_argument("root")
+    update.add_argument("--as-of", default=None, help="date for customer ages, yyyy-mm-dd; today by default")
+    update.add_argument("--parallelism", type=int, default=4)
     ingest = sub.add_parser("ingest", help="append CSV exports to the raw zone")
-    ingest.add_argument("root")
-    ingest.add_argument("exports", nargs="+", help="PATH=TABLE, for example sales.csv=raw_sales")
-    ingest.add_argument("--parallelism", type=int, default=4)
+    deliver = sub.add_parser("deliver", help="append CSV exports and rebuild silver and gold if all loaded")
+    for command in (ingest, deliver):
+        command.add_argument("root")
+        command.add_argument("exports", nargs="+", help="PATH=TABLE, for example sales.csv=raw_sales")
+        command.add_argument("--parallelism", type=int, default=4)
+    deliver.add_argument("--as-of", default=None, help="date for customer ages, yyyy-mm-dd; today by default")
     sub.add_parser("list", help="names accepted by run")
     args = parser.parse_args(argv)
 
@@ -69,6 +80,20 @@ def main(argv: list[str] | None = None) -> None:
 
         manifest = dict(item.rsplit("=", 1) for item in args.exports)
         ingest_exports(spark, manifest, Lake(spark, args.root), parallelism=args.parallelism).show(truncate=False)
+    elif args.command == "update":
+        from retailforge.sources.lake import Lake
+        from retailforge.streaming.incremental import incremental_refresh
+
+        incremental_refresh(Lake(spark, args.root), args.as_of, args.parallelism).show(30, truncate=False)
+    elif args.command == "deliver":
+        from retailforge.plans.delivery import load_delivery
+        from retailforge.sources.lake import Lake
+
+        manifest = dict(item.rsplit("=", 1) for item in args.exports)
+        statuses = load_delivery(spark, manifest, Lake(spark, args.root), as_of=args.as_of, parallelism=args.parallelism)
+        statuses.show(truncate=False)
+        if not statuses.where("status <> 'loaded'").isEmpty():
+            raise SystemExit("some files failed: silver and gold stay as they were")
     else:
         job = runnable()[args.name]
         given = {"root": args.root, "as_of": args.as_of}

@@ -53,7 +53,7 @@ def foreign_key_audit(
 
     def parent_keys(cols: list[tuple[str, str]]) -> DataFrame:
         return _union(
-            tables[parent].select(F.lit(parent).alias("parent_table"),
+            tables[parent].select(F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table"),
                                   F.col(column).cast("string").alias("key_value"))
             .where(F.col("key_value").isNotNull())
             for parent, column in sorted({(p, c) for c, p in cols})
@@ -72,7 +72,7 @@ def foreign_key_audit(
             .groupBy("child_column", "parent_table", "key_value").agg(F.count(F.lit(1)).alias("n_rows"))
         )
         found.append(
-            counts.join(parent_keys(cols), ["parent_table", "key_value"], "left_anti")
+            counts.join(parent_keys(cols), ["child_column", "parent_table", "key_value"], "left_anti")
             .select(F.lit(child).alias("child_table"), "child_column", "key_value", "n_rows")
         )
     return _union(found)
@@ -114,16 +114,18 @@ def repeat_audit(tables: Mapping[str, tuple[DataFrame, str]], stamp: str = "load
     values. The four parts add up: ``n_rows = n_keys + exact_copies +
     reloaded_unchanged + changed_resends``.
 
-    Three grouping levels, each combined map side: whole rows, rows without
-    the stamp, keys. Every level spreads a hot key over its distinct values,
+    Of each row only the key, the stamp and a SHA-256 digest of the other
+    values are shuffled. Three grouping levels, each combined map side: whole
+    rows, rows without the stamp, keys. Every level spreads a hot key over its distinct values,
     so a key carrying a third of the rows is shuffled as a handful of
     partial counts.
     """
     found = []
     for name, (df, key) in tables.items():
-        content = [c for c in df.columns if c != stamp]
-        whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-        versions = whole.groupBy(*content).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("stamps"))
+        values = F.to_json(F.struct(*(c for c in df.columns if c not in (key, stamp))), {"ignoreNullFields": "false"})
+        rows = df.select(key, stamp, F.sha2(values, 256).alias("digest"))
+        whole = rows.groupBy(key, stamp, "digest").agg(F.count(F.lit(1)).alias("n"))
+        versions = whole.groupBy(key, "digest").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("stamps"))
         keys = versions.groupBy(key).agg(
             F.sum("n").alias("n"), F.sum("stamps").alias("stamps"), F.count(F.lit(1)).alias("contents"))
         found.append(keys.agg(

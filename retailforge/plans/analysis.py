@@ -152,3 +152,82 @@ def unreadable_values(spark: SparkSession, raw_dir: str) -> DataFrame:
         rows = read_raw(spark, raw_dir, table).select(F.explode(F.array(*bad)).alias("v")).select("v.*").where("raw_value is not null")
         found.append(rows.groupBy(F.lit(table).alias("table_name"), "column_name", "raw_value").agg(F.count("*").alias("n_rows")))
     return reduce(DataFrame.union, found)
+
+
+def bought_together(spark: SparkSession, raw_dir: str, root: str | None = None, top: int = 10) -> DataFrame:
+    """Per product, the ``top`` other products that most of its customers bought too.
+
+    ``lift`` compares the common customers with what two unrelated products
+    would share. Equal counts are ordered by product id. Each customer's
+    distinct products are paired once, so repeated sales cost nothing there.
+    """
+    path = f"{root or new_run_root(spark, 'bought-together')}/bought"
+    (read_raw(spark, raw_dir, "raw_sales").select("customer_id", "product_id")
+     .where("customer_id is not null and product_id is not null").distinct().write.parquet(path))
+    bought = spark.read.parquet(path)
+    customers = bought.agg(F.count_distinct("customer_id")).first()[0]
+    other = bought.select("customer_id", F.col("product_id").alias("other_product_id"))
+    pairs = (bought.join(other, "customer_id").where("product_id < other_product_id")
+             .groupBy("product_id", "other_product_id").agg(F.count("*").alias("n_customers")))
+    both_ways = pairs.select("n_customers", F.explode(F.array(
+        F.struct("product_id", "other_product_id"),
+        F.struct(F.col("other_product_id").alias("product_id"), F.col("product_id").alias("other_product_id")))).alias("p"),
+    ).select("p.*", "n_customers")
+    order = Window.partitionBy("product_id").orderBy(F.desc("n_customers"), "other_product_id")
+    best = both_ways.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top)
+    buyers = bought.groupBy("product_id").agg(F.count("*").cast("double").alias("buyers"))
+    other_buyers = buyers.select(F.col("product_id").alias("other_product_id"), F.col("buyers").alias("other_buyers"))
+    lift = F.col("n_customers") * F.lit(float(customers)) / (F.col("buyers") * F.col("other_buyers"))
+    return best.join(buyers, "product_id").join(other_buyers, "other_product_id").select(
+        "product_id", "position", "other_product_id", "n_customers", lift.alias("lift"))
+
+
+#: Days of a forecast, and of the recent sales that it starts from.
+FORECAST_DAYS = 28
+#: Units added to both sides of a seasonal ratio, so that few sales move it little.
+STEADYING_UNITS = 50
+#: Recent units that a store needs for them to weigh as much as its share of the past year.
+TELLING_UNITS = 200
+
+
+def _seasonal_ratios(units: dict[int, int]) -> list[float]:
+    """How each of the coming days compares with the days before them, in up to three past years.
+
+    ``units`` holds the chain's units by day, counted from the cutoff. Years
+    are 52 weeks long, so that weekdays match.
+    """
+    first = min(units, default=0)
+    years = [364 * k for k in (1, 2, 3) if first <= 1 - FORECAST_DAYS - 364 * k]
+    before = sum(units.get(day - year, 0) for year in years for day in range(1 - FORECAST_DAYS, 1)) / FORECAST_DAYS
+    same_day = [sum(units.get(day - year, 0) for year in years) for day in range(1, FORECAST_DAYS + 1)]
+    return [(max(n, 0) + STEADYING_UNITS) / (max(before, 0) + STEADYING_UNITS) for n in same_day]
+
+
+def demand_forecast(spark: SparkSession, raw_dir: str, cutoff: dt.date | str | None = None, root: str | None = None) -> DataFrame:
+    """Units that each store will sell on each of the 28 days after ``cutoff`` (today by default).
+
+    A store's usual day comes from its last 28 days and, the less it sells,
+    the more from its share of the chain's past year. That is scaled by how
+    the chain's sales moved on the same days of past years. Only sales up to
+    the cutoff are used; ``units_actual`` is what was sold in the end.
+    """
+    path = f"{root or new_run_root(spark, 'demand-forecast')}/daily"
+    (_sales_once(spark, raw_dir).where("store_id is not null and day is not null and quantity is not null")
+     .groupBy("store_id", "day").agg(F.sum("quantity").alias("units"))
+     .withColumn("ahead", F.datediff("day", _day(cutoff))).write.parquet(path))
+    daily = spark.read.parquet(path)
+    past = daily.where("ahead <= 0")
+    # One row per day of the calendar.
+    chain = {r["ahead"]: r["units"] for r in past.groupBy("ahead").agg(F.sum("units").alias("units")).collect()}
+    ratios = _seasonal_ratios(chain)
+    month, year = (sum(n for day, n in chain.items() if day > -days) for days in (FORECAST_DAYS, 364))
+    own, long_run = (F.sum(F.when(F.col("ahead") > -days, F.col("units")).otherwise(0)) for days in (FORECAST_DAYS, 364))
+    expected = F.greatest(long_run * F.lit(month / year), F.lit(0.0)) if month > 0 and year > 0 else own.cast("double")
+    weight = F.abs(expected) / (F.abs(expected) + TELLING_UNITS)
+    recent = (weight * own + (1 - weight) * expected) / FORECAST_DAYS
+    days = past.groupBy("store_id").agg(recent.alias("mean_units")).select(
+        "store_id", "mean_units", F.posexplode(F.array(*map(F.lit, ratios))).alias("at", "ratio"))
+    sold = daily.where(F.col("ahead").between(1, FORECAST_DAYS)).select("store_id", (F.col("ahead") - 1).alias("at"), "units")
+    return days.join(sold, ["store_id", "at"], "left").select(
+        "store_id", F.date_add(_day(cutoff), F.col("at") + 1).alias("sale_day"),
+        (F.col("mean_units") * F.col("ratio")).alias("units_forecast"), F.coalesce("units", F.lit(0)).cast("bigint").alias("units_actual"))

@@ -18,13 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from retailforge.plans import gold, silver
-from retailforge.sources.lake import Lake
-
-
-
-def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    """A raw table stored as ``<raw_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{raw_dir.rstrip('/')}/{name}.parquet")
+from retailforge.sources.lake import Lake, read_table as read_raw
 
 
 class Model:

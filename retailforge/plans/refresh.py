@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from retailforge.plans import gold, silver
 from retailforge.plans.model import read_raw
 from retailforge.sources.lake import Lake, path_exists, read_text, write_text
-from retailforge.sources.schemas import GOLD, GOLD_TABLES, SILVER, SILVER_TABLES
+from retailforge.sources.schemas import GOLD, GOLD_TABLES, SILVER, SILVER_TABLES, ZONES
 
 SEED_STEP = (SILVER, "trf_promotions", "seed")
 
@@ -49,8 +50,10 @@ class FullRefresh:
     """One resumable rebuild of silver and gold from a folder of raw tables."""
 
     def __init__(self, spark: SparkSession, raw_dir: str, lake: Lake,
-                 as_of: dt.date | str | None = None, refresh_id: str | None = None, parallelism: int = 4):
+                 as_of: dt.date | str | None = None, refresh_id: str | None = None, parallelism: int = 4,
+                 raw_format: str = "parquet", raw_options: Mapping[str, str] | None = None):
         self.spark = spark
+        self.raw_format, self.raw_options = raw_format, raw_options
         self.parallelism = max(1, parallelism)
         self.raw_dir = raw_dir
         self.lake = lake
@@ -79,14 +82,16 @@ class FullRefresh:
             raise RuntimeError(f"{zone}.{table} has not been built by refresh {self.refresh_id}")
         return path
 
+    def _read(self, zone: str, table: str) -> DataFrame:
+        return self.lake.read_version(self.version(zone, table), ZONES[zone][table])
+
     # steps -----------------------------------------------------------------
     def _build(self, zone: str, table: str, action: str) -> DataFrame:
         if action == "seed":
-            current = self.spark.read.parquet(self.version(SILVER, "trf_promotions"))
-            return silver.seed_default_promotion(current)
+            return silver.seed_default_promotion(self._read(SILVER, "trf_promotions"))
         if zone == SILVER:
             raw_name, job = silver.SILVER_JOBS[table]
-            raw = read_raw(self.spark, self.raw_dir, raw_name)
+            raw = read_raw(self.spark, self.raw_dir, raw_name, self.raw_format, self.raw_options)
             if table == "trf_customers":
                 return job(raw, self.as_of)
             if table == "trf_promotions":
@@ -95,7 +100,7 @@ class FullRefresh:
         if table == "dim_time":
             return gold.dim_time(self.spark)
         silver_name, job = gold.GOLD_JOBS[table]
-        return job(self.spark.read.parquet(self.version(SILVER, silver_name)))
+        return job(self._read(SILVER, silver_name))
 
     def run_step(self, zone: str, table: str, action: str = "build") -> str:
         done = self.recorded(zone, table, action)
@@ -127,7 +132,7 @@ class FullRefresh:
     def row_counts(self) -> DataFrame:
         """Row count of each table this refresh wrote, read back from storage."""
         counts = [
-            self.spark.read.parquet(self.version(zone, table))
+            self._read(zone, table)
             .agg(F.count(F.lit(1)).alias("n_rows"))
             .select(F.lit(zone).alias("zone"), F.lit(table).alias("table_name"), "n_rows")
             for zone, table, action in refresh_steps() if action == "build"

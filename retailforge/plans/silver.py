@@ -115,7 +115,10 @@ def clean_products(raw: DataFrame, languages=PRODUCT_LANGUAGES) -> DataFrame:
 
 
 def default_promotion(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([DEFAULT_PROMOTION], SILVER_TABLES["trf_promotions"].schema)
+    # Literals over a range of one row: Spark knows its size, so joins with it are broadcast.
+    values = [F.lit(str(value)).cast(field.dataType).alias(field.name) if (value := DEFAULT_PROMOTION[field.name]) is not None
+              else F.lit(None).cast(field.dataType).alias(field.name) for field in SILVER_TABLES["trf_promotions"].schema.fields]
+    return spark.range(1).select(*values)
 
 
 def seed_default_promotion(promotions: DataFrame) -> DataFrame:

@@ -58,3 +58,40 @@ def test_dimension_history(spark, raw_dir, scratch):
 def test_unreadable_values(spark, raw_dir):
     got = {tuple(r) for r in analysis.unreadable_values(spark, raw_dir).collect()}
     assert got == {("raw_sales", "sale_date", "soon", 1), ("raw_sales", "total_price", "n/a", 1), ("raw_inventory", "store_id", "few", 1)}
+
+
+def test_bought_together_equals_brute_force(spark, sf0001):
+    rows = {tuple(r) for r in spark.read.parquet(f"{sf0001}/raw_sales.parquet").select("customer_id", "product_id").collect()}
+    buyers: dict[str, set[str]] = {}
+    for customer, product in rows:
+        if customer is not None and product is not None:
+            buyers.setdefault(product, set()).add(customer)
+    everyone = len(set().union(*buyers.values()))
+    want = set()
+    for product, own in buyers.items():
+        common = sorted((-len(own & theirs), other) for other, theirs in buyers.items() if other != product and own & theirs)
+        want |= {(product, at, other, -n, round(-n * everyone / (len(own) * len(buyers[other])), 9))
+                 for at, (n, other) in enumerate(common[:10], start=1)}
+    got = [tuple(r) for r in analysis.bought_together(spark, sf0001).collect()]
+    assert len(got) == len(want)
+    assert {(*r[:4], round(r[4], 9)) for r in got} == want
+
+
+@pytest.mark.parametrize("cutoff", ["2022-12-03", "2024-07-01", "2024-12-03"])
+def test_forecast_beats_the_mean_of_the_last_days(spark, sf001, cutoff):
+    day = dt.date.fromisoformat(cutoff)
+    sold: dict[tuple[str, dt.date], int] = {}
+    for r in analysis._sales_once(spark, sf001).select("store_id", "day", "quantity").na.drop().collect():
+        sold[r["store_id"], r["day"]] = sold.get((r["store_id"], r["day"]), 0) + r["quantity"]
+    got = analysis.demand_forecast(spark, sf001, cutoff).collect()
+    stores = {store for store, when in sold if when <= day}
+    assert {(r["store_id"], r["sale_day"]) for r in got} == {(s, day + dt.timedelta(n)) for s in stores for n in range(1, 29)}
+    assert len(got) == 28 * len(stores)
+    assert all(r["units_actual"] == sold.get((r["store_id"], r["sale_day"]), 0) for r in got)
+    usual = {s: sum(sold.get((s, day - dt.timedelta(n)), 0) for n in range(28)) / 28 for s in stores}
+    assert (sum((r["units_forecast"] - r["units_actual"]) ** 2 for r in got)
+            < sum((usual[r["store_id"]] - r["units_actual"]) ** 2 for r in got))
+
+
+def test_forecast_without_sales(spark, raw_dir):
+    assert analysis.demand_forecast(spark, raw_dir, "2020-01-01").collect() == []
