@@ -55,10 +55,12 @@ def keep_latest_per_key(df: DataFrame, key: str | Sequence[str], stamp: str = "l
 def add_row_if_absent(df: DataFrame, row: DataFrame, key: str) -> DataFrame:
     """Append ``row`` (same columns as ``df``) unless its key is already present.
 
-    Applying it twice adds nothing the second time. Only existing keys equal
-    to one of ``row``'s keys take part in the anti join (a semi join prunes
-    the rest first), so the check stays small however large ``df`` is.
+    Applying it twice adds nothing the second time. ``df`` is read once and
+    shuffled by its key, so it should hold few rows of each, as a table of
+    latest rows does.
     """
-    existing = df.select(key).join(row.select(key), key, "left_semi")
-    missing = row.join(existing, key, "left_anti")
-    return df.unionByName(missing.select(*df.columns))
+    added = "__added"
+    both = df.withColumn(added, F.lit(0)).unionByName(row.withColumn(added, F.lit(1)))
+    # All rows of df tie for the first rank of their key; an added one has it only if there are none.
+    rank = F.rank().over(Window.partitionBy(key).orderBy(added))
+    return both.withColumn("__rank", rank).where("__rank = 1").drop(added, "__rank")

@@ -115,10 +115,9 @@ def clean_products(raw: DataFrame, languages=PRODUCT_LANGUAGES) -> DataFrame:
 
 
 def default_promotion(spark: SparkSession) -> DataFrame:
-    # Literals over a range of one row: Spark knows its size, so joins with it are broadcast.
-    values = [F.lit(str(value)).cast(field.dataType).alias(field.name) if (value := DEFAULT_PROMOTION[field.name]) is not None
-              else F.lit(None).cast(field.dataType).alias(field.name) for field in SILVER_TABLES["trf_promotions"].schema.fields]
-    return spark.range(1).select(*values)
+    # As text first, so that no time zone moves the load time.
+    return spark.range(1).select(*(F.lit(str(DEFAULT_PROMOTION[f.name])).cast(f.dataType).alias(f.name)
+                                   for f in SILVER_TABLES["trf_promotions"].schema.fields))
 
 
 def seed_default_promotion(promotions: DataFrame) -> DataFrame:
