@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from retailforge.plans.refresh import FullRefresh, refresh_steps
+import pytest
+
+from compare import same_rows
+from retailforge.plans.refresh import SEED_STEP, FullRefresh, refresh_steps
 from retailforge.sources.ingest import ingest_exports
 from retailforge.sources.lake import Lake
 from retailforge.sources.schemas import SILVER_TABLES
@@ -49,18 +52,32 @@ def test_csv_ingest_keeps_text_and_reports_failures(spark, scratch, tmp_path):
     assert spark.read.parquet(lake.raw_path("raw_stores")).count() == 4
 
 
-def test_refresh_resumes_after_a_stop(spark, odd, scratch):
+@pytest.fixture(scope="module")
+def uninterrupted(spark, odd) -> FullRefresh:
+    from retailforge.sources.lake import new_run_root
+
+    refresh = FullRefresh(spark, odd, Lake(spark, new_run_root(spark, "retailforge-test-uninterrupted")), "2024-06-30")
+    refresh.run()
+    return refresh
+
+
+# In silver, before the default promotion is added, and in gold.
+@pytest.mark.parametrize("stop_at", [5, refresh_steps().index(SEED_STEP), 16])
+def test_refresh_resumes_after_a_stop(spark, odd, scratch, uninterrupted, stop_at):
     lake = Lake(spark, scratch)
     steps = refresh_steps()
-    stopped = FullRefresh(spark, odd, lake, refresh_id="r")
-    for step in steps[:5]:
+    stopped = FullRefresh(spark, odd, lake, "2024-06-30", refresh_id="r")
+    for step in steps[:stop_at]:
         stopped.run_step(*step)
-    written = {s: stopped.recorded(*s) for s in steps[:5]}
-    finished = {tuple(r) for r in FullRefresh(spark, odd, lake, refresh_id="r").run().collect()}
-    fresh = {tuple(r) for r in FullRefresh(spark, odd, Lake(spark, scratch + "-fresh")).run().collect()}
-    assert finished == fresh
+    written = {s: stopped.recorded(*s) for s in steps[:stop_at]}
+    finished = FullRefresh(spark, odd, lake, "2024-06-30", refresh_id="r")
+    finished.run()
+    for zone, table, _ in steps:
+        ok, message = same_rows([tuple(r) for r in lake.read(zone, table).collect()],
+                                [tuple(r) for r in uninterrupted.lake.read(zone, table).collect()])
+        assert ok, f"{table}: {message}"
     # Steps finished before the stop were not redone.
-    assert all(FullRefresh(spark, odd, lake, refresh_id="r").recorded(*s) == p for s, p in written.items())
+    assert all(finished.recorded(*s) == p for s, p in written.items())
 
 
 def test_zone_setup_creates_declared_tables(spark, sf0001, scratch):
@@ -90,7 +107,6 @@ def test_csv_exports_to_reports(spark, odd, scratch):
     Ingestion stamps every row with one new load time, so only reports that
     do not depend on load times are compared.
     """
-    from compare import same_rows
     from retailforge.plans import entrypoints as E
     from retailforge.sources.schemas import RAW_TABLES
 
