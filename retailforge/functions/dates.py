@@ -71,12 +71,17 @@ def age_years(birth: Column | str, as_of: dt.date | str | Column | None = None)
     return (F.year(ref) - F.year(_col(birth))).cast("int")
 
 
-def age_band(age: Column | str, bounds=AGE_BOUNDS, labels=AGE_LABELS) -> Column:
-    """``Young`` below 30, ``Adult`` below 60, otherwise ``Senior`` (NULL included)."""
+def age_band(age: Column | str, bounds=AGE_BOUNDS, labels=AGE_LABELS, null_label: str | None = None) -> Column:
+    """``Young`` below 30, ``Adult`` below 60, otherwise ``Senior``.
+
+    A NULL age gives ``null_label``, or the last label if there is none.
+    """
     age = _col(age)
     out = F.when(age < bounds[0], F.lit(labels[0]))
     for bound, label in zip(bounds[1:], labels[1:-1]):
         out = out.when(age < bound, F.lit(label))
+    if null_label is not None:
+        out = out.when(age.isNull(), F.lit(null_label))
     return out.otherwise(F.lit(labels[-1]))
 
 

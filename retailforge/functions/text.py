@@ -48,16 +48,19 @@ def phone_customer(c: Column | str, code: str = COUNTRY_CODE) -> Column:
     )
 
 
-def phone_employee(c: Column | str, code: str = COUNTRY_CODE) -> Column:
+def phone_employee(c: Column | str, code: str = COUNTRY_CODE, strip_bare_prefix: bool = False) -> Column:
     """Employee phone with the employee rule, faults included.
 
     NULL gives ``+34 000 000 000``. Otherwise ``+34`` is prefixed unless the
     text starts with it, everything but digits and ``+`` is removed, and the
     first 12 characters are printed in groups of 3. A bare ``34600111222``
     therefore keeps its own ``34`` and loses its last two digits:
-    ``+34 346 001 112``.
+    ``+34 346 001 112``. With ``strip_bare_prefix``, a country code written
+    without its ``+`` before nine digits is read as one: ``+34 600 111 222``.
     """
     c = _col(c)
+    if strip_bare_prefix:
+        c = F.regexp_replace(c, rf"^[^+0-9]*{code}(?=([^0-9]*[0-9]){{9}}[^0-9]*\z)", "")
     prefixed = F.when(c.startswith(f"+{code}"), c).otherwise(F.concat(F.lit(f"+{code}"), c))
     kept = F.regexp_replace(prefixed, r"[^+0-9]", "")
     printed = F.concat(

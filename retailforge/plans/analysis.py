@@ -83,7 +83,7 @@ def customer_value(spark: SparkSession, raw_dir: str, as_of: dt.date | str | Non
     people = clean_customers(read_raw(spark, raw_dir, "raw_customers"), as_of)
     latest = people.groupBy("customer_id").agg(F.min_by("age", F.struct(
         -F.unix_micros(F.col("load_timestamp").cast("timestamp")), F.col("birth_date").isNull(), "birth_date")).alias("age"))
-    group = F.when(F.col("age").isNull(), "Unknown").otherwise(R.age_band("age"))
+    group = R.age_band("age", null_label="Unknown")
     return scored.join(latest, "customer_id", "left").select(
         "customer_id", "recency_days", "n_sales", "revenue", "recency_score", "frequency_score", "revenue_score", group.alias("age_group"))
 

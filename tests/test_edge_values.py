@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from retailforge.functions import dates, numbers
+from retailforge.functions import dates, numbers, text
 from retailforge.plans.gold import dim_employees
 from retailforge.plans.reports import monthly_sales_by_store
 from retailforge.plans.silver import clean_customers
@@ -64,3 +64,12 @@ def test_quotes_and_headers_of_exports(spark, scratch, tmp_path):
     assert status == ["loaded", "failed"]
     row = spark.read.parquet(lake.raw_path("raw_payment_methods")).select("method_name", F.col("load_timestamp").cast("string")).collect()
     assert [tuple(r) for r in row] == [('Tarjeta "Oro"; plus', "2024-01-04 00:00:00")]
+
+
+def test_rule_options(spark):
+    # Made-up phone numbers.
+    rows = spark.createDataFrame([("34600111222", None), ("34 600 11 12 22", 20), ("+34600111222", 59), ("346001112", 60), (None, 61)],
+                                 "phone string, age int")
+    got = rows.select(text.phone_employee("phone", strip_bare_prefix=True), dates.age_band("age", null_label="Unknown")).collect()
+    assert [r[0] for r in got] == ["+34 600 111 222"] * 3 + ["+34 346 001 112", "+34 000 000 000"]
+    assert [r[1] for r in got] == ["Unknown", "Young", "Adult", "Senior", "Senior"]
