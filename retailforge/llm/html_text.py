@@ -35,19 +35,47 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 LEFT_OUT = frozenset("head nav header footer aside form menu dialog button fieldset object canvas audio video".split())
 #: Words in an element's class, id or role that mark it as not part of the article.
 LEFT_OUT_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
-    "contentinfo cookie cookies consent disqus footer form gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination pager popup promo promoted promotion related replies reply respond search share "
-    "sharing sidebar signup skyscraper social sponsor sponsored subscribe toolbar widget".split())
+    "ad ads advert adverts advertisement advertising alert alerts banner breadcrumb breadcrumbs comment comments "
+    "complementary contentinfo cookie cookies consent disqus footer form gdpr header masthead menu modal nav navbar "
+    "navigation newsletter notice notices notification notifications pagination pager popup promo promoted promotion "
+    "related replies reply respond search share sharing sidebar signup skyscraper social sponsor sponsored subscribe "
+    "toolbar widget".split())
+#: Such words written together with others, as in "commentlist", "topnav" or "adbox".
+_GLUED_NAME = re.compile(
+    r"(?:top|side|main|site|sub|bottom|foot)(?:nav|menu)|(?:top|side|bottom|foot|cookie)bar"
+    r"|(?:ads?|adverts?|comments?|cookies?|footer|newsletter|notice|promo|sidebar|sponsor)"
+    r"(?:area|banner|block|body|box|bygoogle|container|form|list|section|sense|slot|unit|wrap|wrapper)")
+#: Words that make a name tell of the page's layout, as in "with-sidebar".
+LAYOUT_WORDS = frozenset("has no with without".split())
 #: Elements that hold the article whatever their names say.
 TRUSTED = frozenset(("html", "body", "main", "article"))
+#: Headings are often named after their own words.
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: Names of an article element that holds what a reader wrote.
+READER_POSTS = frozenset(("comment", "comment-body", "reply"))
 #: An opening tag that ends an element of the second kind left open before it.
 ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table html body article section main div".split())
+#: Elements of prose. Beside the best element they stay if they are long, or a paragraph of whole sentences without links.
+PROSE = frozenset("p pre blockquote ul ol dl table figure".split())
+_SENTENCE_END = re.compile(r"""[.!?…]["'”’»)]*\Z""")
 LEVELS = 5
 
 
+def _left_out_by_name(element: str, attributes: str) -> bool:
+    """Whether its class, id or role marks an element as not part of the article."""
+    names = [name for found in _NAMES.findall(attributes) for name in "".join(found).split()]
+    if element in TRUSTED:
+        return element == "article" and any(name.lower() in READER_POSTS for name in names)
+    for name in names:
+        words = [word.lower() for word in _NAME_WORDS.findall(name)]
+        if LAYOUT_WORDS.isdisjoint(words) and any(
+                word in LEFT_OUT_NAMES or _GLUED_NAME.fullmatch(word) for word in (*words, "".join(words))):
+            return True
+    return False
+
+
 class _Page:
     """Elements in page order, each with its parent, and the blocks of text they hold."""
 
@@ -107,10 +135,7 @@ class _Page:
         if name in ENDS_OPEN:
             self._close(ENDS_OPEN[name], SCOPES)
         parent = self._open[-1]
-        out = self.out[parent] or name in LEFT_OUT
-        if not out and rest and name not in TRUSTED:
-            out = any(word.lower() in LEFT_OUT_NAMES for value in _NAMES.findall(rest)
-                      for word in _NAME_WORDS.findall("".join(value)))
+        out = self.out[parent] or name in LEFT_OUT or bool(rest) and name not in HEADINGS and _left_out_by_name(name, rest)
         self._open.append(len(self.tags))
         self.tags.append(name)
         self.parents.append(parent)
@@ -147,10 +172,12 @@ def main_text(html: str | None) -> str:
     kept = [False] * count
     kept[best] = True
     if page.tags[best] not in TRUSTED:
+        sentences = {element for element, text, links in page.blocks if not links and _SENTENCE_END.search(text)}
         for e in range(1, count):
             if page.parents[e] == page.parents[best] and length[e]:
-                prose = length[e] > 80 and linked[e] < length[e] / 4
-                kept[e] = kept[e] or scores[e] >= scores[best] / 5 or prose and page.tags[e] == "p" or re.fullmatch("h[1-6]", page.tags[e]) is not None
+                long = page.tags[e] in PROSE and length[e] > 80 and linked[e] < length[e] / 4
+                short = page.tags[e] == "p" and e in sentences
+                kept[e] = kept[e] or scores[e] >= scores[best] / 5 or long or short or page.tags[e] in HEADINGS
     for e in range(1, count):
         kept[e] = kept[e] or kept[page.parents[e]]
     return " ".join(text for element, text, _ in page.blocks if kept[element])

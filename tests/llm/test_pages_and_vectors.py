@@ -18,6 +18,10 @@ PROSE = "A sentence of some length, with commas, that belongs to the article its
     (f'<div class="site-sidebar"><p>{PROSE}</p></div><div id=main><h2>T</h2><p>{PROSE}</p><p>a<br>b <i>c</i>d</p></div>', f"T {PROSE} a b cd"),
     (f'<main><p>{PROSE}</p><form><p>Name</p></form><div class="comments"><p>{PROSE}, reader</p></div></main>', PROSE),
     (f"<body><script>var a = '<p>no</p>';</script><style>p{{}}</style><!-- <p>no</p> --><p>{PROSE}</p", f"{PROSE}</p"),
+    (f'<div class=topnav><p>{PROSE}</p></div><div class="page with-sidebar"><div class=post><p>{PROSE}</p><div class=adbox>Buy</div>'
+     f'<h2 id="share-and-comment">Share</h2><p>{PROSE}</p></div><ol class=commentlist><li>{PROSE}, reader</ol></div>', f"{PROSE} Share {PROSE}"),
+    (f'<main><article><p>{PROSE}</p></article><article class="comment odd"><p>{PROSE}, reader, twice, as long</p></article></main>', PROSE),
+    (f"<div><p>Before.</p><div><p>{PROSE}</p><p>{PROSE}</p></div><p>After.</p><p>Imprint</p></div>", f"Before. {PROSE} {PROSE} After."),
     ("<nav><a href=/>only</a> a menu</nav>", ""), ("plain \n text", "plain text"), ("", ""), (None, ""),
 ])
 def test_main_text(html, want):
