@@ -36,6 +36,7 @@ class LineRuns:
         self.spark, self.buckets, self.fan_in = spark, buckets, fan_in
         self.root = new_run_root(spark, "line-runs")
         self.levels: list[list[str]] = [[]]
+        self.written: list[str] = []
 
     @property
     def runs(self) -> list[str]:
@@ -45,6 +46,7 @@ class LineRuns:
         name = f"line_run_{uuid4().hex}"
         (df.repartition(self.buckets, "h1", "h2").write.format("parquet").option("path", f"{self.root}/{name}")
          .bucketBy(self.buckets, "h1", "h2").sortBy("h1", "h2").saveAsTable(name))
+        self.written.append(name)
         return name
 
     def add(self, batch: DataFrame) -> None:
@@ -63,6 +65,12 @@ class LineRuns:
         """Every line hash with the smallest document that holds it."""
         return self.spark.read.schema("h1 bigint, h2 bigint, owner bigint").parquet(*(f"{self.root}/{name}" for name in self.runs))
 
+    def unlist(self) -> None:
+        """Take the runs out of the session's catalog when no batch will follow; their files stay."""
+        for name in self.written:
+            self.spark.sql(f"DROP TABLE {name}")
+        self.written = []
+
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                         min_chars: int = 10, batches: int = 4) -> DataFrame:
@@ -89,6 +97,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     for low, high in zip([None, *cuts], [*cuts, None], strict=True):
         part = lines if low is None else lines.where(F.col("id") > low)
         runs.add((part if high is None else part.where(F.col("id") <= high)).select("h1", "h2", "id"))
+    runs.unlist()
     dropped = (lines.join(runs.owners(), ["h1", "h2"]).where("owner < id")
                .groupBy("id").agg(F.array_sort(F.collect_set(F.col("at") + 1)).alias("dropped")))
     joined = texts.join(dropped, "id", "left")
