@@ -67,19 +67,21 @@ def _scores(df: DataFrame, values: dict[str, Column], groups: int = 5) -> DataFr
     return df
 
 
-def customer_value(spark: SparkSession, raw_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+def customer_value(spark: SparkSession, raw_dir: str, as_of: dt.date | str | None = None, root: str | None = None) -> DataFrame:
     """How recently, how often and for how much each customer bought, scored from 1 to 5.
 
     Sales after ``as_of`` (today by default) and those without a readable day
     or a customer are left out. Customers that the customer table lacks, or
-    whose age it does not tell, are in age group "Unknown".
+    whose age it does not tell, are in age group "Unknown". Sales are read
+    once, and the scores come from one written row per customer.
     """
-    day = _day(as_of)
-    buyers = (_sales_once(spark, raw_dir).where((F.col("day") <= day) & F.col("customer_id").isNotNull())
-              .groupBy("customer_id").agg(
-                  F.datediff(day, F.max("day")).alias("recency_days"), F.count("*").alias("n_sales"),
-                  F.coalesce(F.sum("total_price"), F.lit(0)).cast("decimal(20,2)").alias("revenue")))
-    scored = _scores(buyers, {"recency_score": -F.col("recency_days"), "frequency_score": F.col("n_sales"), "revenue_score": F.col("revenue")})
+    day, path = _day(as_of), f"{root or new_run_root(spark, 'customer-value')}/buyers"
+    (_sales_once(spark, raw_dir).where((F.col("day") <= day) & F.col("customer_id").isNotNull())
+     .groupBy("customer_id").agg(
+         F.datediff(day, F.max("day")).alias("recency_days"), F.count("*").alias("n_sales"),
+         F.coalesce(F.sum("total_price"), F.lit(0)).cast("decimal(20,2)").alias("revenue"))
+     .write.parquet(path))
+    scored = _scores(spark.read.parquet(path), {"recency_score": -F.col("recency_days"), "frequency_score": F.col("n_sales"), "revenue_score": F.col("revenue")})
     people = clean_customers(read_raw(spark, raw_dir, "raw_customers"), as_of)
     latest = people.groupBy("customer_id").agg(F.min_by("age", F.struct(
         -F.unix_micros(F.col("load_timestamp").cast("timestamp")), F.col("birth_date").isNull(), "birth_date")).alias("age"))

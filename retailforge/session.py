@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 
@@ -32,3 +36,10 @@ def build_session(app_name: str = "retailforge", master: str | None = None,
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def send_library(spark: SparkSession) -> None:
+    """Send this package to the executors, where it is not installed on them."""
+    package = Path(__file__).resolve().parent
+    archive = shutil.make_archive(f"{SparkFiles.getRootDirectory()}/code/retailforge", "zip", package.parent, package.name)
+    spark.sparkContext.addPyFile(archive)
