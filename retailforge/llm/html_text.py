@@ -3,15 +3,19 @@
 Every paragraph passes points for its length and its commas to the elements
 around it, less with each level; an element's points are discounted by the
 share of its text that lies in links. The best element is kept, with those
-beside it that read like more of the same text. Elements that are named or
-classed as menus, headers, footers, sidebars, notices, adverts, forms or
-comments take no part.
+beside it that read like more of the same text. Menus, headers, footers,
+sidebars, adverts, forms and comments take no part. A class, id or role that
+says so counts only where it does not hold most of the page's text, and one
+that can also mean layout, such as "widget", only where little else than links
+or labels is inside.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -35,11 +39,13 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 LEFT_OUT = frozenset("head nav header footer aside form menu dialog button fieldset object canvas audio video".split())
 #: Words in an element's class, id or role that mark it as not part of the article.
 LEFT_OUT_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising alert alerts banner breadcrumb breadcrumbs comment comments "
-    "complementary contentinfo cookie cookies consent disqus footer form gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice notices notification notifications pagination pager popup promo promoted promotion "
-    "related replies reply respond search share sharing sidebar signup skyscraper social sponsor sponsored subscribe "
-    "toolbar widget".split())
+    "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments complementary contentinfo "
+    "cookie cookies consent disqus footer gdpr masthead menu modal nav navbar navigation newsletter pagination pager "
+    "popup sidebar signup skyscraper sponsor sponsored subscribe toolbar".split())
+#: Such words that page builders and themes also give to parts of the article.
+DOUBTFUL_NAMES = frozenset(
+    "alert alerts banner form header notice notices notification notifications promo promoted promotion related replies "
+    "reply respond search share sharing social widget".split())
 #: Such words written together with others, as in "commentlist", "topnav" or "adbox".
 _GLUED_NAME = re.compile(
     r"(?:top|side|main|site|sub|bottom|foot)(?:nav|menu)|(?:top|side|bottom|foot|cookie)bar"
@@ -63,24 +69,31 @@ _SENTENCE_END = re.compile(r"""[.!?…]["'”’»)]*\Z""")
 LEVELS = 5
 
 
-def _left_out_by_name(element: str, attributes: str) -> bool:
-    """Whether its class, id or role marks an element as not part of the article."""
+@lru_cache(maxsize=100_000)
+def _telling_words(name: str) -> frozenset[str]:
+    """The words of a class, id or role that may mark an element as not part of the article."""
+    words = [word.lower() for word in _NAME_WORDS.findall(name)]
+    if not LAYOUT_WORDS.isdisjoint(words):
+        return frozenset()
+    return frozenset(word for word in (*words, "".join(words))
+                     if word in LEFT_OUT_NAMES or word in DOUBTFUL_NAMES or _GLUED_NAME.fullmatch(word))
+
+
+def _telling_names(element: str, attributes: str) -> frozenset[str]:
+    """Those of its class, id and role that may mark an element as not part of the article."""
+    if element in HEADINGS:
+        return frozenset()
     names = [name for found in _NAMES.findall(attributes) for name in "".join(found).split()]
     if element in TRUSTED:
-        return element == "article" and any(name.lower() in READER_POSTS for name in names)
-    for name in names:
-        words = [word.lower() for word in _NAME_WORDS.findall(name)]
-        if LAYOUT_WORDS.isdisjoint(words) and any(
-                word in LEFT_OUT_NAMES or _GLUED_NAME.fullmatch(word) for word in (*words, "".join(words))):
-            return True
-    return False
+        return frozenset(name for name in names if element == "article" and name.lower() in READER_POSTS)
+    return frozenset(name for name in names if _telling_words(name))
 
 
 class _Page:
     """Elements in page order, each with its parent, and the blocks of text they hold."""
 
     def __init__(self, html: str):
-        self.tags, self.parents, self.out = ["#page"], [-1], [False]
+        self.tags, self.parents, self.out, self.names = ["#page"], [-1], [False], [frozenset()]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self._open, self._text, self._links, self._in_link = [0], [], [], 0
         at = 0
@@ -91,6 +104,7 @@ class _Page:
                 self._tag(found[3].lower(), bool(found[2]), found[4])
         self._add(html[at:])
         self._end_block()
+        self.doubtful = [False] * len(self.tags)
 
     def _add(self, text: str) -> None:
         if text:
@@ -135,16 +149,64 @@ class _Page:
         if name in ENDS_OPEN:
             self._close(ENDS_OPEN[name], SCOPES)
         parent = self._open[-1]
-        out = self.out[parent] or name in LEFT_OUT or bool(rest) and name not in HEADINGS and _left_out_by_name(name, rest)
         self._open.append(len(self.tags))
         self.tags.append(name)
         self.parents.append(parent)
-        self.out.append(out)
+        self.out.append(self.out[parent] or name in LEFT_OUT)
+        self.names.append(_telling_names(name, rest) if rest else frozenset())
+
+
+def _by_readers(name: str) -> bool:
+    return any(word.startswith(("comment", "disqus", "repl")) for word in _telling_words(name))
+
+
+def _leave_out_by_name(page: _Page) -> None:
+    """Drop the blocks of elements whose names mark them as not part of the article."""
+    if not any(page.names):
+        return
+    around = [frozenset()]  # the names of each element and of those around it
+    titled: set[str] = set()
+    article = [False]
+    for e in range(1, len(page.tags)):
+        around.append(around[page.parents[e]] | page.names[e])
+        begins = not page.out[e] and (page.tags[e] == "main" or page.tags[e] == "article" and not page.names[e])
+        article.append(begins or article[page.parents[e]])
+        if begins or page.tags[e] == "h1" and not page.out[e]:
+            titled |= around[e]
+    total, held, marked = 0, Counter(), any(article)
+    for element, text, links in page.blocks:
+        if article[element] == marked and not any(_by_readers(name) and name not in titled for name in around[element]):  # readers may write more than the author
+            total += len(text) - links
+            held.update(dict.fromkeys(around[element], len(text) - links))
+    layout = {name for name, size in held.items() if 3 * size > 2 * total}
+    count = len(page.tags)
+    doubtful, out = [False] * count, [False] * count
+    for e in range(1, count):
+        names = page.names[e]
+        words = frozenset().union(*map(_telling_words, names)).difference(*map(_telling_words, names & layout))
+        doubtful[e] = bool(words)
+        out[e] = out[page.parents[e]] or not words <= DOUBTFUL_NAMES or page.tags[e] == "article" and bool(words)
+    length, linked, prose = [0] * count, [0] * count, [False] * count
+    for element, text, links in page.blocks:
+        if not out[element]:
+            length[element] += len(text)
+            linked[element] += links
+            prose[element] |= (page.tags[element] in HEADINGS or page.tags[element] in ("p", "pre", "blockquote", "td")
+                               or len(text) > 80 or bool(_SENTENCE_END.search(text)))
+    for e in range(count - 1, 0, -1):  # an element comes after its parent
+        length[page.parents[e]] += length[e]
+        linked[page.parents[e]] += linked[e]
+        prose[page.parents[e]] |= prose[e]
+    for e in range(1, count):
+        out[e] = out[e] or out[page.parents[e]] or doubtful[e] and not (prose[e] and 3 * linked[e] < length[e])
+        page.doubtful[e] = doubtful[e] or page.doubtful[page.parents[e]]
+    page.blocks = [block for block in page.blocks if not out[block[0]]]
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks of text in page order, joined by single spaces; empty if there is none."""
     page = _Page(html or "")
+    _leave_out_by_name(page)
     if not page.blocks:
         return ""
     count = len(page.tags)
@@ -152,7 +214,7 @@ def main_text(html: str | None) -> str:
     for element, text, links in page.blocks:
         length[element] += len(text)
         linked[element] += links
-        passed = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(1, links / len(text)))
+        passed = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(1, links / len(text))) / (1 + page.doubtful[element])
         holder = page.parents[element] if page.tags[element] in ("p", "pre", "blockquote", "li") and element else element
         for level in range(LEVELS):
             if holder < 0:

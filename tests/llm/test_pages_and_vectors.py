@@ -28,6 +28,20 @@ def test_main_text(html, want):
     assert main_text(html) == want
 
 
+def test_names_do_not_hide_the_article():
+    widget = '<div class="elementor-widget elementor-widget-{}"><div class="elementor-widget-container">{}</div></div>'
+    built = "".join(widget.format(kind, text) for kind, text in (
+        ("heading", "<h2>T</h2>"), ("text-editor", f"<p>{PROSE}</p>"), ("icon-list", "<ul><li>a<li>b</ul>"), ("text-editor", f"<p>{PROSE}</p>"),
+        ("share-buttons", "<a href=/s>Share</a>")))
+    assert main_text(f"<article>{built}</article>") == f"T {PROSE} a b {PROSE}"
+    some = f'<p>{PROSE}</p><div class="notice"><p>Mind the gap.</p></div><p>{PROSE}</p><div class=related><h3>More</h3><a href=/m>More</a></div>'
+    assert main_text(f"<article>{some}</article>") == f"{PROSE} Mind the gap. {PROSE}"
+    page = f'<div class="menu">Home</div><div class=post><h1>T</h1><p>{PROSE}</p></div><div class=comments><p>{PROSE}, {PROSE}, {PROSE}</p></div>'
+    for name in ("header-fixed", "sidebar-right", "comments-open"):
+        assert main_text(f'<body><div class="{name}">{page}</div></body>') == f"T {PROSE}"
+    assert main_text(f"<div class=ad><p>{PROSE}</p></div><article><p>Short.</p></article>") == "Short."
+
+
 def test_page_rows_are_kept(spark):
     pages = spark.createDataFrame([(1, None, "<p>a</p>", "x"), (1, None, "<p>a</p>", "x"), (None, "u", None, "y")], "page_id long, url string, html string, text string")
     got = sorted(map(tuple, extract_main_text(pages).collect()), key=str)
