@@ -2,12 +2,12 @@
 
 Every paragraph passes points for its length and its commas to the elements
 around it, less with each level; an element's points are discounted by the
-share of its text that lies in links. The best element is kept, with those
-beside it that read like more of the same text. Menus, headers, footers,
-sidebars, adverts, forms and comments take no part. A class, id or role that
-says so counts only where it does not hold most of the page's text, and one
-that can also mean layout, such as "widget", only where little else than links
-or labels is inside.
+share of its text that lies in links. The best element is kept, with the
+sections beside it, or beside an element around it, that read like more text.
+Menus, headers, footers, sidebars, adverts, forms and comments take no part. A
+class, id or role that says so counts only where it does not hold most of the
+page's text, and one that can also mean layout, such as "widget", only where
+little else than links or labels is inside.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ READER_POSTS = frozenset(("comment", "comment-body", "reply"))
 ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table html body article section main div".split())
-#: Elements of prose. Beside the best element they stay if they are long, or a paragraph of whole sentences without links.
+#: Elements of prose. Outside the best element they stay if they are long, or a paragraph of whole sentences without links.
 PROSE = frozenset("p pre blockquote ul ol dl table figure".split())
 _SENTENCE_END = re.compile(r"""[.!?…]["'”’»)]*\Z""")
 LEVELS = 5
@@ -203,6 +203,40 @@ def _leave_out_by_name(page: _Page) -> None:
     page.blocks = [block for block in page.blocks if not out[block[0]]]
 
 
+def _keep_around(page: _Page, best: int, kept: list[bool], scores: list[float], length: list[int], linked: list[int]) -> None:
+    """Keep what continues the best element's text, beside it and beside every element around it."""
+    sentences = {element for element, text, links in page.blocks if not links and _SENTENCE_END.search(text)}
+    inside: list[list[int]] = [[] for _ in page.tags]
+    prose = [False] * len(page.tags)
+    for e in range(len(page.tags) - 1, 0, -1):
+        if length[e]:
+            inside[page.parents[e]].append(e)  # the last one first
+            few_links = linked[e] < length[e] / 4
+            prose[e] |= e in sentences or page.tags[e] in PROSE and length[e] > 80 and few_links
+            prose[page.parents[e]] |= prose[e]
+    around, holder = {best}, page.parents[best]
+    while holder >= 0:
+        around.add(holder)
+        holder = page.parents[holder]
+    holders = list(around - {best})
+    while holders:
+        holder = holders.pop()
+        beside, leads_on = holder == page.parents[best], False
+        for e in inside[holder]:
+            if e in around:
+                leads_on = True
+            elif page.tags[e] in HEADINGS:
+                kept[e] = beside or leads_on
+            elif page.tags[e] in PROSE:
+                leads_on = kept[e] = prose[e] and (length[e] > 80 and linked[e] < length[e] / 4 or page.tags[e] == "p") or (
+                    beside and scores[e] >= scores[best] / 5)
+            else:
+                text = prose[e] and not page.doubtful[e]
+                leads_on = kept[e] = text and linked[e] < length[e] / 4 or beside and scores[e] >= scores[best] / 5
+                if text and not kept[e]:  # text among links
+                    holders.append(e)
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks of text in page order, joined by single spaces; empty if there is none."""
     page = _Page(html or "")
@@ -234,12 +268,7 @@ def main_text(html: str | None) -> str:
     kept = [False] * count
     kept[best] = True
     if page.tags[best] not in TRUSTED:
-        sentences = {element for element, text, links in page.blocks if not links and _SENTENCE_END.search(text)}
-        for e in range(1, count):
-            if page.parents[e] == page.parents[best] and length[e]:
-                long = page.tags[e] in PROSE and length[e] > 80 and linked[e] < length[e] / 4
-                short = page.tags[e] == "p" and e in sentences
-                kept[e] = kept[e] or scores[e] >= scores[best] / 5 or long or short or page.tags[e] in HEADINGS
+        _keep_around(page, best, kept, scores, length, linked)
     for e in range(1, count):
         kept[e] = kept[e] or kept[page.parents[e]]
     return " ".join(text for element, text, _ in page.blocks if kept[element])

@@ -42,6 +42,14 @@ def test_names_do_not_hide_the_article():
     assert main_text(f"<div class=ad><p>{PROSE}</p></div><article><p>Short.</p></article>") == "Short."
 
 
+def test_an_article_in_several_blocks_is_whole():
+    row = f"<div class=row><div class=col><p>{PROSE}.</p><p>{PROSE}.</p></div></div>"
+    links = "<div><ul><li><a href=/1>One</a><li><a href=/2>Two</a></ul></div>"
+    assert main_text(f"<body>{links}<div><h1>T</h1>{row * 3}<div><p>The end.</p></div></div>{links}") == " ".join(["T", *[f"{PROSE}."] * 6, "The end."])
+    mixed = f"<div class=row>{links * 20}<div class=col><p>{PROSE}.</p></div></div>"
+    assert main_text(f"<div>{row}{mixed}</div>") == " ".join([f"{PROSE}."] * 3)
+
+
 def test_page_rows_are_kept(spark):
     pages = spark.createDataFrame([(1, None, "<p>a</p>", "x"), (1, None, "<p>a</p>", "x"), (None, "u", None, "y")], "page_id long, url string, html string, text string")
     got = sorted(map(tuple, extract_main_text(pages).collect()), key=str)
