@@ -1,14 +1,17 @@
-"""Finds benchmark passages in training texts with one Aho-Corasick automaton.
+"""Finds benchmark passages in training texts with Aho-Corasick automata over words.
 
-The benchmark's word windows are normalised, joined by single spaces and put
-into one automaton. Each text is normalised the same way and scanned once,
-without a shuffle; matches are then mapped back to places in the original.
+The benchmark's word windows are normalised, numbered word by word and put
+into an automaton. Each text is normalised the same way and scanned once,
+without a shuffle; matches are then mapped back to places in the original. A
+large benchmark is cut into parts with an automaton each, so that a worker
+holds one part at a time, and what the parts find is merged per text.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from uuid import uuid4
 
 import ahocorasick
@@ -17,15 +20,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StructType
+
+from retailforge.llm.graphs import checkpoint
 
 #: Words are runs of digits, ASCII letters and anything beyond ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
-#: The automaton takes some hundred bytes per character of a window, on every executor.
-MAX_BENCHMARK_BYTES = 16 << 20
+#: Benchmark text in one automaton. Every worker process holds one.
+PART_BYTES = 2 << 20
 
-_built: tuple[object, ahocorasick.Automaton] | None = None
+_built: tuple[str, _Passages] | None = None
 
 
 def normalise(text: str | None) -> list[bytes]:
@@ -33,74 +38,158 @@ def normalise(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_NORMAL).split()
 
 
-def benchmark_windows(items: list[tuple[object, str | None]], window: int) -> dict[str, list]:
-    """Every run of ``window`` words of an item, or all its words if fewer, with the ids of its items."""
-    found: dict[str, dict] = {}
-    for item, text in items:
-        words = normalise(text)
-        for at in range(max(1, len(words) - window + 1) if words else 0):
-            found.setdefault(f" {b' '.join(words[at:at + window]).decode()} ", {})[item] = None
-    return {text: list(ids) for text, ids in found.items()}
-
-
-def _automaton(windows) -> ahocorasick.Automaton:
-    """The automaton of a broadcast, built once for each worker process."""
-    global _built
-    if _built is None or _built[0] != windows.id:
-        automaton = ahocorasick.Automaton()
-        for text, ids in windows.value["windows"].items():
-            automaton.add_word(text, (len(text), ids))
-        automaton.make_automaton()
-        _built = windows.id, automaton
-    return _built[1]
+def _code(number: int) -> str:
+    """Two characters for a word's number. The first is never a second one, and no state of the automaton gets too many ways on."""
+    return chr(256 + (number >> 8)) + chr(number & 255)
 
 
-class _Key:
-    """A broadcast with an identity that survives pickling."""
-
-    def __init__(self, broadcast, key: str):
-        self.broadcast, self.id = broadcast, key
-
-    @property
-    def value(self) -> dict:
-        return self.broadcast.value
-
+class _Passages:
+    """Every run of ``window`` words of an item, or all its words if fewer, with the ids of its items."""
 
-def _scan(windows: _Key, item_type: pa.DataType) -> Callable:
+    def __init__(self, items: list[tuple[object, str | None]], window: int):
+        self.codes: dict[bytes, str] = {}
+        self.automaton = ahocorasick.Automaton()
+        for item, text in items:
+            words = [self.codes.get(word) or self.codes.setdefault(word, _code(len(self.codes) + 1)) for word in normalise(text)]
+            size = min(window, len(words))
+            alone = size, (item,)  # shared by all windows that no other item has
+            for at in range(len(words) - size + 1 if words else 0):
+                run = "".join(words[at:at + size])
+                _, others = self.automaton.get(run, (size, None))
+                if others is None:
+                    self.automaton.add_word(run, alone)
+                elif others[-1] != item:
+                    if isinstance(others, list):
+                        others.append(item)
+                    else:
+                        self.automaton.add_word(run, (size, [*others, item]))
+        self.automaton.make_automaton()
+
+    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set]:
+        """First and end word of each match, and the items found."""
+        if not self.codes or not words:
+            return [], set()
+        code, unknown = self.codes.get, _code(0)
+        runs, items = [], set()
+        for last, (size, ids) in self.automaton.iter("".join([code(word, unknown) for word in words])):
+            end = (last + 1) // 2
+            runs.append((end - size, end))
+            items.update(ids)
+        return runs, items - {None}
+
+
+class _Part:
+    """A part of the benchmark that was sent to the executors."""
+
+    def __init__(self, broadcast, window: int):
+        self.broadcast, self.window, self.key = broadcast, window, uuid4().hex
+
+    def passages(self) -> _Passages:
+        """Its automaton, built once for each worker process in a row of tasks."""
+        global _built
+        if _built is None or _built[0] != self.key:
+            _built = None  # makes room first
+            _built = self.key, _Passages(self.broadcast.value, self.window)
+        return _built[1]
+
+
+def _parts(items: Iterator[tuple[object, str | None]], window: int) -> Iterator[list[tuple[object, str]]]:
+    """The items in lists of at most about ``PART_BYTES`` of text; a longer item is cut into overlapping pieces."""
+    part, size = [], 0
+    for item, text in items:
+        pieces = [text or ""]
+        if len(pieces[0]) > PART_BYTES:
+            words = normalise(text)
+            step = max(window, len(words) * PART_BYTES // len(text.encode()))
+            pieces = [b" ".join(words[at:at + step + window - 1]).decode() for at in range(0, max(1, len(words) - window + 1), step)]
+        for piece in pieces:
+            if part and size + len(piece.encode()) > PART_BYTES:
+                yield part
+                part, size = [], 0
+            part.append((item, piece))
+            size += len(piece.encode())
+    yield part
+
+
+def _describe(text: str | None, words: list[bytes], runs: list[tuple[int, int]]) -> tuple[int, list[dict]]:
+    """How many words the runs cover, and where these lie in the text."""
+    if not runs:
+        return 0, []
+    edges = np.zeros(len(words) + 1, dtype=np.int64)
+    starts, ends = np.array(runs).T
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, ends, -1)
+    hit = np.cumsum(edges)[:-1] > 0
+    turns = np.flatnonzero(np.diff(np.r_[False, hit, False]))
+    places = [m.span() for m in WORD.finditer(text)]
+    return int(hit.sum()), [{"start": places[a][0], "end": places[b - 1][1]} for a, b in zip(turns[::2], turns[1::2], strict=True)]
+
+
+def _scan(part: _Part | None, item_type: pa.DataType) -> Callable:
+    """Results for each text from one part, or from runs and items already found, in columns 1 and 2."""
     span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+    first = 1 if part else 3
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(windows) if windows.value["windows"] else None
+        passages = part.passages() if part else None
         for batch in batches:
             totals, hits, items, spans = [], [], [], []
-            for value in batch.column(0):
+            for at, value in enumerate(batch.column(0)):
                 text = value.as_py()
                 words = normalise(text)
-                plain = f" {b' '.join(words).decode()} " if words else ""
-                found = [(end + 1 - size, end, ids) for end, (size, ids) in automaton.iter(plain)] if automaton and plain else []
+                if passages:
+                    runs, found = passages.find(words)
+                else:
+                    flat = [x for runs in batch.column(1)[at].as_py() or () for x in runs]
+                    runs = list(zip(flat[::2], flat[1::2], strict=True))
+                    found = {x for ids in batch.column(2)[at].as_py() or () for x in ids}
+                n_hit, places = _describe(text, words, runs)
                 totals.append(len(words))
-                items.append(sorted({i for _, _, ids in found for i in ids if i is not None}))
-                if not found:
-                    hits.append(0)
-                    spans.append([])
-                    continue
-                gaps = np.flatnonzero(np.frombuffer(plain.encode("utf-32-le"), dtype=np.uint32) == 32)
-                edges = np.zeros(len(words) + 1, dtype=np.int64)
-                np.add.at(edges, np.searchsorted(gaps, [start for start, _, _ in found]), 1)
-                np.add.at(edges, np.searchsorted(gaps, [end for _, end, _ in found]), -1)
-                hit = np.cumsum(edges)[:-1] > 0
-                hits.append(int(hit.sum()))
-                turns = np.flatnonzero(np.diff(np.r_[False, hit, False]))
-                places = [m.span() for m in WORD.finditer(text)]
-                spans.append([{"start": places[a][0], "end": places[b - 1][1]}
-                              for a, b in zip(turns[::2], turns[1::2], strict=True)])
+                hits.append(n_hit)
+                items.append(sorted(found))
+                spans.append(places)
             found = {"n_words": pa.array(totals, pa.int64()), "n_hit": pa.array(hits, pa.int64()),
                      "items": pa.array(items, pa.list_(item_type)), "spans": pa.array(spans, pa.list_(span))}
-            yield pa.record_batch([*batch.columns[1:], *found.values()], names=[*batch.schema.names[1:], *found])
+            yield pa.record_batch([*batch.columns[first:], *found.values()], names=[*batch.schema.names[first:], *found])
 
     return scan
 
 
+def _search(part: _Part, item_type: pa.DataType) -> Callable:
+    """Runs and items found in each text that has any."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passages = part.passages()
+        for batch in batches:
+            found = [(row.as_py(), *passages.find(normalise(text.as_py()))) for text, row in zip(*batch.columns, strict=True)]
+            found = [(row, _joined(runs), list(items)) for row, runs, items in found if runs]
+            rows, runs, items = zip(*found, strict=True) if found else ((), (), ())
+            yield pa.record_batch({"_row": pa.array(rows, pa.int64()), "_runs": pa.array(runs, pa.list_(pa.int32())),
+                                   "_items": pa.array(items, pa.list_(item_type))})
+
+    return search
+
+
+def _joined(runs: list[tuple[int, int]]) -> list[int]:
+    """First and end word, in turn, of the runs after those that touch are made one."""
+    flat: list[int] = []
+    for start, end in sorted(runs):
+        if flat and start <= flat[-1]:
+            flat[-1] = max(flat[-1], end)
+        else:
+            flat += start, end
+    return flat
+
+
+def _merged(docs: DataFrame, parts: list[_Part], kind: DataType) -> DataFrame:
+    """``docs`` (its text first) with the runs and items that all parts find, as lists of lists."""
+    rows = checkpoint(docs.withColumn("_row", F.monotonically_increasing_id()))
+    schema = StructType().add("_row", "long").add("_runs", ArrayType(IntegerType())).add("_items", ArrayType(kind))
+    found = reduce(DataFrame.union, [rows.select("_text", "_row").mapInArrow(_search(part, to_arrow_type(kind)), schema) for part in parts])
+    found = found.groupBy("_row").agg(F.collect_list("_runs").alias("_runs"), F.collect_list("_items").alias("_items"))
+    return rows.join(found, "_row", "left").select("_text", "_runs", "_items", *(f"`{c}`" for c in docs.columns[1:]))
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
                             item_column: str = "item_id", item_text_column: str = "text", window: int = 13,
                             keep: Sequence[str] | None = None) -> DataFrame:
@@ -114,23 +203,24 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_column:
     original text; columns already called so are replaced. A NULL or empty
     text has no words. An item whose id is NULL marks words but is not listed.
 
-    The benchmark goes to every executor, so its texts may hold at most
-    ``MAX_BENCHMARK_BYTES``; scan for a larger one in parts.
+    The benchmark goes to every executor in parts of ``PART_BYTES``. With more
+    than one, ``docs`` is written to the checkpoint folder and scanned once
+    for each part.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark holds {size} bytes of text; at most {MAX_BENCHMARK_BYTES} fit one automaton")
-    windows = benchmark_windows([tuple(r) for r in items.collect()], window)
-    sent = spark.sparkContext.broadcast({"windows": windows})
+    rows = items.collect() if size <= PART_BYTES else items.toLocalIterator()
+    parts = [_Part(spark.sparkContext.broadcast(part), window) for part in _parts(map(tuple, rows), window)]
     kind = items.schema["item"].dataType
     columns = [f"`{c}`" for c in (docs.columns if keep is None else keep) if c not in ("n_words", "n_hit", "items", "spans")]
     results = StructType().add("n_words", "long").add("n_hit", "long").add("items", ArrayType(kind)).add(
         "spans", ArrayType(StructType().add("start", "integer").add("end", "integer")))
     schema = StructType([*docs.select(*columns).schema.fields, *results.fields])
-    return docs.select(F.col(text_column).alias("_text"), *columns).mapInArrow(
-        _scan(_Key(sent, uuid4().hex), to_arrow_type(kind)), schema)
+    texts = docs.select(F.col(text_column).alias("_text"), *columns)
+    if len(parts) == 1:
+        return texts.mapInArrow(_scan(parts[0], to_arrow_type(kind)), schema)
+    return _merged(texts, parts, kind).mapInArrow(_scan(None, to_arrow_type(kind)), schema)
 
 
 def is_contaminated(n_hit: Column, n_words: Column) -> Column:

@@ -119,6 +119,19 @@ def test_benchmark_passages_and_their_places(spark, docs):
     assert (rows[3]["n_hit"], rows[3]["items"]) == (2, ["q4"])
 
 
+def test_a_large_benchmark_is_scanned_in_parts(spark, monkeypatch):
+    rng = random.Random(3)
+    items = [(i, _words(rng, 30)) for i in range(20)] + [(20, _words(rng, 400)), (21, None)]
+    own = [(i, f"Start {text} end") for i, text in items if text] + [(50, f"{items[2][1]} {items[19][1]}"), (50, "none"), (51, None)]
+    own = spark.createDataFrame(own, "doc_id long, text string")
+    items = spark.createDataFrame(items, "item_id long, text string")
+    whole = sorted(map(str, decontamination.find_benchmark_passages(own, items).collect()))
+    monkeypatch.setattr(decontamination, "PART_BYTES", 1_000)
+    parts = decontamination.find_benchmark_passages(own, items).collect()
+    assert sorted(map(str, parts)) == whole
+    assert [(r["n_words"] - r["n_hit"], r["items"]) for r in parts if r["doc_id"] == 20] == [(2, [20])]  # all but "Start" and "end"
+
+
 def test_shards_are_balanced_and_keep_groups_together(docs, texts):
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     rows = sharding.balance_shards(docs.where("doc_id != 13"), size, F.col("text"), F.col("doc_id"), shards=3).collect()
