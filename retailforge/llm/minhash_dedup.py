@@ -14,9 +14,10 @@ function dealt over all registers, leaves no register of a short text empty.)
    Then the full sets decide.
 4. Members of one bucket that are not yet connected are compared as well, so
    no link found by the bands is lost. Small buckets give pairs. Large ones
-   are cut into blocks that return only which text could belong to which
-   group, and those texts are held against the group's full sets, block by
-   block.
+   are cut into blocks. Texts that could belong to a group larger than a block
+   are held against its full sets, block by block. Of all others that could
+   link, each pair of blocks compares the full sets and returns no more links
+   than join them.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ MANTISSA_BITS = 10
 SLACK = 4.0
 #: Members of a bucket that is compared pair by pair, and of a block of a larger one.
 SMALL, BLOCK = 16, 1_000
+#: Shingles that the members of a block have together, unless one text has more.
+BLOCK_SHINGLES = 1_000_000
 
 _FACTORS = np.random.default_rng(7_919).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -153,29 +156,67 @@ def _confirmed(similarity: float) -> Callable:
     return confirmed
 
 
-def _guests(similarity: float) -> Callable:
+def _guests(similarity: float, block_size: int) -> Callable:
     def guests(table: pa.Table) -> pa.Table:
-        """Texts of one bucket that could link with a larger group than their own, and that group."""
+        """Texts of two blocks that could link: with a group larger than a block, or (``host`` is NULL) with another text."""
         ids, labels, sizes, n, block, low, high = (
             np.asarray(table[c]) for c in ("id", "label", "members", "n", "block", "low", "high"))
         registers, n = _registers(table["registers"]), n.astype(np.float64)
         right = np.flatnonzero(block == high[0])
-        found = [np.zeros((0, 2), dtype=np.int64)]
+        found, close = [np.zeros((0, 2), dtype=np.int64)], np.zeros(len(ids), dtype=bool)
         for at in np.flatnonzero(block == low[0]):
             other = right[np.searchsorted(right, at, "right"):] if low[0] == high[0] else right
             near = (np.minimum(n[other], n[at]) >= similarity * np.maximum(n[other], n[at])) & (labels[other] != labels[at])
             other = other[near]
             other = other[_could_link(registers[at], registers[other], n[at], n[other], similarity)]
             if len(other):
+                large = np.maximum(sizes[other], sizes[at]) > block_size
+                close[other[~large]] = True
+                close[at] |= not large.all()
+                other = other[large]
                 larger = (sizes[other] > sizes[at]) | (sizes[other] == sizes[at]) & (labels[other] < labels[at])
                 guest, host = np.where(larger, ids[at], ids[other]), np.where(larger, labels[other], labels[at])
                 found.append(np.unique(np.stack([guest, host], 1), axis=0))
         found = np.unique(np.concatenate(found), axis=0)
-        return pa.table({"id": found[:, 0], "host": found[:, 1]})
+        rest = table.filter(pa.array(close)).select(["id", "band", "low", "high", "block", "label"])
+        hosted = pa.table({"id": found[:, 0], "host": found[:, 1]})
+        both = pa.concat_tables([hosted, rest], promote_options="default")
+        return both.select(["id", "host", "band", "low", "high", "block", "label"])
 
     return guests
 
 
+def _joining_links(similarity: float) -> Callable:
+    percent = round(100 * similarity)
+
+    def joining(table: pa.Table) -> pa.Table:
+        """Links between texts of two blocks, only as many as join those that were apart."""
+        ids, block, low, high = (np.asarray(table[c]) for c in ("id", "block", "low", "high"))
+        group = np.unique(np.asarray(table["label"]), return_inverse=True)[1]
+        sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table["shingles"]]
+        sizes = np.array([len(x) for x in sets])
+        values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        codes = np.split(codes, np.cumsum(sizes)[:-1])
+        right, found = np.flatnonzero(block == high[0]), []
+        if len(right):
+            shingles, starts = np.concatenate([codes[i] for i in right]), np.cumsum(sizes[right]) - sizes[right]
+            own = np.zeros(len(values), dtype=bool)
+            for at in np.flatnonzero(block == low[0]):
+                if (group[right] == group[at]).all():
+                    continue
+                own[codes[at]] = True
+                common = np.add.reduceat(own[shingles], starts, dtype=np.int64)
+                own[codes[at]] = False
+                linked = right[100 * common >= percent * (sizes[at] + sizes[right] - common)]
+                while len(linked := linked[group[linked] != group[at]]):
+                    found.append((ids[at], ids[linked[0]]))
+                    group[group == group[linked[0]]] = group[at]
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return joining
+
+
 def _joined_groups(similarity: float) -> Callable:
     percent = round(100 * similarity)
 
@@ -204,12 +245,12 @@ def _parts(size: int):
     return F.ceil(F.count("*") / size).cast("int").alias("parts")
 
 
-def _every_part():
-    return F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+def _every_part(parts: str = "parts"):
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
 
-def _block():
-    return F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+def _block(parts: str = "parts"):
+    return F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
 
 
 def _beside(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
@@ -268,18 +309,24 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     apart = (small.join(other, "band").where("label < other_label")
              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
-    blocks = (large.join(large.groupBy("band").agg(_parts(BLOCK)), "band").join(registers, "id")
-              .withColumn("block", _block()).withColumn("other", _every_part())
+    sized = large.join(registers, "id")
+    parts = sized.groupBy("band").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("parts"))
+    blocks = (sized.join(parts, "band").withColumn("block", _block()).withColumn("other", _every_part())
               .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    guests = checkpoint(blocks.groupBy("band", "low", "high").applyInArrow(_guests(similarity), "id bigint, host bigint").distinct())
-    hosts = guests.select("host").distinct()
-    hosted = (hosts.join(labels.withColumnRenamed("component_id", "host"), "host", "left")
-              .select("host", F.coalesce("id", "host").alias("id")))
-    parts = hosted.groupBy("host").agg(_parts(BLOCK))
-    met = (hosted.join(parts, "host").select("host", "id", _block().alias("block"), F.lit(False).alias("guest"))
-           .union(guests.join(parts, "host").select("host", "id", _every_part().alias("block"), F.lit(True).alias("guest"))))
-    joined = met.join(sets, "id").groupBy("host", "block").applyInArrow(_joined_groups(similarity), "a bigint, b bigint")
-    labels = components(first.union(links(apart)).union(joined))
+    could_link = checkpoint(blocks.groupBy("band", "low", "high").applyInArrow(
+        _guests(similarity, BLOCK), "id bigint, host bigint, band bigint, low int, high int, block int, label bigint"))
+    joining = (could_link.where("host is null").drop("host").join(sets, "id").groupBy("band", "low", "high")
+               .applyInArrow(_joining_links(similarity), "a bigint, b bigint"))
+    guests = could_link.where("host is not null").select("id", "host").distinct()
+    hosted = guests.select("host").distinct().join(labels.withColumnRenamed("component_id", "host"), "host")
+    parts = (hosted.groupBy("host").agg(_parts(BLOCK))
+             .join(guests.groupBy("host").agg(_parts(BLOCK).alias("guest_parts")), "host"))
+    met = (hosted.join(parts, "host").select("host", "id", _block().alias("block"), _every_part("guest_parts").alias("guest_block"),
+                                             F.lit(False).alias("guest"))
+           .union(guests.join(parts, "host").select("host", "id", _every_part().alias("block"), _block("guest_parts").alias("guest_block"),
+                                                    F.lit(True).alias("guest"))))
+    joined = met.join(sets, "id").groupBy("host", "block", "guest_block").applyInArrow(_joined_groups(similarity), "a bigint, b bigint")
+    labels = components(first.union(links(apart)).union(joining).union(joined))
 
     found = (sketches.select("id", *same).join(classes, same, "left")
              .join(labels.withColumnRenamed("id", "head"), "head", "left"))

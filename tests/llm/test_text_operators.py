@@ -6,6 +6,7 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +108,22 @@ def test_a_large_group_of_near_copies_is_whole(spark):
     assert {r["component_id"] for r in groups} == {1}
 
 
+def test_a_large_bucket_returns_few_rows():
+    rng = random.Random(8)
+    shared = _words(rng, 200)
+    texts = [f"{shared} {_words(rng, 40)}" for _ in range(120)]  # similar at about 0.70, so not linked
+    texts += [f"{text} more" for text in texts[:5]]
+    column, n = pa.array(texts), len(texts)
+    sketch = pa.Table.from_batches(minhash_dedup._sketch(5)([pa.record_batch({"id": pa.array(range(n)), "text": column})]))
+    sets = pa.Table.from_batches(minhash_dedup._sets(5)([pa.record_batch({"id": pa.array(range(n)), "text": column})]))
+    table = pa.table({"id": range(n), "label": range(n), "members": [1] * n, "n": sketch["n"], "registers": sketch["registers"], "band": [7] * n,
+                      "block": pa.array([0] * n, pa.int32()), "low": pa.array([0] * n, pa.int32()), "high": pa.array([0] * n, pa.int32())})
+    close = minhash_dedup._guests(0.75, 1_000)(table)
+    assert 100 < close.num_rows <= n and close["host"].null_count == close.num_rows
+    links = minhash_dedup._joining_links(0.75)(table.append_column("shingles", sets["shingles"]))
+    assert sorted(zip(*links.to_pydict().values(), strict=True)) == [(i, 120 + i) for i in range(5)]
+
+
 def test_benchmark_passages_and_their_places(spark, docs):
     item = "The quick brown fox, number 7, jumps over one lazy dog and runs away home"
     text = "Intro: é THE QUICK (brown) fox number 7 jumps over one lazy dog and runs off. End"
