@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailforge.llm import (
+    byte_pairs,
     decontamination,
     embedding_dedup,
+    fill_in_middle,
     html_text,
     line_dedup,
     minhash_dedup,
     mixing,
     quality,
+    ranked_search,
     sharding,
     substring_dedup,
     url_filter,
@@ -127,3 +132,28 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """How many others each embedding nearly equals, and the group that these links form."""
     return embedding_dedup.link_near_vectors(_table(spark, folder, "embeddings"))
+
+
+def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """How many tokens each document has, and digests of their ids and of the text that these decode to.
+
+    ``vocabulary`` defaults to the word vocabulary in the folder that TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokens = byte_pairs.decode_ids(byte_pairs.encode_texts(_table(spark, folder, "documents"), path), path)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return tokens.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """The fill-in-the-middle form of every document, with digests of the example and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    restored = fill_in_middle.restore_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
