@@ -2,8 +2,8 @@
 
 Merges come from a segment tree over the ranks of adjacent pairs: its root
 yields the leftmost pair of the lowest rank, and a merge updates three leaves,
-so a run of n characters without white space costs n * log(n) steps. Words are
-encoded once per worker process and then looked up.
+so a run of n letters costs n * log(n) steps. Short words that a worker process
+has not seen yet are merged together, and then looked up.
 
 The vocabulary is a file of the ``tokenizers`` library whose model is byte-level
 BPE. Its own normaliser and word splitter are applied to words outside the Latin
@@ -13,6 +13,8 @@ alphabet; Latin ones follow the same rules here, which is much faster.
 from __future__ import annotations
 
 import json
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain, pairwise
 from pathlib import Path
@@ -26,17 +28,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-#: Between these characters, words are encoded on their own.
-CHUNK = regex.compile(r"[^\x20\x09-\x0D]+")
 #: The word pattern and the normaliser that a vocabulary must have. White space only separates words, so each can be encoded on its own.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 NORMALIZERS = ["NFC", "Replace", "Lowercase"]
-#: The first character that the fast path leaves to the library.
-BEYOND_LATIN = "ɐ"
-#: Words of up to so many characters are remembered, and so many of them.
-LONGEST_KEPT, MOST_KEPT = 64, 500_000
-#: Tokens that are put into one Arrow batch, unless one text has more.
-BATCH_TOKENS = 1 << 20
+#: The letters and digits up to U+017F, and the word pattern for lower-case text of these characters.
+LETTERS, DIGITS = "a-zA-ZªµºÀ-ÖØ-öø-\u017F", "0-9²³¹¼-¾"
+LATIN_WORD = re.compile(rf"[{LETTERS}]+|'(?:[stmd]|re|ve|ll)|[{DIGITS}]|[^\t-\r \x85\xA0{LETTERS}{DIGITS}]+")
+#: What is left to the library: characters beyond the Latin ones, and what could start a special token.
+BEYOND = re.compile(r"[^\x00-\u017F]|<\|")
+#: The same with all that lies between the ASCII white space around it.
+BEYOND_CHUNK = regex.compile(r"(?<![^ \t-\r])((?:[\x00-\x08\x0E-\x1F!-;=-\u017F]|<(?!\|))*+(?:[^\x00-\u017F]|<\|)[^ \t-\r]*+)")
+#: Words of up to so many bytes are merged together and remembered; there are so many of these at most.
+SHORT, MOST_KEPT = 65, 400_000
+#: Characters of text that are encoded together, unless one text has more.
+TEXT_CHARS = 1 << 21
 
 #: Above every rank.
 NONE = 1 << 30
@@ -66,35 +71,78 @@ class BytePairs:
             raise ValueError("only byte-level BPE of lower-case words without white space is supported")
         vocab, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         #: Ids of single bytes within a word and at its end.
-        self.inner, self.last = ([vocab[name + end] for name in BYTE_NAMES] for end in ("", suffix))
-        #: For each token, the ranks of its pairs by the second one; and the token that each rank's pair becomes.
-        self.ranks: list[dict[int, int]] = [{} for _ in range(max(vocab.values()) + 1)]
-        self.merged = []
-        for rank, pair in enumerate(model["merges"]):
-            a, b = pair.split(" ") if isinstance(pair, str) else pair
-            self.ranks[vocab[a]][vocab[b]] = rank
-            self.merged.append(vocab[a + b])
+        self.inner, self.last = (np.array([vocab[name + end] for name in BYTE_NAMES]) for end in ("", suffix))
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self.ranks = {vocab[a] << 32 | vocab[b]: rank for rank, (a, b) in enumerate(pairs)}
+        #: The token that each rank's pair becomes; and all pairs in order, with their ranks.
+        self.merged = np.array([vocab[a + b] for a, b in pairs])
+        self.pairs = np.array(sorted(self.ranks))
+        self.pair_ranks = np.array([self.ranks[pair] for pair in self.pairs.tolist()])
         library = Tokenizer.from_str(source)
         self.normalise, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.special = special
-        self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
+        self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")" if special else "(?!)")
         self.names = {at: name for name, at in (vocab | special).items()}
-        self.words = regex.compile(WORD)
-        self.chunks: dict[str, tuple[int, ...]] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.own = {name: (at,) for name, at in special.items()}
+        self.known = dict(self.own)
+
+    def _rank(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        pair = first << 32 | second
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == pair) & (first >= 0) & (second >= 0), self.pair_ranks[at], NONE)
+
+    def merge_together(self, words: list[bytes], size: int) -> list[tuple[int, ...]]:
+        """Token ids of words of 2 to ``size`` + 1 bytes, where ``size`` is a power of 2.
+
+        Does what ``merge`` does, one merge of every word at a time. Each
+        tree has two more leaves, which stand for what is beside the word.
+        """
+        length = np.fromiter(map(len, words), dtype=np.int64)
+        rows = np.arange(len(words))
+        data = np.frombuffer(b"".join(word.ljust(size + 2, b"\0") for word in words), dtype=np.uint8).reshape(len(words), -1)
+        ids = np.where(np.arange(size + 2) < length[:, None], self.inner[data], -1)
+        ids[rows, length - 1] = self.last[data[rows, length - 1]]
+        tree = np.full((len(words), 2 * size + 2), NONE)
+        tree[:, size:2 * size] = self._rank(ids[:, :size], ids[:, 1:size + 1])
+        at = size // 2
+        while at:
+            tree[:, at:2 * at] = np.minimum(tree[:, 2 * at:4 * at:2], tree[:, 2 * at + 1:4 * at:2])
+            at //= 2
+        after = np.tile(np.minimum(np.arange(1, size + 3), size + 1), (len(words), 1))
+        before = np.tile(np.array([size + 1, *range(size + 1)]), (len(words), 1))
+        while len(rows := rows[tree[rows, 1] != NONE]):
+            least = tree[rows, 1]
+            at = np.ones(len(rows), dtype=np.int64)
+            for _ in range(size.bit_length() - 1):
+                at *= 2
+                at += tree[rows, at] != least
+            left = at - size
+            right, first = after[rows, left], before[rows, left]
+            beyond = after[rows, right]
+            made = self.merged[least]
+            ids[rows, left], ids[rows, right], after[rows, left], before[rows, beyond] = made, -1, beyond, left
+            tree[rows, size + right] = NONE
+            tree[rows, at] = self._rank(made, ids[rows, beyond])
+            tree[rows, size + first] = self._rank(ids[rows, first], made)
+            for leaf in (at, np.where(right < size, size + right, at), np.where(first < size, size + first, at)):
+                for _ in range(size.bit_length() - 1):
+                    leaf = leaf >> 1
+                    tree[rows, leaf] = np.minimum(tree[rows, 2 * leaf], tree[rows, 2 * leaf + 1])
+        left = ids >= 0
+        flat, ends = ids[left].tolist(), np.cumsum(left.sum(axis=1)).tolist()
+        return [tuple(flat[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word."""
-        inner, ranks, merged = self.inner, self.ranks, self.merged
-        ids = [inner[byte] for byte in word]
-        ids[-1] = self.last[word[-1]]
+        rank, merged = self.ranks.get, self.merged
+        ids = self.inner[list(word)].tolist()
+        ids[-1] = int(self.last[word[-1]])
         n = len(ids)
         if n == 1:
             return ids
         # Leaf i holds the rank of the pair that starts with symbol i, and each node the least rank below it.
         size = 1 << (n - 2).bit_length()
-        tree = [NONE] * size + [ranks[a].get(b, NONE) for a, b in pairwise(ids)] + [NONE] * (size - n + 1)
+        tree = [NONE] * size + [rank(a << 32 | b, NONE) for a, b in pairwise(ids)] + [NONE] * (size - n + 1)
         for at in range(size - 1, 0, -1):
             a, b = tree[2 * at], tree[2 * at + 1]
             tree[at] = a if a < b else b
@@ -108,14 +156,14 @@ class BytePairs:
             left = at - size
             right = after[left]
             beyond, first = after[right], before[left]
-            ids[left], ids[right], after[left], before[beyond] = merged[least], -1, beyond, left
-            tree[at] = ranks[ids[left]].get(ids[beyond], NONE) if beyond < n else NONE
+            ids[left], ids[right], after[left], before[beyond] = int(merged[least]), -1, beyond, left
+            tree[at] = rank(ids[left] << 32 | ids[beyond], NONE) if beyond < n else NONE
             changed = [at]
             if beyond < n:
                 tree[size + right] = NONE
                 changed.append(size + right)
             if first >= 0:
-                tree[size + first] = ranks[ids[first]].get(ids[left], NONE)
+                tree[size + first] = rank(ids[first] << 32 | ids[left], NONE)
                 changed.append(size + first)
             for at in changed:
                 at >>= 1
@@ -129,34 +177,40 @@ class BytePairs:
                     at >>= 1
         return [i for i in ids if i >= 0]
 
-    def _piece(self, piece: str) -> tuple[int, ...]:
-        if (ids := self.pieces.get(piece)) is None:
-            ids = tuple(self.merge(piece.encode()))
-            _keep(self.pieces, piece, ids)
-        return ids
-
-    def _chunk(self, chunk: str) -> tuple[int, ...]:
-        """Token ids of characters without ASCII white space."""
-        out: list[int] = []
-        for part in self.special_pattern.split(chunk) if self.special_pattern and "<" in chunk else (chunk,):
-            if part in self.special:
-                out.append(self.special[part])
-            elif part and max(part) < BEYOND_LATIN:
-                for piece in self.words.findall(part.lower()):
-                    out += self._piece(piece)
-            elif part:
-                for names, _ in self.split(self.normalise(part)):
-                    out += self.merge(bytes(map(BYTES.__getitem__, names)))
-        return tuple(out)
-
-    def encode(self, text: str) -> np.ndarray:
-        known, found = self.chunks, []
-        for chunk in CHUNK.findall(text):
-            if (ids := known.get(chunk)) is None:
-                ids = self._chunk(chunk)
-                _keep(known, chunk, ids)
-            found.append(ids)
-        return np.fromiter(chain.from_iterable(found), dtype=np.int32)
+    def _words(self, text: str) -> list[str]:
+        """The normalised words and the special tokens of a text."""
+        if not BEYOND.search(text):
+            return LATIN_WORD.findall(text.lower())
+        out: list[str] = []
+        for at, part in enumerate(BEYOND_CHUNK.split(text)):
+            if at % 2 == 0:
+                out += LATIN_WORD.findall(part.lower())
+                continue
+            for piece in self.special.split(part):
+                if piece in self.own:
+                    out.append(piece)
+                elif piece:
+                    out += [bytes(map(BYTES.__getitem__, name)).decode() for name, _ in self.split(self.normalise(piece))]
+        return out
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode words that are not yet known."""
+        if len(self.known) + len(words) > MOST_KEPT:
+            self.known = dict(self.own)
+        sizes = defaultdict(list)
+        for word in words:
+            data = word.encode()
+            sizes[1 << max(0, len(data) - 2).bit_length() if 1 < len(data) <= SHORT else 0].append((word, data))
+        for size, found in sizes.items():
+            names, data = zip(*found, strict=True)
+            self.known.update(zip(names, self.merge_together(data, size) if size else map(tuple, map(self.merge, data)), strict=True))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text."""
+        split = [self._words(text) for text in texts]
+        if new := set().union(*split) - self.known.keys():
+            self._learn(set().union(*split) if len(self.known) + len(new) > MOST_KEPT else new)
+        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), dtype=np.int32) for words in split]
 
     def decode(self, ids: list[int]) -> str:
         """The tokens' names with a space between them; ids without a name are left out."""
@@ -166,13 +220,6 @@ class BytePairs:
             return " ".join(self.names[i] for i in ids if i in self.names)
 
 
-def _keep(known: dict, key: str, ids: tuple[int, ...]) -> None:
-    if len(key) <= LONGEST_KEPT:
-        if len(known) >= MOST_KEPT:
-            known.clear()
-        known[key] = ids
-
-
 class _Sent:
     """A vocabulary that was sent to the executors; a worker process builds it once."""
 
@@ -200,15 +247,16 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", te
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = sent.get()
         for batch in batches:
-            start, found, size = 0, [], 0
+            start, texts, size = 0, [], 0
             for row, text in enumerate(batch.column(1), 1):
-                found.append(pairs.encode(text.as_py() or ""))
-                size += len(found[-1])
-                if size >= BATCH_TOKENS or row == batch.num_rows:
+                texts.append(text.as_py() or "")
+                size += len(texts[-1])
+                if size >= TEXT_CHARS or row == batch.num_rows:
+                    found = pairs.encode(texts)
                     ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                     yield pa.record_batch([batch.column(0).slice(start, row - start), pa.ListArray.from_arrays(ends, np.concatenate(found))],
                                           names=[id_column, "ids"])
-                    start, found, size = row, [], 0
+                    start, texts, size = row, [], 0
 
     texts = docs.select(id_column, F.col(text_column).alias("text"))
     return texts.mapInArrow(encode, f"`{id_column}` {texts.schema[0].dataType.simpleString()}, ids array<int>")

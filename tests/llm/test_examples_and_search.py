@@ -63,12 +63,14 @@ def test_the_leftmost_pair_of_the_lowest_rank_is_merged_first(vocabulary):
         word = "".join(rng.choice("aabehilnrst") for _ in range(rng.randrange(1, 40)))
         symbols = [*word[:-1], word[-1] + "</w>"]
         while True:
-            ranks = [pairs.ranks[vocab[a]].get(vocab[b], byte_pairs.NONE) for a, b in zip(symbols, symbols[1:], strict=False)]
+            ranks = [pairs.ranks.get(vocab[a] << 32 | vocab[b], byte_pairs.NONE) for a, b in zip(symbols, symbols[1:], strict=False)]
             if min(ranks, default=byte_pairs.NONE) == byte_pairs.NONE:
                 break
             at = ranks.index(min(ranks))
             symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
         assert [pairs.names[i] for i in pairs.merge(word.encode())] == symbols
+        if len(word) > 1:
+            assert [pairs.names[i] for i in pairs.merge_together([word.encode()], 64)[0]] == symbols
 
 
 def _example(number: int, text: str, seed: int) -> tuple:
