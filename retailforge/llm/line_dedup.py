@@ -1,7 +1,8 @@
 """Drops lines that an earlier document already holds, from levelled runs of line hashes.
 
 The runs are tables of (hash, first document), bucketed and sorted by hash,
-that together hold every line once. A batch of documents reduces its lines to
+that together hold every line once. There are as many buckets as shuffle
+partitions, so Spark joins a batch to them as they lie. A batch of documents reduces its lines to
 one row per hash, is anti-joined with each run, bucket by bucket, and what is
 left becomes a new run. ``fan_in`` runs of one level are merged into one of
 the next, so a line is rewritten once per level and not once per batch.
@@ -32,8 +33,9 @@ def line_key(line: Column) -> Column:
 class LineRuns:
     """Sorted runs of line hashes in levels, as bucketed Parquet tables under one new folder."""
 
-    def __init__(self, spark: SparkSession, buckets: int = 32, fan_in: int = 3):
-        self.spark, self.buckets, self.fan_in = spark, buckets, fan_in
+    def __init__(self, spark: SparkSession, fan_in: int = 3):
+        self.spark, self.fan_in = spark, fan_in
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.root = new_run_root(spark, "line-runs")
         self.levels: list[list[str]] = [[]]
         self.written: list[str] = []
