@@ -13,11 +13,11 @@ function dealt over all registers, leaves no register of a short text empty.)
    corrected for registers that agree by chance, could reach the threshold.
    Then the full sets decide.
 4. Members of one bucket that are not yet connected are compared as well, so
-   no link found by the bands is lost. Small buckets give pairs. Large ones
-   are cut into blocks. Texts that could belong to a group larger than a block
-   are held against its full sets, block by block. Of all others that could
-   link, each pair of blocks compares the full sets and returns no more links
-   than join them.
+   no link found by the bands is lost. Small buckets give pairs. In large
+   ones, a group larger than a block is not compared with itself: the other
+   texts are held against its full sets, block by block, once for all bands.
+   What is left is cut into blocks. Each pair of blocks compares the full sets
+   of the texts that could link, and returns no more links than join them.
 """
 
 from __future__ import annotations
@@ -156,34 +156,21 @@ def _confirmed(similarity: float) -> Callable:
     return confirmed
 
 
-def _guests(similarity: float, block_size: int) -> Callable:
-    def guests(table: pa.Table) -> pa.Table:
-        """Texts of two blocks that could link: with a group larger than a block, or (``host`` is NULL) with another text."""
-        ids, labels, sizes, n, block, low, high = (
-            np.asarray(table[c]) for c in ("id", "label", "members", "n", "block", "low", "high"))
+def _close(similarity: float) -> Callable:
+    def close(table: pa.Table) -> pa.Table:
+        """Texts of two blocks that could link with one of another group."""
+        labels, n, block, low, high = (np.asarray(table[c]) for c in ("label", "n", "block", "low", "high"))
         registers, n = _registers(table["registers"]), n.astype(np.float64)
-        right = np.flatnonzero(block == high[0])
-        found, close = [np.zeros((0, 2), dtype=np.int64)], np.zeros(len(ids), dtype=bool)
+        right, found = np.flatnonzero(block == high[0]), np.zeros(len(n), dtype=bool)
         for at in np.flatnonzero(block == low[0]):
             other = right[np.searchsorted(right, at, "right"):] if low[0] == high[0] else right
-            near = (np.minimum(n[other], n[at]) >= similarity * np.maximum(n[other], n[at])) & (labels[other] != labels[at])
-            other = other[near]
+            other = other[(np.minimum(n[other], n[at]) >= similarity * np.maximum(n[other], n[at])) & (labels[other] != labels[at])]
             other = other[_could_link(registers[at], registers[other], n[at], n[other], similarity)]
-            if len(other):
-                large = np.maximum(sizes[other], sizes[at]) > block_size
-                close[other[~large]] = True
-                close[at] |= not large.all()
-                other = other[large]
-                larger = (sizes[other] > sizes[at]) | (sizes[other] == sizes[at]) & (labels[other] < labels[at])
-                guest, host = np.where(larger, ids[at], ids[other]), np.where(larger, labels[other], labels[at])
-                found.append(np.unique(np.stack([guest, host], 1), axis=0))
-        found = np.unique(np.concatenate(found), axis=0)
-        rest = table.filter(pa.array(close)).select(["id", "band", "low", "high", "block", "label"])
-        hosted = pa.table({"id": found[:, 0], "host": found[:, 1]})
-        both = pa.concat_tables([hosted, rest], promote_options="default")
-        return both.select(["id", "host", "band", "low", "high", "block", "label"])
-
-    return guests
+            found[other] = True
+            found[at] |= len(other) > 0
+        return table.filter(pa.array(found)).select(["id", "band", "low", "high", "block", "label"])
+
+    return close
 
 
 def _joining_links(similarity: float) -> Callable:
@@ -224,16 +211,20 @@ def _joined_groups(similarity: float) -> Callable:
         """Guests that link with a member of this block of a group, with the group's label."""
         guest = np.asarray(table["guest"]).astype(bool)
         sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table["shingles"]]
-        members = [sets[i] for i in np.flatnonzero(~guest)]
-        found = []
-        if members:
-            sizes = np.array([len(x) for x in members])
-            starts, shingles = np.concatenate([[0], np.cumsum(sizes)[:-1]]), np.concatenate(members)
+        sizes, members, found = np.array([len(x) for x in sets]), np.flatnonzero(~guest), []
+        if len(members):
+            values, codes = np.unique(np.concatenate([sets[i] for i in members]), return_inverse=True)
+            starts, own = np.cumsum(sizes[members]) - sizes[members], np.zeros(len(values), dtype=bool)
             for at in np.flatnonzero(guest):
-                own = sets[at]
-                place = np.minimum(np.searchsorted(own, shingles), len(own) - 1)
-                common = np.add.reduceat((own[place] == shingles).astype(np.int64), starts)
-                if (100 * common >= percent * (len(own) + sizes - common)).any():
+                place = np.minimum(np.searchsorted(values, sets[at]), len(values) - 1)
+                place = place[values[place] == sets[at]]
+                # No member can share more shingles than the whole block does.
+                if 100 * len(place) < percent * sizes[at]:
+                    continue
+                own[place] = True
+                common = np.add.reduceat(own[codes], starts, dtype=np.int64)
+                own[place] = False
+                if (100 * common >= percent * (sizes[at] + sizes[members] - common)).any():
                     found.append(table["id"][int(at)].as_py())
         return pa.table({"a": pa.array(found, pa.int64()), "b": pa.array([table["host"][0].as_py()] * len(found), pa.int64())})
 
@@ -301,7 +292,10 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     groups = labels.groupBy("component_id").agg(F.count("*").alias("members"))
     members = (shared.select("band", "id", "size").join(labels.join(groups, "component_id"), "id", "left")
                .select("band", "id", "size", F.coalesce("component_id", "id").alias("label"), F.coalesce("members", F.lit(1)).alias("members")))
-    split = members.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    # Buckets that hold the same members tell the same; those of one group tell nothing.
+    split = (members.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count("*").alias("n"),
+                                         F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("print"))
+             .where("least < most").groupBy("n", "print").agg(F.min("band").alias("band")))
     members = checkpoint(members.join(split.select("band"), "band"))
 
     small, large = members.where(F.col("size") <= SMALL), members.where(F.col("size") > SMALL)
@@ -309,15 +303,18 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     apart = (small.join(other, "band").where("label < other_label")
              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
-    sized = large.join(registers, "id")
-    parts = sized.groupBy("band").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("parts"))
+    # A group larger than a block stays where it is: the others of its buckets are its guests.
+    hosts = large.where(F.col("members") > BLOCK).select("band", F.col("label").alias("host"), F.col("members").alias("host_members")).distinct()
+    guests = checkpoint(large.join(hosts, "band").where("label != host and (members < host_members or members = host_members and label > host)")
+                        .select("id", "host").distinct())
+    sized = large.where(F.col("members") <= BLOCK).join(registers, "id")
+    parts = (sized.groupBy("band").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("parts"),
+                                       F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("band", "parts"))
     blocks = (sized.join(parts, "band").withColumn("block", _block()).withColumn("other", _every_part())
               .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    could_link = checkpoint(blocks.groupBy("band", "low", "high").applyInArrow(
-        _guests(similarity, BLOCK), "id bigint, host bigint, band bigint, low int, high int, block int, label bigint"))
-    joining = (could_link.where("host is null").drop("host").join(sets, "id").groupBy("band", "low", "high")
-               .applyInArrow(_joining_links(similarity), "a bigint, b bigint"))
-    guests = could_link.where("host is not null").select("id", "host").distinct()
+    close = blocks.groupBy("band", "low", "high").applyInArrow(
+        _close(similarity), "id bigint, band bigint, low int, high int, block int, label bigint")
+    joining = close.join(sets, "id").groupBy("band", "low", "high").applyInArrow(_joining_links(similarity), "a bigint, b bigint")
     hosted = guests.select("host").distinct().join(labels.withColumnRenamed("component_id", "host"), "host")
     parts = (hosted.groupBy("host").agg(_parts(BLOCK))
              .join(guests.groupBy("host").agg(_parts(BLOCK).alias("guest_parts")), "host"))

@@ -108,6 +108,31 @@ def test_a_large_group_of_near_copies_is_whole(spark):
     assert {r["component_id"] for r in groups} == {1}
 
 
+def test_texts_beside_a_group_larger_than_a_block(spark):
+    """Brute force gives the same groups for 1,100 near copies, texts that only one of these links with, and texts just too different."""
+    rng = random.Random(10)
+    base = _words(rng, 60).split()
+
+    def changed(*places: int, mark: str) -> str:
+        return " ".join(f"{word}{mark}" if at in places else word for at, word in enumerate(base))
+
+    texts = [" ".join(base)] + [changed(5 + i % 50, mark=f"n{i}") for i in range(1_100)]
+    texts += [texts[i].replace(base[1], "other", 1).replace(base[58], f"last{i}") for i in range(1, 60)]
+    texts += [changed(10, 20 + i % 7, 40, mark=f"m{i}") for i in range(100)] + [changed(10, 21, 40, mark=f"m{i % 5}") + f" end{i}" for i in range(20)]
+    rng.shuffle(texts)
+    words = [_lower(text).split() for text in texts]
+    sets = [{tuple(own[k:k + 5]) for k in range(len(own) - 4)} for own in words]
+    group = list(range(len(sets)))
+    for a, one in enumerate(sets):
+        for b in range(a):
+            if group[a] != group[b] and 4 * (common := len(one & sets[b])) >= 3 * (len(one) + len(sets[b]) - common):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    assert len(set(group)) > 50
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in minhash_dedup.group_near_copies(docs).collect()} == dict(enumerate(group))
+
+
 def test_a_large_bucket_returns_few_rows():
     rng = random.Random(8)
     shared = _words(rng, 200)
@@ -118,12 +143,23 @@ def test_a_large_bucket_returns_few_rows():
     sets = pa.Table.from_batches(minhash_dedup._sets(5)([pa.record_batch({"id": pa.array(range(n)), "text": column})]))
     table = pa.table({"id": range(n), "label": range(n), "members": [1] * n, "n": sketch["n"], "registers": sketch["registers"], "band": [7] * n,
                       "block": pa.array([0] * n, pa.int32()), "low": pa.array([0] * n, pa.int32()), "high": pa.array([0] * n, pa.int32())})
-    close = minhash_dedup._guests(0.75, 1_000)(table)
-    assert 100 < close.num_rows <= n and close["host"].null_count == close.num_rows
+    assert 100 < minhash_dedup._close(0.75)(table).num_rows <= n
     links = minhash_dedup._joining_links(0.75)(table.append_column("shingles", sets["shingles"]))
     assert sorted(zip(*links.to_pydict().values(), strict=True)) == [(i, 120 + i) for i in range(5)]
 
 
+def test_line_runs_are_joined_as_they_lie(spark):
+    """The anti-join of a batch with a run shuffles the batch alone."""
+    runs = line_dedup.LineRuns(spark)
+    batch = spark.range(5_000).selectExpr("id % 700 as h1", "id % 7 as h2", "id")
+    runs.add(batch)
+    kept = batch.groupBy("h1", "h2").agg(F.min("id").alias("owner")).join(spark.table(runs.runs[0]).hint("merge"), ["h1", "h2"], "left_anti")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+    assert kept.count() == 0
+    runs.unlist()
+
+
 def test_benchmark_passages_and_their_places(spark, docs):
     item = "The quick brown fox, number 7, jumps over one lazy dog and runs away home"
     text = "Intro: é THE QUICK (brown) fox number 7 jumps over one lazy dog and runs off. End"
