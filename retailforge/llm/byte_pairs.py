@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, pairwise
 from pathlib import Path
 from uuid import uuid4
@@ -41,11 +41,13 @@ BEYOND_CHUNK = regex.compile(r"(?<![^ \t-\r])((?:[\x00-\x08\x0E-\x1F!-;=-\u017F]
 #: Words of up to so many bytes are merged together and remembered; there are so many of these at most.
 SHORT, MOST_KEPT = 65, 400_000
 #: Characters of text that are encoded together, unless one text has more.
-TEXT_CHARS = 1 << 21
+TEXT_CHARS = 1 << 20
+#: Rows that are decoded together.
+DECODED_ROWS = 500
 
 #: Above every rank.
 NONE = 1 << 30
-_loaded: tuple[str, BytePairs] | None = None
+_loaded: tuple[str, BytePairs | dict[int, str]] | None = None
 
 
 def _byte_names() -> list[str]:
@@ -82,7 +84,6 @@ class BytePairs:
         self.normalise, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")" if special else "(?!)")
-        self.names = {at: name for name, at in (vocab | special).items()}
         self.own = {name: (at,) for name, at in special.items()}
         self.known = dict(self.own)
 
@@ -212,24 +213,33 @@ class BytePairs:
             self._learn(set().union(*split) if len(self.known) + len(new) > MOST_KEPT else new)
         return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), dtype=np.int32) for words in split]
 
-    def decode(self, ids: list[int]) -> str:
-        """The tokens' names with a space between them; ids without a name are left out."""
-        try:
-            return " ".join(map(self.names.__getitem__, ids))
-        except KeyError:
-            return " ".join(self.names[i] for i in ids if i in self.names)
+
+def token_names(source: str) -> dict[int, str]:
+    """The name of every token of a vocabulary, special ones included."""
+    spec = json.loads(source)
+    return {at: name for name, at in spec["model"]["vocab"].items()} | {token["id"]: token["content"] for token in spec["added_tokens"]}
+
+
+def join_names(names: dict[int, str], ids: list[int]) -> str:
+    """The tokens' names with a space between them; ids without a name are left out."""
+    try:
+        return " ".join(map(names.__getitem__, ids))
+    except KeyError:
+        return " ".join(names[i] for i in ids if i in names)
 
 
 class _Sent:
-    """A vocabulary that was sent to the executors; a worker process builds it once."""
+    """A vocabulary that was sent to the executors; a worker process reads it once for each use."""
 
-    def __init__(self, df: DataFrame, path: str):
+    def __init__(self, df: DataFrame, path: str, read: Callable):
         self.source, self.key = df.sparkSession.sparkContext.broadcast(Path(path).read_text(encoding="utf-8")), uuid4().hex
+        self.read = read
 
-    def get(self) -> BytePairs:
+    def get(self):
         global _loaded
         if _loaded is None or _loaded[0] != self.key:
-            _loaded = self.key, BytePairs(self.source.value)
+            _loaded = None  # makes room first
+            _loaded = self.key, self.read(self.source.value)
         return _loaded[1]
 
 
@@ -242,7 +252,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", te
     NULL or empty text has none. Ids may repeat or be NULL. Other columns are
     not read.
     """
-    sent = _Sent(docs, vocabulary)
+    sent = _Sent(docs, vocabulary, BytePairs)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = sent.get()
@@ -268,14 +278,16 @@ def decode_ids(tokens: DataFrame, vocabulary: str, ids_column: str = "ids", outp
     Special tokens stay. Without ids (NULL or none) the text is empty. A
     column named ``output`` is replaced; all others stay as they are.
     """
-    sent = _Sent(tokens, vocabulary)
+    sent = _Sent(tokens, vocabulary, token_names)
     tokens = tokens.drop(output) if output != ids_column else tokens
     at = tokens.columns.index(ids_column)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = sent.get()
+        names = sent.get()
         for batch in batches:
-            texts = [pairs.decode(ids.values.to_pylist() if ids.is_valid else []) for ids in batch.column(at)]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, output])
+            for start in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(start, DECODED_ROWS)
+                texts = [join_names(names, ids.values.to_pylist() if ids.is_valid else []) for ids in part.column(at)]
+                yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, output])
 
     return tokens.mapInArrow(decode, StructType([*tokens.schema.fields, StructField(output, StringType())]))

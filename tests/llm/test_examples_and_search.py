@@ -56,8 +56,9 @@ def test_token_ids_are_those_of_the_library(docs, texts, vocabulary):
 
 def test_the_leftmost_pair_of_the_lowest_rank_is_merged_first(vocabulary):
     with open(vocabulary, encoding="utf-8") as file:
-        pairs = byte_pairs.BytePairs(file.read())
-    vocab = {name: at for at, name in pairs.names.items()}
+        source = file.read()
+    pairs, names = byte_pairs.BytePairs(source), byte_pairs.token_names(source)
+    vocab = {name: at for at, name in names.items()}
     rng = random.Random(2)
     for _ in range(300):
         word = "".join(rng.choice("aabehilnrst") for _ in range(rng.randrange(1, 40)))
@@ -68,9 +69,9 @@ def test_the_leftmost_pair_of_the_lowest_rank_is_merged_first(vocabulary):
                 break
             at = ranks.index(min(ranks))
             symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
-        assert [pairs.names[i] for i in pairs.merge(word.encode())] == symbols
+        assert [names[i] for i in pairs.merge(word.encode())] == symbols
         if len(word) > 1:
-            assert [pairs.names[i] for i in pairs.merge_together([word.encode()], 64)[0]] == symbols
+            assert [names[i] for i in pairs.merge_together([word.encode()], 64)[0]] == symbols
 
 
 def _example(number: int, text: str, seed: int) -> tuple:
