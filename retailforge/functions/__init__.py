@@ -3,6 +3,7 @@
 from retailforge.functions.dates import (
     age_band,
     age_years,
+    clock_micros,
     days_between,
     is_leap_year,
     is_weekend,
@@ -35,7 +36,7 @@ from retailforge.functions.text import (
 )
 
 __all__ = [
-    "age_band", "age_years", "days_between", "is_leap_year", "is_weekend", "parse_date",
+    "age_band", "age_years", "clock_micros", "days_between", "is_leap_year", "is_weekend", "parse_date",
     "parse_datetime", "parse_datetime_as_date", "semester", "week_of_month",
     "clamp_stock", "credit_days", "discount_magnitude", "low_stock_flag", "parse_decimal_comma",
     "parse_float", "parse_int", "percent_to_fraction", "repair_sign",

@@ -108,3 +108,10 @@ def is_weekend(d: Column | str) -> Column:
 def is_leap_year(d: Column | str) -> Column:
     """Gregorian leap year: the year's last day is day 366."""
     return F.dayofyear(F.make_date(F.year(_col(d)), F.lit(12), F.lit(31))) == 366
+
+
+def clock_micros(time: Column | str) -> Column:
+    """Microseconds from 1970 to a time without a zone, whatever zone the session has."""
+    t = _col(time)
+    seconds = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint") * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")

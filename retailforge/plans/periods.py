@@ -148,8 +148,8 @@ def delivery_time_percentiles(spark: SparkSession, raw_dir: str, percentiles: Se
     Each task sums up its own shipments, so a carrier with most of them costs
     no more than the others. Ranks are right to about 0.01 points.
     """
-    seconds = F.timestamp_diff("MICROSECOND", F.col("shipping_date"), F.col("estimated_delivery_date")) / 1e6
-    hours = Model(spark, raw_dir, lake=_lake(spark, root)).gold("fct_shipments").select("shipping_company", (seconds / 3600).alias("hours"))
+    spent = R.clock_micros("estimated_delivery_date") - R.clock_micros("shipping_date")
+    hours = Model(spark, raw_dir, lake=_lake(spark, root)).gold("fct_shipments").select("shipping_company", (spent / 3.6e9).alias("hours"))
     asked = sorted(set(percentiles))
     found = hours.where("hours is not null").groupBy("shipping_company").agg(
         F.count("*").alias("n_shipments"), F.percentile_approx("hours", [p / 100 for p in asked], 10_000).alias("hours"))
