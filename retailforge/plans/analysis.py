@@ -110,6 +110,7 @@ def dimension_history(spark: SparkSession, raw_dir: str, root: str | None = None
     """Write every past version of customers, employees and products, and list their periods.
 
     Each table goes to ``root/history/<name>`` with all its silver columns.
+    :func:`~retailforge.sources.lake.load_table` reads it as it is after erasures.
     """
     root = root or new_run_root(spark, "dimension-history")
     cleaned = {"customers": clean_customers(read_raw(spark, raw_dir, "raw_customers"), as_of),

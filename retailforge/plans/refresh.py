@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 
 from retailforge.plans import gold, silver
 from retailforge.plans.model import read_raw
-from retailforge.sources.lake import Lake, path_exists, read_text, write_text
+from retailforge.sources.files import path_exists, read_text, write_text
+from retailforge.sources.lake import Lake
 from retailforge.sources.schemas import GOLD, GOLD_TABLES, SILVER, SILVER_TABLES, ZONES
 
 SEED_STEP = (SILVER, "trf_promotions", "seed")

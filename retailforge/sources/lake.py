@@ -10,7 +10,8 @@ Layout under a root folder:
 
 Readers take the newest version that has ``_SUCCESS`` or a stream's commit
 log, so a publish replaces a table's rows atomically, a write stopped half
-way is never seen, and nothing is ever deleted. Old versions stay for time travel or a retention
+way is never seen, and nothing is ever deleted. Single rows are changed through
+:mod:`retailforge.sources.changes`. Old versions stay for time travel or a retention
 job the operator runs. The root should be a shared folder every executor
 reaches, such as the one the session names in ``spark.checkpoint.dir``.
 """
@@ -25,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql.types import StructType
 
+from retailforge.sources.changes import changed_paths
+from retailforge.sources.files import list_dirs, path_exists, resolve
 from retailforge.sources.schemas import RAW, ZONES, TableDef
 
 SUCCESS = "_SUCCESS"
@@ -32,55 +35,14 @@ STREAM_LOG = "_spark_metadata"
 VERSION_PREFIX = "version-"
 
 
-def _path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _path(spark, path)
-    return bool(fs.exists(p))
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path``; empty when it does not exist."""
-    fs, p = _path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
-
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a batch job finished ``folder``, or a stream has committed rows to it."""
     if path_exists(spark, f"{folder}/{SUCCESS}"):
         return True
-    fs, log = _path(spark, f"{folder}/{STREAM_LOG}")
+    fs, log = resolve(spark, f"{folder}/{STREAM_LOG}")
     return fs.exists(log) and any(not s.getPath().getName().startswith(".") for s in fs.listStatus(log))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file, replacing one of the same name."""
-    fs, p = _path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _path(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
 def default_root(spark: SparkSession, name: str = "retailforge-lake") -> str:
     """A folder under the session's shared checkpoint folder.
 
@@ -109,8 +71,20 @@ def new_run_root(spark: SparkSession, name: str = "retailforge-lake") -> str:
 def read_table(spark: SparkSession, folder: str, name: str, file_format: str = "parquet",
                options: Mapping[str, str] | None = None) -> DataFrame:
     """The table ``name`` stored as ``<folder>/<name>.<file_format>``, in any format that Spark reads."""
-    path = f"{folder.rstrip('/')}/{name}.{file_format}"
-    return spark.read.format(file_format).options(**(options or {})).load(path)
+    return load_table(spark, f"{folder.rstrip('/')}/{name}.{file_format}", file_format, options)
+
+
+def load_table(spark: SparkSession, path: str, file_format: str = "parquet", options: Mapping[str, str] | None = None,
+               schema: StructType | None = None) -> DataFrame:
+    """The rows of one table folder, with the changes made to its files since they were written."""
+    def load(paths: str | list[str]) -> DataFrame:
+        reader = spark.read.format(file_format).options(**(options or {}))
+        return (reader.schema(schema) if schema else reader).load(paths)
+
+    files = changed_paths(spark, path, load)
+    if files is None:
+        return load(path)
+    return load(files) if files else load(path).limit(0)
 
 
 def stream_files(spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet",
@@ -178,7 +152,7 @@ class Lake:
 
     def read_version(self, path: str, table: TableDef) -> DataFrame:
         """The rows of one version; a stream may have committed it without any."""
-        return self.spark.read.format(self.file_format).options(**self.options).schema(table.schema).load(path)
+        return load_table(self.spark, path, self.file_format, self.options, table.schema)
 
     def read(self, zone: str, name: str) -> DataFrame:
         path = self.current(zone, name)

@@ -29,7 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retailforge.operators.frames import keep_latest_per_key
 from retailforge.plans import gold, silver
-from retailforge.sources.lake import Lake, path_exists, stream_files
+from retailforge.sources.files import path_exists
+from retailforge.sources.lake import Lake, stream_files
 from retailforge.sources.schemas import GOLD_TABLES, RAW_TABLES, SILVER_TABLES, ZONES, TableDef
 from retailforge.streaming.sales import append_rows, stream_clean_sales
 
@@ -100,9 +101,8 @@ def _take_in_keys(lake: Lake, name: str, gold_name: str) -> int:
         if here.current("silver", name):
             known = here.read("silver", name)
             rows = rows.unionByName(_without_default(known) if name == "trf_promotions" else known)
-        here.publish(keep_latest_per_key(rows, KEYED[name]), table)
-        if name == "trf_promotions":
-            here.publish(silver.seed_default_promotion(here.read("silver", name)), table)
+        latest = keep_latest_per_key(rows, KEYED[name])
+        here.publish(silver.seed_default_promotion(latest) if name == "trf_promotions" else latest, table)
         here.publish(gold.GOLD_JOBS[gold_name][1](here.read("silver", name)), GOLD_TABLES[gold_name])
 
     writer = stream_files(lake.spark, source, RAW_TABLES[raw_name].schema).writeStream.foreachBatch(merge)

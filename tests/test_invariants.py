@@ -10,7 +10,8 @@ from retailforge.plans import entrypoints as E
 from compare import run_job
 from retailforge.plans import silver
 from retailforge.plans.model import Model, read_raw
-from retailforge.sources.lake import list_dirs, Lake
+from retailforge.sources.files import list_dirs
+from retailforge.sources.lake import Lake
 
 
 def test_keys_unique_after_dedup(spark, odd):
