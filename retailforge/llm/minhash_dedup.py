@@ -156,9 +156,9 @@ def _confirmed(similarity: float) -> Callable:
     return confirmed
 
 
-def _close(similarity: float) -> Callable:
+def _close(similarity: float, columns: list[str]) -> Callable:
     def close(table: pa.Table) -> pa.Table:
-        """Texts of two blocks that could link with one of another group."""
+        """The given columns of the texts of two blocks that could link with one of another group."""
         labels, n, block, low, high = (np.asarray(table[c]) for c in ("label", "n", "block", "low", "high"))
         registers, n = _registers(table["registers"]), n.astype(np.float64)
         right, found = np.flatnonzero(block == high[0]), np.zeros(len(n), dtype=bool)
@@ -168,7 +168,7 @@ def _close(similarity: float) -> Callable:
             other = other[_could_link(registers[at], registers[other], n[at], n[other], similarity)]
             found[other] = True
             found[at] |= len(other) > 0
-        return table.filter(pa.array(found)).select(["id", "band", "low", "high", "block", "label"])
+        return table.filter(pa.array(found)).select(columns)
 
     return close
 
@@ -209,7 +209,7 @@ def _joined_groups(similarity: float) -> Callable:
 
     def joined(table: pa.Table) -> pa.Table:
         """Guests that link with a member of this block of a group, with the group's label."""
-        guest = np.asarray(table["guest"]).astype(bool)
+        guest = np.asarray(table["block"]) == 1
         sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table["shingles"]]
         sizes, members, found = np.array([len(x) for x in sets]), np.flatnonzero(~guest), []
         if len(members):
@@ -313,16 +313,20 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     blocks = (sized.join(parts, "band").withColumn("block", _block()).withColumn("other", _every_part())
               .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
     close = blocks.groupBy("band", "low", "high").applyInArrow(
-        _close(similarity), "id bigint, band bigint, low int, high int, block int, label bigint")
+        _close(similarity, ["id", "band", "low", "high", "block", "label"]), "id bigint, band bigint, low int, high int, block int, label bigint")
     joining = close.join(sets, "id").groupBy("band", "low", "high").applyInArrow(_joining_links(similarity), "a bigint, b bigint")
     hosted = guests.select("host").distinct().join(labels.withColumnRenamed("component_id", "host"), "host")
     parts = (hosted.groupBy("host").agg(_parts(BLOCK))
              .join(guests.groupBy("host").agg(_parts(BLOCK).alias("guest_parts")), "host"))
-    met = (hosted.join(parts, "host").select("host", "id", _block().alias("block"), _every_part("guest_parts").alias("guest_block"),
-                                             F.lit(False).alias("guest"))
-           .union(guests.join(parts, "host").select("host", "id", _every_part().alias("block"), _block("guest_parts").alias("guest_block"),
-                                                    F.lit(True).alias("guest"))))
-    joined = met.join(sets, "id").groupBy("host", "block", "guest_block").applyInArrow(_joined_groups(similarity), "a bigint, b bigint")
+    # Members are block 0 and guests block 1 of each pair of parts; only those that could link bring their sets.
+    met = (hosted.join(parts, "host").select("host", "id", _block().alias("part"), _every_part("guest_parts").alias("guest_part"),
+                                             F.lit(0).alias("block"), F.col("host").alias("label"))
+           .union(guests.join(parts, "host").select("host", "id", _every_part().alias("part"), _block("guest_parts").alias("guest_part"),
+                                                    F.lit(1).alias("block"), F.bitwise_not("host").alias("label"))))
+    pair = ["host", "part", "guest_part"]
+    near = (met.withColumns({"low": F.lit(0), "high": F.lit(1)}).join(registers, "id").groupBy(*pair)
+            .applyInArrow(_close(similarity, ["id", *pair, "block"]), "id bigint, host bigint, part int, guest_part int, block int"))
+    joined = near.join(sets, "id").groupBy(*pair).applyInArrow(_joined_groups(similarity), "a bigint, b bigint")
     labels = components(first.union(links(apart)).union(joining).union(joined))
 
     found = (sketches.select("id", *same).join(classes, same, "left")

@@ -143,7 +143,7 @@ def test_a_large_bucket_returns_few_rows():
     sets = pa.Table.from_batches(minhash_dedup._sets(5)([pa.record_batch({"id": pa.array(range(n)), "text": column})]))
     table = pa.table({"id": range(n), "label": range(n), "members": [1] * n, "n": sketch["n"], "registers": sketch["registers"], "band": [7] * n,
                       "block": pa.array([0] * n, pa.int32()), "low": pa.array([0] * n, pa.int32()), "high": pa.array([0] * n, pa.int32())})
-    assert 100 < minhash_dedup._close(0.75)(table).num_rows <= n
+    assert 100 < minhash_dedup._close(0.75, ["id"])(table).num_rows <= n
     links = minhash_dedup._joining_links(0.75)(table.append_column("shingles", sets["shingles"]))
     assert sorted(zip(*links.to_pydict().values(), strict=True)) == [(i, 120 + i) for i in range(5)]
 
