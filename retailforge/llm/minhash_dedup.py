@@ -22,6 +22,7 @@ function dealt over all registers, leaves no register of a short text empty.)
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -251,6 +252,18 @@ def _beside(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
     return pairs.select("a", "b", *(f"{side}_{c}" for c in columns for side in ("a", "b")))
 
 
+def _settle(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df``, and let Spark remove the shuffle files of finished steps now.
+
+    It does so when the driver collects garbage, which may be long after the
+    many small steps here have filled the disks.
+    """
+    df = checkpoint(df)
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.java.lang.System.gc()
+    return df
+
+
 def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                       similarity: float = 0.75, shingle_words: int = 5) -> DataFrame:
     """Group texts whose sets of word shingles have a Jaccard similarity of at least ``similarity``.
@@ -265,23 +278,23 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     judged as one document. Other columns are not read.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    sketches = checkpoint(texts.mapInArrow(
+    sketches = _settle(texts.mapInArrow(
         _sketch(shingle_words), "id bigint, n bigint, f1 bigint, f2 bigint, registers binary, bands array<bigint>"))
     same = ["n", "f1", "f2"]
     classes = sketches.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("head"))
     heads = sketches.select("id", *same, "bands").join(classes, same).where("id = head")
     bands = heads.select("id", F.explode("bands").alias("band"))
     sizes = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    shared = checkpoint(bands.join(sizes, "band"))
+    shared = _settle(bands.join(sizes, "band"))
 
     involved = shared.select("id").distinct()
-    sets = checkpoint(texts.join(involved, "id", "left_semi").mapInArrow(_sets(shingle_words), "id bigint, shingles binary")
+    sets = _settle(texts.join(involved, "id", "left_semi").mapInArrow(_sets(shingle_words), "id bigint, shingles binary")
                       .dropDuplicates(["id"]))
-    registers = checkpoint(sketches.join(involved, "id", "left_semi").select("id", "n", "registers").dropDuplicates(["id"]))
+    registers = _settle(sketches.join(involved, "id", "left_semi").select("id", "n", "registers").dropDuplicates(["id"]))
 
     def links(pairs: DataFrame) -> DataFrame:
         likely = _beside(pairs, registers, "registers", "n").mapInArrow(_likely(similarity), "a bigint, b bigint")
-        return checkpoint(_beside(likely, sets, "shingles").mapInArrow(_confirmed(similarity), "a bigint, b bigint"))
+        return _settle(_beside(likely, sets, "shingles").mapInArrow(_confirmed(similarity), "a bigint, b bigint"))
 
     ranks = shared.groupBy("id").agg(F.sum("size").alias("rank"))
     centers = (shared.join(ranks, "id").groupBy("band")
@@ -296,7 +309,7 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     split = (members.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count("*").alias("n"),
                                          F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("print"))
              .where("least < most").groupBy("n", "print").agg(F.min("band").alias("band")))
-    members = checkpoint(members.join(split.select("band"), "band"))
+    members = _settle(members.join(split.select("band"), "band"))
 
     small, large = members.where(F.col("size") <= SMALL), members.where(F.col("size") > SMALL)
     other = small.select("band", F.col("id").alias("other"), F.col("label").alias("other_label"))
@@ -305,7 +318,7 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     # A group larger than a block stays where it is: the others of its buckets are its guests.
     hosts = large.where(F.col("members") > BLOCK).select("band", F.col("label").alias("host"), F.col("members").alias("host_members")).distinct()
-    guests = checkpoint(large.join(hosts, "band").where("label != host and (members < host_members or members = host_members and label > host)")
+    guests = _settle(large.join(hosts, "band").where("label != host and (members < host_members or members = host_members and label > host)")
                         .select("id", "host").distinct())
     sized = large.where(F.col("members") <= BLOCK).join(registers, "id")
     parts = (sized.groupBy("band").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("parts"),
@@ -327,7 +340,7 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     near = (met.withColumns({"low": F.lit(0), "high": F.lit(1)}).join(registers, "id").groupBy(*pair)
             .applyInArrow(_close(similarity, ["id", *pair, "block"]), "id bigint, host bigint, part int, guest_part int, block int"))
     joined = near.join(sets, "id").groupBy(*pair).applyInArrow(_joined_groups(similarity), "a bigint, b bigint")
-    labels = components(first.union(links(apart)).union(joining).union(joined))
+    labels = components(_settle(first.union(links(apart)).union(joining).union(joined)))
 
     found = (sketches.select("id", *same).join(classes, same, "left")
              .join(labels.withColumnRenamed("id", "head"), "head", "left"))
