@@ -7,7 +7,8 @@ sections beside it, or beside an element around it, that read like more text.
 Menus, headers, footers, sidebars, adverts, forms and comments take no part. A
 class, id or role that says so counts only where it does not hold most of the
 page's text, and one that can also mean layout, such as "widget", only where
-little else than links or labels is inside.
+little else than links or labels is inside. A notice or advert is left out
+unless a third of the article's text is in it.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A comment, an element whose content is not markup, another declaration, or a tag.
+#: A comment, an element whose content is not part of the text, another declaration, or a tag. Of the elements in
+#: EMBEDDED, only closed ones are passed over whole.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|iframe|svg|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(iframe|svg|select)\b(?:[^>]*/>|[^>]*>[^<]*+(?:<(?!/?\2\b)[^<]*+)*+</\2\s*>)"
     r"|<[!?][^>]*>"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""",
     re.DOTALL | re.IGNORECASE)
@@ -35,8 +38,10 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
     "sub sup time tt u var wbr".split())
+#: Left open, such an element ends with the one around it, or where a block of text begins.
+EMBEDDED = frozenset("iframe svg select".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-LEFT_OUT = frozenset("head nav header footer aside form menu dialog button fieldset object canvas audio video".split())
+LEFT_OUT = EMBEDDED | frozenset("head nav header footer aside form menu dialog button fieldset object canvas audio video".split())
 #: Words in an element's class, id or role that mark it as not part of the article.
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments complementary contentinfo "
@@ -46,6 +51,8 @@ LEFT_OUT_NAMES = frozenset(
 DOUBTFUL_NAMES = frozenset(
     "alert alerts banner form header notice notices notification notifications promo promoted promotion related replies "
     "reply respond search share sharing social widget".split())
+#: Those of them that tell of a notice or an advert. It stays only where it holds much of the article.
+NOTICE_NAMES = frozenset("alert alerts banner notice notices notification notifications promo promoted promotion".split())
 #: Such words written together with others, as in "commentlist", "topnav" or "adbox".
 _GLUED_NAME = re.compile(
     r"(?:top|side|main|site|sub|bottom|foot)(?:nav|menu)|(?:top|side|bottom|foot|cookie)bar"
@@ -100,8 +107,8 @@ class _Page:
         for found in _MARKUP.finditer(html):
             self._add(html[at:found.start()])
             at = found.end()
-            if found[3]:
-                self._tag(found[3].lower(), bool(found[2]), found[4])
+            if found[4]:
+                self._tag(found[4].lower(), bool(found[3]), found[5])
         self._add(html[at:])
         self._end_block()
         self.doubtful = [False] * len(self.tags)
@@ -144,6 +151,8 @@ class _Page:
             return
         if name in VOID:
             return
+        if name in SCOPES or name in PROSE or name in HEADINGS:
+            self._close(EMBEDDED, SCOPES)
         if self.tags[self._open[-1]] == "p":
             self._open.pop()  # no block lies inside a paragraph
         if name in ENDS_OPEN:
@@ -180,11 +189,12 @@ def _leave_out_by_name(page: _Page) -> None:
             held.update(dict.fromkeys(around[element], len(text) - links))
     layout = {name for name, size in held.items() if 3 * size > 2 * total}
     count = len(page.tags)
-    doubtful, out = [False] * count, [False] * count
+    doubtful, notice, out = [False] * count, [False] * count, [False] * count
     for e in range(1, count):
         names = page.names[e]
         words = frozenset().union(*map(_telling_words, names)).difference(*map(_telling_words, names & layout))
         doubtful[e] = bool(words)
+        notice[e] = not words.isdisjoint(NOTICE_NAMES) and titled.isdisjoint(names)
         out[e] = out[page.parents[e]] or not words <= DOUBTFUL_NAMES or page.tags[e] == "article" and bool(words)
     length, linked, prose = [0] * count, [0] * count, [False] * count
     for element, text, links in page.blocks:
@@ -198,7 +208,8 @@ def _leave_out_by_name(page: _Page) -> None:
         linked[page.parents[e]] += linked[e]
         prose[page.parents[e]] |= prose[e]
     for e in range(1, count):
-        out[e] = out[e] or out[page.parents[e]] or doubtful[e] and not (prose[e] and 3 * linked[e] < length[e])
+        out[e] = (out[e] or out[page.parents[e]] or doubtful[e] and not (prose[e] and 3 * linked[e] < length[e])
+                  or notice[e] and 3 * (length[e] - linked[e]) < total)
         page.doubtful[e] = doubtful[e] or page.doubtful[page.parents[e]]
     page.blocks = [block for block in page.blocks if not out[block[0]]]
 

@@ -35,13 +35,27 @@ def test_names_do_not_hide_the_article():
         ("share-buttons", "<a href=/s>Share</a>")))
     assert main_text(f"<article>{built}</article>") == f"T {PROSE} a b {PROSE}"
     some = f'<p>{PROSE}</p><div class="notice"><p>Mind the gap.</p></div><p>{PROSE}</p><div class=related><h3>More</h3><a href=/m>More</a></div>'
-    assert main_text(f"<article>{some}</article>") == f"{PROSE} Mind the gap. {PROSE}"
+    assert main_text(f"<article>{some}</article>") == f"{PROSE} {PROSE}"
+    for name in ("notice", "promo", "banner"):
+        assert main_text(f'<div><p>{PROSE}.</p><div class="{name}">One sentence, and no link.</div><p>{PROSE}.</p></div>') == f"{PROSE}. {PROSE}."
+        assert main_text(f'<article><p>Lead.</p><div class="{name}"><p>{PROSE}</p></div><p>{PROSE}</p></article>') == f"Lead. {PROSE} {PROSE}"
+        assert main_text(f'<div class="{name}-title"><h1>T</h1></div><article><p>{PROSE}</p></article>') == PROSE
+        assert main_text(f'<article><div class="{name}"><h1>T</h1></div><p>{PROSE}</p></article>') == f"T {PROSE}"
     page = f'<div class="menu">Home</div><div class=post><h1>T</h1><p>{PROSE}</p></div><div class=comments><p>{PROSE}, {PROSE}, {PROSE}</p></div>'
     for name in ("header-fixed", "sidebar-right", "comments-open"):
         assert main_text(f'<body><div class="{name}">{page}</div></body>') == f"T {PROSE}"
     assert main_text(f"<div class=ad><p>{PROSE}</p></div><article><p>Short.</p></article>") == "Short."
 
 
+@pytest.mark.parametrize("inside", [
+    '<svg width="1"/>', "<svg><path d=x /><title>icon</title></svg>", "<svg><svg><text>a</text></svg><text>b</text></svg>",
+    "<svg><path d=x>", "<select><option>a<option>b", "<div><select><option>a</div>", "<iframe src=x>", "<iframe src=x />",
+    "<select><option>a</select>", "<SVG/><svg>a</SVG>"])
+def test_embedded_elements_take_no_text_with_them(inside):
+    assert main_text(f"<article><p>{PROSE}</p>{inside}<p>{PROSE}</p><svg><path d=y></svg><p>End.</p></article>") == f"{PROSE} {PROSE} End."
+    assert main_text("<article><p>wo<svg/>rd <svg><a>x</a></svg>here</p></article>") == "word here"
+
+
 def test_an_article_in_several_blocks_is_whole():
     row = f"<div class=row><div class=col><p>{PROSE}.</p><p>{PROSE}.</p></div></div>"
     links = "<div><ul><li><a href=/1>One</a><li><a href=/2>Two</a></ul></div>"
