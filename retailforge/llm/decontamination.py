@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StructType
 
-from retailforge.llm.graphs import checkpoint
+from retailforge.operators.graphs import checkpoint
 
 #: Words are runs of digits, ASCII letters and anything beyond ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailforge.llm.graphs import checkpoint, components
+from retailforge.operators.graphs import checkpoint, components
 
 SUBSPACES, CODES = 8, 64
 #: Vectors of a list, and queries to it, that meet in one task.

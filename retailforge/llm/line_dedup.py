@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailforge.llm.graphs import checkpoint
+from retailforge.operators.graphs import checkpoint
 from retailforge.sources.lake import new_run_root
 
 SPACE = " \t\n\x0b\x0c\r"

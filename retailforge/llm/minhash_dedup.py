@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailforge.llm.graphs import checkpoint, components
+from retailforge.operators.graphs import checkpoint, components
 from retailforge.llm.tokens import mix, split_words, text_slices
 
 BANDS, BAND_ROWS = 42, 6

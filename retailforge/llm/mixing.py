@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailforge.llm.graphs import checkpoint
+from retailforge.operators.graphs import checkpoint
 
 #: Leaves are planned on Spark's driver, one row each.
 MAX_LEAVES = 200_000

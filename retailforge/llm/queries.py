@@ -22,7 +22,7 @@ from retailforge.llm import (
     substring_dedup,
     url_filter,
 )
-from retailforge.llm.graphs import checkpoint
+from retailforge.operators.graphs import checkpoint
 from retailforge.llm.url_filter import Rule
 
 

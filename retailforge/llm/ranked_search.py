@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailforge.llm.graphs import checkpoint
+from retailforge.operators.graphs import checkpoint
 from retailforge.llm.tokens import split_words, text_slices
 
 #: Words are runs of digits, ASCII letters (A-Z as a-z) and anything beyond ASCII; other bytes become spaces.

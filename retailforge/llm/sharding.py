@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailforge.llm.graphs import checkpoint
+from retailforge.operators.graphs import checkpoint
 
 #: Bundles for each shard; a bundle then has about a thousandth of a shard.
 BUNDLES_PER_SHARD = 1024
