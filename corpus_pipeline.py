@@ -33,8 +33,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Half of the tokens left, mixed by the target weights; no document comes twice."""
-    return queries.mix_documents(docs, max_epochs=1).select(docs.columns)
+    """The largest mix in which each domain has its target weight; no document comes twice."""
+    return queries.mix_documents(docs, share=None, max_epochs=1).select(docs.columns)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ order until its budget is reached, in several epochs if it has too few.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -48,15 +49,27 @@ def leaf_budgets(supply: Mapping[Path, float], weights: Mapping[Path, float], bu
             for rest, tokens in leaf_budgets(branches[name], {p[1:]: w for p, w in weights.items() if p[:1] == (name,) and p[1:]}, part).items()}
 
 
+def largest_mix(supply: Mapping[Path, float], weights: Mapping[Path, float]) -> float:
+    """The most tokens for which no top branch runs short. Shortages below go to siblings, as always."""
+    tokens = Counter()
+    for path, n in supply.items():
+        tokens[path[:1]] += n
+    wanted = {branch: weights.get(branch, 1.0) for branch, n in tokens.items() if n}
+    return sum(wanted.values()) * min((tokens[branch] / weight for branch, weight in wanted.items() if weight), default=0.0)
+
+
 def count_words(text: Column) -> Column:
     """Words between ASCII white space, as a measure of tokens; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
 
 
-def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[Path, float], share: float,
+def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[Path, float], share: float | None,
                 tokens: Column, order: Column, max_epochs: int = 1, seed: int = 0) -> DataFrame:
     """Take ``share`` of all tokens, mixed by the weights of a tree of sources.
 
+    Without a ``share``, as many are taken as the top branches can give by
+    their weights without repeats.
+
     ``levels`` names the levels of the tree from the top and gives each
     document's branch; NULL is the branch "(none)". ``weights`` maps paths,
     such as ("web", "en"), to their weight among siblings (1 if not given).
@@ -78,8 +91,10 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
     if len(leaves) > MAX_LEAVES:
         raise ValueError(f"the tree {depth} has over {MAX_LEAVES} leaves; mix by coarser levels")
     supply = {tuple(r[0]): r[1] for r in leaves}
-    budgets = leaf_budgets({p: n * max_epochs for p, n in supply.items()}, weights, share * sum(supply.values())) if supply else {}
-    whole = {p: min(max_epochs, int(b // supply[p])) if supply[p] else 0 for p, b in budgets.items()}
+    budget = largest_mix(supply, weights) if share is None else share * sum(supply.values())
+    budgets = leaf_budgets({p: n * max_epochs for p, n in supply.items()}, weights, budget) if supply else {}
+    # A leaf that is to give all it has gives its empty documents too, whatever the rounding.
+    whole = {p: min(max_epochs, int(b * (1 + 1e-9) // supply[p])) if supply[p] else 0 for p, b in budgets.items()}
     plan = spark.createDataFrame(pa.table({
         "_path": pa.array([list(p) for p in budgets], pa.list_(pa.string())),
         "_whole": pa.array(list(whole.values()), pa.int32()),

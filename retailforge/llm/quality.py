@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from retailforge.llm.samples import in_sample
 from retailforge.llm.tokens import split_words, text_slices
 
 PASSAGE_BYTES = 512
@@ -147,8 +148,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     there are no examples.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where("id is not null and label is not null")
-    count = known.count()
-    chosen = known.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_000)) < int(min(1.0, max_examples / max(1, count)) * 1_000_000))
+    chosen = known.where(in_sample(F.col("id"), max_examples, known.count(), seed))
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     found = texts.join(F.broadcast(chosen), "id").select("label", "text").mapInArrow(_encode, "label int, bag binary").collect()
     if not found:

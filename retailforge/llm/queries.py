@@ -73,17 +73,17 @@ MIX_WEIGHTS = {("crawl",): 1, ("curated",): 3,
                   for lang, weight in {"en": 4, "fr": 2, "de": 2, "es": 2}.items()}}
 
 
-def mix_documents(docs: DataFrame, max_epochs: int) -> DataFrame:
-    """Half of all tokens, mixed from domains, languages and sources by ``MIX_WEIGHTS``."""
+def mix_documents(docs: DataFrame, share: float | None, max_epochs: int) -> DataFrame:
+    """A share of all tokens, or the largest one, mixed from domains, languages and sources by ``MIX_WEIGHTS``."""
     domain = F.when(F.col("source") == "src0", "crawl").otherwise("curated")
     levels = {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
-    return mixing.mix_sources(docs, levels, MIX_WEIGHTS, share=0.5, tokens=mixing.count_words(F.col("text")),
+    return mixing.mix_sources(docs, levels, MIX_WEIGHTS, share, tokens=mixing.count_words(F.col("text")),
                               order=F.col("doc_id"), max_epochs=max_epochs)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents chosen for the training mix and the epoch that each copy belongs to."""
-    mixed = mix_documents(_table(spark, folder, "documents"), max_epochs=2)
+    """The documents chosen for a training mix of half of all tokens, and the epoch that each copy belongs to."""
+    mixed = mix_documents(_table(spark, folder, "documents"), share=0.5, max_epochs=2)
     return mixed.select("doc_id", "lang", "source", mixing.count_words(F.col("text")).alias("n_tokens"), "epoch")
 
 

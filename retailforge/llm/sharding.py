@@ -46,7 +46,7 @@ def balance_shards(docs: DataFrame, size: Column, group: Column, order: Column,
     spark, bundles = docs.sparkSession, shards * BUNDLES_PER_SHARD
     columns = [c for c in docs.columns if c not in ("shard", "slot")]
     key = F.struct(F.xxhash64(group).alias("h1"), F.xxhash64(F.lit(1), group).alias("h2"))
-    rows = docs.select(*(F.col(f"`{c}`") for c in columns), key.alias("_group"), order.alias("_order"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), key.alias("_group"), order.alias("_order"))
     groups = (docs.select(key.alias("g"), F.coalesce(size, F.lit(0)).cast("bigint").alias("n"))
               .groupBy("g").agg(F.sum("n").alias("n")))
     groups = checkpoint(groups.select("g", "n", F.pmod("g.h1", F.lit(bundles)).alias("bundle")))
@@ -70,4 +70,4 @@ def balance_shards(docs: DataFrame, size: Column, group: Column, order: Column,
     offsets = counts.select("shard", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
     number = F.row_number().over(Window.partitionBy("shard", "_part").orderBy("_order"))
     return (rows.withColumn("_number", number).join(F.broadcast(offsets), ["shard", "_part"])
-            .select(*(F.col(f"`{c}`") for c in columns), "shard", (F.col("_before") + F.col("_number") - 1).alias("slot")))
+            .select("row.*", "shard", (F.col("_before") + F.col("_number") - 1).alias("slot")))

@@ -15,6 +15,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailforge.llm.samples import in_sample
+
+#: Endings and first folders are counted in so many groups each, by hash, so the counts stay small.
+GROUPS = 1 << 16
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FEATURES = ("url_length", "host_length", "path_length", "depth", "host_parts", "digit_share", "sign_share", "entropy",
             "parameters", "secure", "fragment", "suffix_blocked", "section_blocked")
@@ -54,6 +58,10 @@ def _entropy(text: Column) -> Column:
     return F.when(size > 0, -bits / size).otherwise(0.0)
 
 
+def _group(value: Column) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(GROUPS)).cast("int")
+
+
 def _spelling(rows: DataFrame) -> DataFrame:
     url, host, path = F.coalesce("_url", F.lit("")), F.col("_host"), F.col("_path")
     size = F.greatest(F.char_length(url), F.lit(1))
@@ -65,8 +73,8 @@ def _spelling(rows: DataFrame) -> DataFrame:
         F.size(F.split(host, r"\.")).alias("host_parts"), share("[0-9]").alias("digit_share"),
         share("[-_%~=&]").alias("sign_share"), _entropy(url).alias("entropy"),
         F.regexp_count(query, F.lit("[^&]+")).alias("parameters"), url.startswith("https:").cast("int").alias("secure"),
-        url.contains("#").cast("int").alias("fragment"), F.substring_index(host, ".", -1).alias("_suffix"),
-        F.regexp_extract(path, "^/([^/]*)/", 1).alias("_section"))
+        url.contains("#").cast("int").alias("fragment"), _group(F.substring_index(host, ".", -1)).alias("_suffix"),
+        _group(F.regexp_extract(path, "^/([^/]*)/", 1)).alias("_section"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], url_column: str = "url", keep: tuple[str, ...] = ("page_id",),
@@ -75,7 +83,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url_column: str = "url",
 
     The longest fitting rule decides. Trees judge the rest; they are fitted to
     about ``max_examples`` of the addresses that a rule decides, chosen by
-    hash. If rules allow, or block, all of those, that is the verdict for the
+    hash. How often an ending was blocked is counted over all of those. If rules allow, or block, all of those, that is the verdict for the
     rest too; without any, they are allowed. A NULL address, or one without
     ``://``, has an empty host and path. ``keep`` must not name a result column.
     """
@@ -90,12 +98,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url_column: str = "url",
                                          F.col("_rule").alias("rule"), F.coalesce("_given", other).alias("verdict"))
     if len(counts) < 2:
         return result(rows, F.lit(next(iter(counts), "allow")))
-    fraction = min(1.0, max_examples / sum(counts.values()))
-    chosen = known.where(F.pmod(F.xxhash64("_url"), F.lit(1_000_000)) < int(fraction * 1_000_000))
-    examples = _spelling(chosen).withColumn("label", (F.col("_given") == "block").cast("double"))
-    # Endings are counted among a bounded number of examples, so these tables are small.
+    known = known.withColumn("label", (F.col("_given") == "block").cast("double"))
+    examples = _spelling(known.where(in_sample(F.col("_url"), max_examples, sum(counts.values()))))
     usual = counts.get("block", 0) / sum(counts.values())
-    blocked = lambda by, name: examples.groupBy(by).agg(((F.sum("label") + 5 * usual) / (F.count("*") + 5)).alias(name))
+    blocked = lambda by, name: F.broadcast(_spelling(known).groupBy(by).agg(((F.sum("label") + 5 * usual) / (F.count("*") + 5)).alias(name)))
     suffixes, sections = blocked("_suffix", "suffix_blocked"), blocked("_section", "section_blocked")
     filled = lambda df: df.join(suffixes, "_suffix", "left").join(sections, "_section", "left").fillna(usual, ["suffix_blocked", "section_blocked"])
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
