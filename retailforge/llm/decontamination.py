@@ -1,10 +1,10 @@
-"""Finds benchmark passages in training texts with Aho-Corasick automata over words.
+"""Finds benchmark passages in training texts with one Aho-Corasick automaton over words.
 
-The benchmark's word windows are normalised, numbered word by word and put
-into an automaton. Each text is normalised the same way and scanned once,
-without a shuffle; matches are then mapped back to places in the original. A
-large benchmark is cut into parts with an automaton each, so that a worker
-holds one part at a time, and what the parts find is merged per text.
+The benchmark is normalised, numbered word by word and put into an automaton.
+Each text is normalised the same way and scanned once, without a shuffle;
+matches are then mapped back to places in the original. A benchmark beyond
+``PART_BYTES`` is cut into parts with an automaton each, so that a worker's
+memory is bounded, and what the parts find is merged per text.
 """
 
 from __future__ import annotations
@@ -22,13 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StructType
 
+from retailforge.llm.tokens import mix
 from retailforge.operators.graphs import checkpoint
 
 #: Words are runs of digits, ASCII letters and anything beyond ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 #: Benchmark text in one automaton. Every worker process holds one.
-PART_BYTES = 2 << 20
+PART_BYTES = 64 << 20
+#: Words of a longer item that the automaton looks for at a time.
+KEY_WORDS = 5
+#: The automaton's value for them.
+KEY = -1
 
 _built: tuple[str, _Passages] | None = None
 
@@ -43,38 +48,98 @@ def _code(number: int) -> str:
     return chr(256 + (number >> 8)) + chr(number & 255)
 
 
+def _numbers(coded: str) -> np.ndarray:
+    """One number for each word of a text that was written in codes."""
+    return np.frombuffer(coded.encode("utf-32-le", "surrogatepass"), dtype=np.uint64)
+
+
 class _Passages:
-    """Every run of ``window`` words of an item, or all its words if fewer, with the ids of its items."""
+    """Every run of ``window`` words of an item, or all its words if fewer, with its items.
+
+    The automaton holds shorter items whole. Of longer ones it holds ``KEY_WORDS``
+    words at steps so small that every window has one such key; the windows
+    around a key that occurs are then looked up among all windows.
+    """
 
     def __init__(self, items: list[tuple[object, str | None]], window: int):
+        self.window, self.key = window, min(KEY_WORDS, window)
+        self.step = window - self.key + 1
         self.codes: dict[bytes, str] = {}
         self.automaton = ahocorasick.Automaton()
+        self.short: list[tuple[int, set, bool]] = []  # words, items, and whether it is a key too
+        short, long = [], []
         for item, text in items:
             words = [self.codes.get(word) or self.codes.setdefault(word, _code(len(self.codes) + 1)) for word in normalise(text)]
-            size = min(window, len(words))
-            alone = size, (item,)  # shared by all windows that no other item has
-            for at in range(len(words) - size + 1 if words else 0):
-                run = "".join(words[at:at + size])
-                _, others = self.automaton.get(run, (size, None))
-                if others is None:
-                    self.automaton.add_word(run, alone)
-                elif others[-1] != item:
-                    if isinstance(others, list):
-                        others.append(item)
-                    else:
-                        self.automaton.add_word(run, (size, [*others, item]))
+            if words:
+                (long if len(words) >= window else short).append((item, "".join(words)))
+        for _, run in long:
+            for at in range(0, len(run) // 2 - self.key + 1, self.step):
+                self.automaton.add_word(run[2 * at:2 * (at + self.key)], KEY)
+        for item, run in short:
+            at = self.automaton.get(run, None)
+            if at is None or at == KEY:
+                self.automaton.add_word(run, len(self.short))
+                self.short.append((len(run) // 2, {item}, at == KEY))
+            else:
+                self.short[at][1].add(item)
         self.automaton.make_automaton()
+        self._list_windows(long)
+
+    def _list_windows(self, long: list[tuple[object, str]]) -> None:
+        """Sort all windows by hash, each with its item and the place of its words."""
+        self.items = [item for item, _ in long]
+        self.words = _numbers("".join([run for _, run in long]))
+        lengths = np.array([len(run) // 2 for _, run in long], dtype=np.int64)
+        owners = np.repeat(np.arange(len(long), dtype=np.int32), lengths)
+        places = np.flatnonzero(np.arange(len(self.words)) <= np.repeat(np.cumsum(lengths) - self.window, lengths))
+        hashes, owners = self._hashes(self.words, places), owners[places]
+        order = np.lexsort((owners, hashes))
+        hashes, owners, places = hashes[order], owners[order], places[order]
+        new = np.ones(len(order), dtype=bool)  # an item may hold a window twice
+        new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+        self.hashes, self.owners, self.places = hashes[new], owners[new], places[new]
+
+    def _hashes(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        hashes = np.zeros(len(starts), dtype=np.uint64)
+        for at in range(self.window):
+            hashes = mix(hashes ^ words[starts + at])
+        return hashes
+
+    def _around(self, coded: str, keys: list[int]) -> tuple[np.ndarray, set]:
+        """First words of the windows that hold one of the keys found, and their items."""
+        words = _numbers(coded)
+        near = np.zeros(len(words) + self.step, dtype=np.int32)
+        np.add.at(near, np.maximum(np.array(keys) - self.step + 1, 0), 1)
+        np.add.at(near, np.array(keys) + 1, -1)
+        starts = np.flatnonzero(np.cumsum(near)[:max(0, len(words) - self.window + 1)])
+        hashes = self._hashes(words, starts)
+        low, high = np.searchsorted(self.hashes, hashes), np.searchsorted(self.hashes, hashes, "right")
+        starts, low, high = (x[low < high] for x in (starts, low, high))
+        run = np.arange(self.window)
+        same = (words[starts[:, None] + run] == self.words[self.places[low][:, None] + run]).all(axis=1)
+        slices = {*zip(low[same].tolist(), high[same].tolist(), strict=True)}
+        owners = np.unique(np.concatenate([self.owners[a:b] for a, b in slices])) if slices else ()
+        return starts[same], {self.items[i] for i in owners}
 
     def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set]:
         """First and end word of each match, and the items found."""
         if not self.codes or not words:
             return [], set()
         code, unknown = self.codes.get, _code(0)
-        runs, items = [], set()
-        for last, (size, ids) in self.automaton.iter("".join([code(word, unknown) for word in words])):
+        coded = "".join([code(word, unknown) for word in words])
+        runs, items, keys = [], set(), []
+        for last, at in self.automaton.iter(coded):
             end = (last + 1) // 2
-            runs.append((end - size, end))
-            items.update(ids)
+            if at != KEY:
+                size, ids, is_key = self.short[at]
+                runs.append((end - size, end))
+                items |= ids
+            if at == KEY or is_key:
+                keys.append(end - self.key)
+        if keys:
+            starts, found = self._around(coded, keys)
+            runs += zip(starts.tolist(), (starts + self.window).tolist(), strict=True)
+            items |= found
         return runs, items - {None}
 
 

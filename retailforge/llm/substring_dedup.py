@@ -4,10 +4,11 @@ Two scans of the texts, both in ``repeated_passages``:
 
 1. Each partition counts, in a count-min sketch, one anchor per window: the
    smallest hash among the half-window word runs inside it. Equal windows
-   have equal anchors, so a window's anchor is counted at least as often as
-   the window itself, and a sketch of anchors needs a tenth of the room of
-   one of windows. The partition sketches are merged piece by piece, and only
-   the bits "counted twice or more" of a fixed number of cells are broadcast.
+   have equal anchors, so the anchor of a window that two documents hold is
+   counted at least twice, and a sketch of anchors needs a tenth of the room
+   of one of windows. The partition sketches are merged piece by piece, and
+   only their bits "counted twice or more" are broadcast. The sketch grows
+   with the texts up to ``MOST_BITS``.
 2. Windows whose estimate is two or more are grouped exactly, by 128 bits of
    hash. A task first settles its own repeats, so a passage that a third of
    all documents share sends one row per task.
@@ -30,10 +31,21 @@ from retailforge.llm.tokens import Words, mix, split_words, text_slices
 
 SKETCH_ROWS = 2
 PIECE_BITS = 20
+#: The largest sketch has two rows of 2**30 cells, a bit each: 256 MB in every worker.
+MOST_BITS = 30
 #: Entries that a task holds before it hands them on.
 HELD = 1 << 21
 
 
+def sketch_bits(text_bytes: int, window: int) -> int:
+    """Sketch width for texts of so many bytes: at least four cells for each anchor, as far as ``MOST_BITS`` allows.
+
+    A word takes about six bytes, and a new anchor comes about every quarter of a window.
+    """
+    anchors = 4 * text_bytes // (6 * window)
+    return min(MOST_BITS, max(PIECE_BITS, (4 * anchors).bit_length()))
+
+
 def _anchors(words: Words, starts: np.ndarray, window: int) -> np.ndarray:
     """The smallest hash among the half-window runs of words inside each window."""
     part = (window + 1) // 2
@@ -134,16 +146,18 @@ def _repeated_windows(window: int, width_bits: int, sketch) -> Callable:
     return find
 
 
-def repeated_passages(docs: DataFrame, window: int = 50, width_bits: int = 26) -> DataFrame:
+def repeated_passages(docs: DataFrame, window: int = 50, width_bits: int | None = None) -> DataFrame:
     """Where a window of ``window`` words starts that also stands in a document with a smaller id.
 
     ``docs`` has two columns, an integer id and a text. Returns (id, starts):
     one row per document with such windows, with the word positions at which
     they start. ``width_bits`` sets the sketch to two rows of 2**width_bits
-    cells, broadcast as one bit each (16 MB by default); a cell for every four
-    anchors, or fifty words, keeps false estimates rare. Documents without an
-    id neither own nor lose a passage.
+    cells, broadcast as one bit each; by default it follows from the bytes of
+    text (:func:`sketch_bits`). Documents without an id neither own nor lose a
+    passage.
     """
+    if width_bits is None:
+        width_bits = sketch_bits(docs.toDF("id", "text").agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0, window)
     if not PIECE_BITS <= width_bits <= 31:
         raise ValueError(f"width_bits must lie between {PIECE_BITS} and 31")
     spark = docs.sparkSession
@@ -183,7 +197,7 @@ def _without_repeats(window: int) -> Callable:
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                             window: int = 50, width_bits: int = 26) -> DataFrame:
+                             window: int = 50, width_bits: int | None = None) -> DataFrame:
     """Drop every word covered by a window that a document with a smaller id also holds.
 
     Words are runs of anything but ASCII white space, compared as written.

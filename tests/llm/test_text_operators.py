@@ -64,7 +64,8 @@ def test_repeated_passages(docs, texts):
 
 def test_a_saturated_sketch_loses_nothing(docs):
     rows = lambda **options: {tuple(r) for r in substring_dedup.remove_repeated_passages(docs, window=12, **options).collect()}
-    assert rows(width_bits=20) == rows()
+    assert rows(width_bits=20) == rows() == rows(width_bits=24)
+    assert [substring_dedup.sketch_bits(n, 50) for n in (0, 10 ** 9, 10 ** 14)] == [20, 26, 30]
 
 
 def test_repeated_lines(docs, texts):
@@ -172,6 +173,25 @@ def test_benchmark_passages_and_their_places(spark, docs):
     assert (rows[3]["n_hit"], rows[3]["items"]) == (2, ["q4"])
 
 
+def test_benchmark_windows_equal_brute_force():
+    rng = random.Random(8)
+    for window in (1, 4, 5, 6, 13) * 40:
+        pool = "a b c d e f g h".split()[:rng.choice([1, 2, 8])]
+        line = lambda *sizes: " ".join(rng.choices(pool, k=rng.choice(sizes)))
+        items = [(rng.choice([None, 1, 2, 3]), line(0, 1, 4, 5, 12, 13, 14, 40)) for _ in range(rng.randrange(6))]
+        words = decontamination.normalise(f"{line(0, 9, 30)} z {items[0][1] if items else ''} {line(3)}")
+        runs, found = set(), set()
+        for item, text in items:
+            own = decontamination.normalise(text)
+            size = min(window, len(own))
+            for at in range(len(words) - size + 1 if own else 0):
+                if any(own[i:i + size] == words[at:at + size] for i in range(len(own) - size + 1)):
+                    runs.add((at, at + size))
+                    found.add(item)
+        got = decontamination._Passages(items, window).find(words)
+        assert (set(got[0]), got[1]) == (runs, found - {None})
+
+
 def test_a_large_benchmark_is_scanned_in_parts(spark, monkeypatch):
     rng = random.Random(3)
     items = [(i, _words(rng, 30)) for i in range(20)] + [(20, _words(rng, 400)), (21, None)]
