@@ -56,14 +56,42 @@ def rewrite_files(spark: SparkSession, path: str, rows: DataFrame, hit: str, cha
     ``rows`` are the table's current rows with that column. Returns how many
     rows were hit. A change that was cut off has no effect.
     """
-    found = rows.where(hit).groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("n")).collect()
-    if not found:
-        return 0
-    files = [_plain(row["file"]) for row in found]
+    found = _files_of(rows.where(hit))
+    if found:
+        _exchange(spark, path, [*found], change(load([*found])), load, save)
+    return sum(found.values())
+
+
+def replace_keys(spark: SparkSession, path: str, table: DataFrame, rows: DataFrame, key: str,
+                 load: Callable[..., DataFrame], save: Callable[[DataFrame, str], None]) -> int:
+    """Put ``rows`` in place of those of ``table`` with the same keys, and add those with new keys.
+
+    ``table`` is what ``path`` holds now. NULL is a key like any other. Returns
+    how many rows were replaced. Only files that hold one of the keys are
+    written anew, and all rows change at once; a call that was cut off has no
+    effect.
+    """
+    keys = rows.select(F.col(key).alias("_key")).distinct()
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    found = _files_of(table.select(key, "_metadata").join(keys, same, "left_semi"))
+    if found:
+        rows = load([*found]).join(keys, same, "left_anti").unionByName(rows)
+    _exchange(spark, path, [*found], rows, load, save)
+    return sum(found.values())
+
+
+def _files_of(rows: DataFrame) -> dict[str, int]:
+    """The files that hold the rows, with how many each has."""
+    found = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("n")).collect()
+    return {_plain(row["file"]): row["n"] for row in found}
+
+
+def _exchange(spark: SparkSession, path: str, files: list[str], rows: DataFrame,
+              load: Callable[..., DataFrame], save: Callable[[DataFrame, str], None]) -> None:
+    """Write ``rows``, and log that their files take the place of ``files``."""
     number = f"{len(_changes(spark, path)):08d}-{uuid.uuid4().hex[:8]}"
     folder = f"{path}/{LOG}/{number}"
-    save(change(load(files)), folder)
+    save(rows, folder)
     added = [_plain(name) for name in load(folder).inputFiles()]
     write_text(spark, f"{path}/{LOG}/{number}.part", json.dumps({"replaced": files, "added": added}))
     rename(spark, f"{path}/{LOG}/{number}.part", f"{path}/{LOG}/{number}.json")
-    return sum(row["n"] for row in found)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql.types import StructType
 
-from retailforge.sources.changes import changed_paths
+from retailforge.sources.changes import changed_paths, replace_keys
 from retailforge.sources.files import list_dirs, path_exists, resolve
 from retailforge.sources.schemas import RAW, ZONES, TableDef
 
@@ -150,6 +150,19 @@ class Lake:
         df.write.format(self.file_format).options(**self.options).mode("errorifexists").save(path)
         return path
 
+    def replace_rows(self, rows: DataFrame, table: TableDef, key: str) -> int:
+        """Put ``rows`` in place of the current ones with the same keys, and add the others.
+
+        Returns how many rows were replaced. The version stays, and so do its
+        files without such keys.
+        """
+        path = self.current(table.zone, table.name)
+        if path is None:
+            raise FileNotFoundError(f"{table.zone}.{table.name} has no committed version under {self.root}")
+        reader = self.spark.read.format(self.file_format).options(**self.options).schema(table.schema)
+        return replace_keys(self.spark, path, self.read_version(path, table), rows, key, reader.load,
+                            lambda df, to: df.write.format(self.file_format).options(**self.options).save(to))
+
     def read_version(self, path: str, table: TableDef) -> DataFrame:
         """The rows of one version; a stream may have committed it without any."""
         return load_table(self.spark, path, self.file_format, self.options, table.schema)

@@ -5,9 +5,10 @@ has been taken in, and a refresh that was stopped goes on where it was.
 
 * Tables that keep every row are appended to: raw files go to the silver
   table, and what is new there goes on to the gold table.
-* Employees, inventory and promotions keep the latest row per key: new rows
-  are merged with the current version, and the result is published as the
-  next one. Merging the same rows again changes nothing.
+* Employees and inventory keep the latest row per key: rows that are newer than
+  the stored ones take their place, and only files that hold such keys are
+  written anew. The few promotions are published whole, as their default row
+  depends on all others. Merging the same rows again changes nothing.
 
 The tables end up as a full refresh would leave them, however the raw rows
 were split. Customer ages are those of the day when the row was taken in; a
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailforge.operators.frames import keep_latest_per_key
+from retailforge.operators.graphs import checkpoint
 from retailforge.plans import gold, silver
 from retailforge.sources.files import path_exists
 from retailforge.sources.lake import Lake, stream_files
@@ -90,6 +92,16 @@ def _without_default(promotions: DataFrame) -> DataFrame:
     return promotions.where(~reduce(lambda a, b: a & b, added))
 
 
+def _newer_rows(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The latest of ``rows`` per key, where ``known`` has no row of that key that is as late."""
+    rows = checkpoint(rows)
+    keys = rows.select(F.col(key).alias("_key")).distinct()
+    known = known.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    # The mark is the last column to break ties, so a known row wins over its copy.
+    both = rows.withColumn("_new", F.lit(True)).unionByName(known.withColumn("_new", F.lit(False)))
+    return keep_latest_per_key(both, key).where("_new").drop("_new")
+
+
 def _take_in_keys(lake: Lake, name: str, gold_name: str) -> int:
     """Merge new raw rows into a silver table of latest rows, and publish it and its gold table."""
     raw_name, clean = silver.SILVER_JOBS[name]
@@ -97,6 +109,14 @@ def _take_in_keys(lake: Lake, name: str, gold_name: str) -> int:
 
     def merge(batch: DataFrame, _: int) -> None:
         here = Lake(batch.sparkSession, lake.root)
+        stored = here.current("silver", name) and here.current("gold", gold_name)
+        if stored and name != "trf_promotions":
+            newer = checkpoint(_newer_rows(clean(batch), here.read("silver", name), KEYED[name]))
+            if not newer.isEmpty():
+                # Gold first: a run that stops in between finds the same newer rows again.
+                here.replace_rows(gold.GOLD_JOBS[gold_name][1](newer), GOLD_TABLES[gold_name], KEYED[name])
+                here.replace_rows(newer, table, KEYED[name])
+            return
         rows = clean(batch, seed=False) if name == "trf_promotions" else clean(batch)
         if here.current("silver", name):
             known = here.read("silver", name)
@@ -106,8 +126,8 @@ def _take_in_keys(lake: Lake, name: str, gold_name: str) -> int:
         here.publish(gold.GOLD_JOBS[gold_name][1](here.read("silver", name)), GOLD_TABLES[gold_name])
 
     writer = stream_files(lake.spark, source, RAW_TABLES[raw_name].schema).writeStream.foreachBatch(merge)
-    checkpoint = _progress_dir(lake, table, "merged", source)
-    return _rows_read(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    progress = _progress_dir(lake, table, "merged", source)
+    return _rows_read(writer.option("checkpointLocation", progress).trigger(availableNow=True).start())
 
 
 def incremental_refresh(lake: Lake, as_of: dt.date | str | None = None, parallelism: int = 4) -> DataFrame:

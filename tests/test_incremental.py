@@ -64,6 +64,34 @@ def test_full_refresh_between_incremental_ones(spark, odd, scratch, rebuilt):
     assert_same_tables(lake, rebuilt)
 
 
+def test_a_merge_writes_only_files_with_newer_rows(spark, scratch):
+    """Made-up employees: a raise rewrites one of two files; a repeated or older row rewrites none."""
+    lake = Lake(spark, scratch)
+
+    def load(day: int, *salaries: tuple[str, str]) -> set[str]:
+        """Take in rows loaded on that day; returns the files of silver employees."""
+        for name, table in RAW_TABLES.items():
+            rows = []
+            if name == "raw_employees":
+                given = {"load_timestamp": dt.datetime(2024, 1, day)}
+                rows = [tuple({"employee_id": e, "salary": s, **given}.get(c) for c in table.schema.names) for e, s in salaries]
+            lake.append_raw(spark.createDataFrame(rows, table.schema).coalesce(1), name)
+        incremental_refresh(lake, AS_OF)
+        return set(lake.read("silver", "trf_employees").inputFiles())
+
+    first = load(1, ("E1", "1000"), ("E2", "1100"))
+    second = load(2, ("E3", "1200"))
+    assert first < second
+    version = lake.current("silver", "trf_employees")
+    third = load(3, ("E3", "1300"), ("E4", "900"))
+    assert first < third and not (second - first) & third
+    assert load(3, ("E3", "1300")) == third == load(2, ("E4", "7"))
+    assert lake.current("silver", "trf_employees") == version
+    for zone, name in (("silver", "trf_employees"), ("gold", "dim_employees")):
+        rows = {r["employee_id"]: int(r["salary"]) for r in lake.read(zone, name).collect()}
+        assert rows.keys() == {"E1", "E2", "E3", "E4"} and (rows["E2"], rows["E3"], rows["E4"]) == (1100, 1300, 900)
+
+
 def write_exports(folder, payment_methods: str) -> dict[str, str]:
     """Made-up exports: empty tables but for payment methods."""
     manifest = {}
