@@ -1,9 +1,10 @@
 """Customers who stopped buying, from a stream of sales.
 
-Each customer has a state of their own with a timer. It keeps only the sales
-that a late row could still make matter: of three sales within one gap, the
-middle one is never needed. So even a customer with most of all sales has a
-state of a few times.
+Customers are dealt over groups, each with one state and one timer, as a call
+into Python for every customer would take far longer than the work in it. A
+state keeps only the sales that a late row could still make matter: of three
+sales within one gap, the middle one is never needed. So even a customer with
+most of all sales costs it no more than a few times.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from retailforge.streaming.deadlines import _instant, _publish
 from retailforge.streaming.sales import committed_batches, read_sales_stream
 
 DAY = 86_400_000_000
+#: Groups that customers are dealt over. A running stream's checkpoint depends on it.
+GROUPS = 1024
 
 
 def needed_times(times: list[int], gap: int) -> list[int]:
@@ -40,20 +43,28 @@ def _follow(gap: int, delay: int) -> Callable:
         return -(-(time + gap + delay) // 1000)
 
     def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        times = list(state.get[0]) if state.exists else []
+        times = dict(state.get[0]) if state.exists else {}
         for batch in batches:
-            times = needed_times([*times, *batch["sold"].tolist()], gap)
-        now, lapsed = state.getCurrentWatermarkMs(), []
-        while times and due(times[0]) < now:
-            last = times.pop(0)
-            if not times or times[0] - last > gap:
-                lapsed.append(last)
-        if times:
-            state.update((times,))
-            state.setTimeoutTimestamp(due(times[0]))
+            new: dict[str, list[int]] = {}
+            for customer, sold in zip(batch["customer_id"].tolist(), batch["sold"].tolist()):
+                new.setdefault(customer, []).append(sold)
+            for customer, sold in new.items():
+                times[customer] = needed_times([*times.get(customer, ()), *sold], gap)
+        now, waiting, lapsed = state.getCurrentWatermarkMs(), {}, []
+        for customer, sold in times.items():
+            first = 0
+            while first < len(sold) and due(sold[first]) < now:
+                first += 1
+                if first == len(sold) or sold[first] - sold[first - 1] > gap:
+                    lapsed.append((customer, sold[first - 1]))
+            if first < len(sold):
+                waiting[customer] = sold[first:]
+        if waiting:
+            state.update((waiting,))
+            state.setTimeoutTimestamp(due(min(sold[0] for sold in waiting.values())))
         elif state.exists:
             state.remove()
-        yield pd.DataFrame({"customer_id": [key[0]] * len(lapsed), "sold": pd.Series(lapsed, dtype="int64")})
+        yield pd.DataFrame({"customer_id": [c for c, _ in lapsed], "sold": pd.Series([t for _, t in lapsed], dtype="int64")})
 
     return follow
 
@@ -73,9 +84,10 @@ def stream_lapsed_customers(spark: SparkSession, landing_dir: str, out_dir: str,
     sales = sales.withWatermark("loaded", "1 millisecond")
     # One condition on the load time, so that Spark does not filter rows before they move the watermark.
     last_load = F.when(F.col("customer_id").isNotNull(), _instant(F.col("sale_date")) + F.make_dt_interval(F.lit(max_delay_days)))
-    alerts = (sales.where(F.col("loaded") <= last_load).select("customer_id", "sold", "loaded").groupBy("customer_id")
-              .applyInPandasWithState(_follow(gap_days * DAY, max_delay_days * DAY), "customer_id string, sold bigint", "times array<bigint>",
-                                      "append", "EventTimeTimeout"))
+    alerts = (sales.where(F.col("loaded") <= last_load).select(F.pmod(F.xxhash64("customer_id"), F.lit(GROUPS)).alias("customers"), "customer_id", "sold", "loaded")
+              .groupBy("customers")
+              .applyInPandasWithState(_follow(gap_days * DAY, max_delay_days * DAY), "customer_id string, sold bigint",
+                                      "times map<string,array<bigint>>", "append", "EventTimeTimeout"))
     epoch, seconds = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), (F.col("sold") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
     last_sale = epoch + F.make_dt_interval(secs=seconds)
     return _publish(alerts.select("customer_id", last_sale.alias("last_sale"), (last_sale + F.make_dt_interval(F.lit(gap_days + max_delay_days))).alias("alert_at")),

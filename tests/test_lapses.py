@@ -6,9 +6,10 @@ import datetime as dt
 
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from retailforge.sources.schemas import RAW_TABLES
-from retailforge.streaming.lapses import lapsed_customers, needed_times, stream_lapsed_customers
+from retailforge.streaming.lapses import GROUPS, lapsed_customers, needed_times, stream_lapsed_customers
 
 START = dt.datetime(2023, 1, 1, 10)
 
@@ -54,3 +55,15 @@ def test_left_out_times_are_never_missed(early, late, gap):
     assert lapses([*needed_times(early, gap), *late]) == lapses([*early, *late])
     kept = needed_times(early, gap)
     assert all(c - a > gap for a, c in zip(kept, kept[2:]))
+
+
+def test_customers_share_states(spark, scratch):
+    sales = spark.range(2 * GROUPS).select(F.col("id").cast("string").alias("customer_id"), F.lit("01/01/2023 10:00").alias("sale_date"))
+    for loaded, rows in ((day(1), sales), (day(2), sales), (day(16), sales.limit(1).withColumn("customer_id", F.lit("last")))):
+        rows = rows.withColumn("load_timestamp", F.lit(str(loaded)).cast("timestamp_ntz"))
+        spark.createDataFrame([], RAW_TABLES["raw_sales"].schema).unionByName(rows, allowMissingColumns=True).write.mode("append").parquet(f"{scratch}/sales")
+        query = stream_lapsed_customers(spark, f"{scratch}/sales", f"{scratch}/alerts", f"{scratch}/checkpoint", gap_days=10, max_delay_days=5)
+        query.awaitTermination()
+        assert all(p["stateOperators"][0]["numRowsTotal"] <= GROUPS for p in query.recentProgress if p["stateOperators"])
+    alerts = lapsed_customers(spark, f"{scratch}/alerts")
+    assert alerts.count() == alerts.select("customer_id").distinct().count() == 2 * GROUPS
