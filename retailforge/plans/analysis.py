@@ -164,24 +164,26 @@ def bought_together(spark: SparkSession, raw_dir: str, root: str | None = None,
     would share. Equal counts are ordered by product id. Each customer's
     distinct products are paired once, so repeated sales cost nothing there.
     """
-    path = f"{root or new_run_root(spark, 'bought-together')}/bought"
+    path = root or new_run_root(spark, "bought-together")
     (read_raw(spark, raw_dir, "raw_sales").select("customer_id", "product_id")
-     .where("customer_id is not null and product_id is not null").distinct().write.parquet(path))
-    bought = spark.read.parquet(path)
+     .where("customer_id is not null and product_id is not null").distinct().write.parquet(f"{path}/bought"))
+    bought = spark.read.parquet(f"{path}/bought")
     customers = bought.agg(F.count_distinct("customer_id")).first()[0]
-    other = bought.select("customer_id", F.col("product_id").alias("other_product_id"))
-    pairs = (bought.join(other, "customer_id").where("product_id < other_product_id")
-             .groupBy("product_id", "other_product_id").agg(F.count("*").alias("n_customers")))
+    # Pairs are counted by numbers in the order of the product ids, which take far less time and room than the texts.
+    (bought.groupBy("product_id").agg(F.count("*").cast("double").alias("buyers")).orderBy("product_id")
+     .withColumn("product", F.monotonically_increasing_id()).write.parquet(f"{path}/products"))
+    products = spark.read.parquet(f"{path}/products")
+    numbered = bought.join(products, "product_id").select("customer_id", "product")
+    pairs = (numbered.join(numbered.withColumnRenamed("product", "other"), "customer_id").where("product < other")
+             .groupBy("product", "other").agg(F.count("*").alias("n_customers")))
     both_ways = pairs.select("n_customers", F.explode(F.array(
-        F.struct("product_id", "other_product_id"),
-        F.struct(F.col("other_product_id").alias("product_id"), F.col("product_id").alias("other_product_id")))).alias("p"),
+        F.struct("product", "other"), F.struct(F.col("other").alias("product"), F.col("product").alias("other")))).alias("p"),
     ).select("p.*", "n_customers")
-    order = Window.partitionBy("product_id").orderBy(F.desc("n_customers"), "other_product_id")
+    order = Window.partitionBy("product").orderBy(F.desc("n_customers"), "other")
     best = both_ways.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top)
-    buyers = bought.groupBy("product_id").agg(F.count("*").cast("double").alias("buyers"))
-    other_buyers = buyers.select(F.col("product_id").alias("other_product_id"), F.col("buyers").alias("other_buyers"))
+    others = products.select(F.col("product").alias("other"), F.col("product_id").alias("other_product_id"), F.col("buyers").alias("other_buyers"))
     lift = F.col("n_customers") * F.lit(float(customers)) / (F.col("buyers") * F.col("other_buyers"))
-    return best.join(buyers, "product_id").join(other_buyers, "other_product_id").select(
+    return best.join(products, "product").join(others, "other").select(
         "product_id", "position", "other_product_id", "n_customers", lift.alias("lift"))
 
 

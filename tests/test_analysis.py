@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -95,3 +96,10 @@ def test_forecast_beats_the_mean_of_the_last_days(spark, sf001, cutoff):
 
 def test_forecast_without_sales(spark, raw_dir):
     assert analysis.demand_forecast(spark, raw_dir, "2020-01-01").collect() == []
+
+
+def test_product_pairs_are_shuffled_as_numbers(spark, sf0001, capsys):
+    analysis.bought_together(spark, sf0001).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"hashpartitioning\(product#\d+L, other#\d+L", plan)
+    assert not re.search(r"hashpartitioning\(product_id#\d+, other_product_id#", plan)
